@@ -113,3 +113,141 @@ def reconcile_raw(
         contact_source(spark, raw), target, checks.CHECK_NAMES, KEY, NULL_COLUMNS,
         UNIQUE_COLUMNS, source_name, TARGET,
     )
+
+
+# DuckDB statements of what the jobs above return, over the tables as views.
+CONTACT_SOURCE_TRANSFORM_SQL = """
+SELECT CAST(trim(identifier, ' ') AS DECIMAL(10, 0)) AS identifier,
+       upper(surname) AS surname, given_name, middle_initial, suffix,
+       primary_street_number, primary_street_name, city, state,
+       CASE WHEN regexp_full_match(trim(zipcode, ' '), '[0-9]{1,10}')
+            THEN CAST(trim(zipcode, ' ') AS DECIMAL(10, 0)) END AS zipcode,
+       primary_street_number_prev, primary_street_name_prev, city_prev, state_prev,
+       zipcode_prev, email, translate(phone, '+-', '') AS phone, birthmonth
+FROM contact_raw
+"""
+
+_VERDICT = """
+SELECT '{check}' AS check_type, {source_name} AS source_name, 'contact_target' AS target_name,
+       {source_rows} AS source_rows, t AS target_rows, f AS failed_count,
+       '{column}' AS column_name, CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
+"""
+
+DUPLICATE_CHECK_SQL = """
+WITH c AS (SELECT (SELECT count(*) FROM contact_target)::BIGINT AS t,
+  (SELECT count(*) FROM (SELECT identifier FROM contact_target GROUP BY 1 HAVING count(*) > 1))::BIGINT AS f)
+""" + _VERDICT.format(
+    check="duplicate_check", source_name="NULL::VARCHAR", source_rows="NULL::BIGINT", column="identifier"
+) + " FROM c"
+
+UNIQUENESS_CHECK_SQL = """
+WITH c AS (SELECT (SELECT count(*) FROM contact_target)::BIGINT AS t,
+  (SELECT count(*) FROM (SELECT email FROM contact_target GROUP BY 1 HAVING count(*) > 1))::BIGINT AS fe,
+  (SELECT count(*) FROM (SELECT phone FROM contact_target GROUP BY 1 HAVING count(*) > 1))::BIGINT AS fp),
+u AS (SELECT 'email' AS col, t, fe AS f FROM c UNION ALL SELECT 'phone', t, fp FROM c)
+SELECT 'uniqueness_check' AS check_type, NULL::VARCHAR AS source_name, 'contact_target' AS target_name,
+       NULL::BIGINT AS source_rows, t AS target_rows, f AS failed_count, col AS column_name,
+       CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM u
+"""
+
+RECORDS_ONLY_IN_SOURCE_SQL = f"""
+WITH src AS ({CONTACT_SOURCE_TRANSFORM_SQL}),
+missing AS (SELECT DISTINCT identifier FROM src s
+            WHERE NOT EXISTS (SELECT 1 FROM contact_target t WHERE t.identifier = s.identifier)),
+c AS (SELECT (SELECT count(*) FROM src)::BIGINT AS s, (SELECT count(*) FROM contact_target)::BIGINT AS t,
+             (SELECT count(*) FROM missing)::BIGINT AS f)
+""" + _VERDICT.format(
+    check="records_present_only_in_source", source_name="'contact_raw'", source_rows="s", column="identifier"
+) + " FROM c"
+
+NULL_SAFE_KEY_RECONCILE_SQL = f"""
+WITH src AS ({CONTACT_SOURCE_TRANSFORM_SQL}),
+sk AS (SELECT DISTINCT identifier, zipcode FROM src),
+tk AS (SELECT DISTINCT identifier, zipcode FROM contact_target),
+c AS (SELECT (SELECT count(*) FROM src)::BIGINT AS s, (SELECT count(*) FROM contact_target)::BIGINT AS t,
+  (SELECT count(*) FROM sk WHERE NOT EXISTS (SELECT 1 FROM tk WHERE tk.identifier IS NOT DISTINCT FROM sk.identifier
+      AND tk.zipcode IS NOT DISTINCT FROM sk.zipcode))::BIGINT AS fs,
+  (SELECT count(*) FROM tk WHERE NOT EXISTS (SELECT 1 FROM sk WHERE tk.identifier IS NOT DISTINCT FROM sk.identifier
+      AND tk.zipcode IS NOT DISTINCT FROM sk.zipcode))::BIGINT AS ft),
+u AS (SELECT 'records_present_only_in_source' AS k, s, t, fs AS f FROM c
+      UNION ALL SELECT 'records_present_only_in_target', s, t, ft FROM c)
+SELECT k AS check_type, 'contact_raw' AS source_name, 'contact_target' AS target_name,
+       s AS source_rows, t AS target_rows, f AS failed_count, 'identifier,zipcode' AS column_name,
+       CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM u
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT identifier, count(*)::BIGINT AS row_count FROM contact_target GROUP BY 1 HAVING count(*) > 1
+"""
+
+DUPLICATE_VALUES_SQL = """
+SELECT 'email' AS column_name, email AS value, count(*)::BIGINT AS row_count
+FROM contact_target GROUP BY email HAVING count(*) > 1
+UNION ALL
+SELECT 'phone', phone, count(*)::BIGINT FROM contact_target GROUP BY phone HAVING count(*) > 1
+UNION ALL
+SELECT 'surname', surname, count(*)::BIGINT FROM contact_target GROUP BY surname HAVING count(*) > 1
+"""
+
+COMPARE_SUBSTRING_SQL = f"""
+WITH src AS ({CONTACT_SOURCE_TRANSFORM_SQL}),
+p AS (SELECT s.email AS se, t.email AS te, s.birthmonth AS sb, t.birthmonth AS tb,
+             s._p IS NOT NULL AND t._p IS NOT NULL AS both_sides
+      FROM (SELECT identifier, email, birthmonth, true AS _p FROM src) s
+      FULL OUTER JOIN (SELECT identifier, email, birthmonth, true AS _p FROM contact_target) t
+      ON s.identifier = t.identifier),
+m AS (SELECT both_sides AND substring(trim(se, ' '), 1, 8) IS NOT DISTINCT FROM substring(trim(te, ' '), 1, 8) AS e,
+             both_sides AND substring(trim(sb, ' '), 1, 4) IS NOT DISTINCT FROM substring(trim(tb, ' '), 1, 4) AS b
+      FROM p)
+SELECT 'email' AS column_name, count(*)::BIGINT AS total, count(*) FILTER (WHERE e)::BIGINT AS match_count,
+       count(*) FILTER (WHERE NOT e)::BIGINT AS mismatch_count FROM m
+UNION ALL
+SELECT 'birthmonth', count(*)::BIGINT, count(*) FILTER (WHERE b)::BIGINT,
+       count(*) FILTER (WHERE NOT b)::BIGINT FROM m
+"""
+
+_ROW_COLUMNS = (
+    "surname, given_name, middle_initial, suffix, primary_street_number, primary_street_name, "
+    "city, state, primary_street_number_prev, primary_street_name_prev, city_prev, state_prev, "
+    "zipcode_prev, email, phone, birthmonth"
+)
+
+ROW_DIFF_SQL = f"""
+WITH src AS ({CONTACT_SOURCE_TRANSFORM_SQL}),
+u AS (
+  SELECT CAST(identifier AS DECIMAL(20, 0)) AS identifier, CAST(zipcode AS DECIMAL(20, 0)) AS zipcode,
+         {_ROW_COLUMNS}, 1 AS w FROM src
+  UNION ALL
+  SELECT CAST(identifier AS DECIMAL(20, 0)), CAST(zipcode AS DECIMAL(20, 0)), {_ROW_COLUMNS}, -1 FROM contact_target),
+g AS (SELECT * EXCLUDE (w), sum(w) AS d FROM u GROUP BY ALL),
+r AS (SELECT *, unnest(range(abs(d)::BIGINT)) AS i FROM g WHERE d <> 0)
+SELECT CASE WHEN d > 0 THEN 'source' ELSE 'target' END AS side, identifier,
+       surname, given_name, middle_initial, suffix, primary_street_number, primary_street_name,
+       city, state, zipcode, primary_street_number_prev, primary_street_name_prev, city_prev,
+       state_prev, zipcode_prev, email, phone, birthmonth
+FROM r
+"""
+
+_CELL_COLUMNS = [
+    "surname", "given_name", "middle_initial", "suffix", "primary_street_number",
+    "primary_street_name", "city", "state", "zipcode", "primary_street_number_prev",
+    "primary_street_name_prev", "city_prev", "state_prev", "zipcode_prev", "email", "phone",
+    "birthmonth",
+]
+
+CELL_DIFF_SQL = f"""
+WITH src AS ({CONTACT_SOURCE_TRANSFORM_SQL}),
+j AS (
+  SELECT CAST(coalesce(s.identifier, t.identifier) AS BIGINT) AS identifier,
+         s._p IS NOT NULL AS sp, t._p IS NOT NULL AS tp,
+         [{", ".join(f"{{'c': '{c}', 'sv': CAST(s.{c} AS VARCHAR), 'tv': CAST(t.{c} AS VARCHAR)}}" for c in _CELL_COLUMNS)}] AS cells
+  FROM (SELECT *, true AS _p FROM src) s
+  FULL OUTER JOIN (SELECT *, true AS _p FROM contact_target) t ON s.identifier = t.identifier),
+u AS (SELECT identifier, sp, tp, unnest(cells) AS x FROM j)
+SELECT identifier, x.c AS column_name, x.sv AS source_value, x.tv AS target_value,
+       CASE WHEN NOT tp THEN 'source_only' WHEN NOT sp THEN 'target_only' ELSE 'changed' END AS diff_type
+FROM u
+WHERE NOT tp OR NOT sp OR x.sv IS DISTINCT FROM x.tv
+"""

@@ -27,3 +27,52 @@ def null_check_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.null_value_check(
         read_table(spark, tables_dir, TABLE), "zipcode,geo,places,aliases,stats", TABLE
     )
+
+
+# DuckDB statements of what the jobs above return, over the table as a view.
+FLATTEN_STRUCT_SQL = """
+SELECT doc_id, zipcode, places, aliases, geo.lat AS geo_lat, geo.long AS geo_long,
+       stats.taxreturnsfiled AS stats_taxreturnsfiled,
+       stats.estimatedpopulation AS stats_estimatedpopulation, stats.origin AS stats_origin
+FROM location_nested
+"""
+
+FLATTEN_ARRAY_SQL = """
+SELECT doc_id, zipcode, geo, places,
+       unnest(CASE WHEN aliases IS NULL OR len(aliases) = 0 THEN [NULL::VARCHAR] ELSE aliases END) AS aliases,
+       stats
+FROM location_nested
+"""
+
+FLATTEN_NESTED_SQL = """
+WITH a AS (
+  SELECT *, unnest(CASE WHEN places IS NULL OR len(places) = 0 THEN [NULL] ELSE places END) AS p
+  FROM location_nested),
+b AS (
+  SELECT *, unnest(CASE WHEN aliases IS NULL OR len(aliases) = 0 THEN [NULL::VARCHAR] ELSE aliases END) AS al
+  FROM a)
+SELECT doc_id, zipcode, al AS aliases, geo.lat AS geo_lat, geo.long AS geo_long,
+       p.recordnumber AS places_recordnumber, p.city AS places_city,
+       p.locationtype AS places_locationtype, p.decommisioned AS places_decommisioned,
+       stats.taxreturnsfiled AS stats_taxreturnsfiled,
+       stats.estimatedpopulation AS stats_estimatedpopulation,
+       stats.origin.system AS stats_origin_system, stats.origin.version AS stats_origin_version
+FROM b
+"""
+
+NULL_CHECK_TYPED_SQL = """
+WITH c AS (SELECT count(*)::BIGINT AS n,
+  count(*) FILTER (WHERE zipcode IS NULL)::BIGINT AS zipcode,
+  count(*) FILTER (WHERE geo IS NULL)::BIGINT AS geo,
+  count(*) FILTER (WHERE places IS NULL)::BIGINT AS places,
+  count(*) FILTER (WHERE aliases IS NULL)::BIGINT AS aliases,
+  count(*) FILTER (WHERE stats IS NULL)::BIGINT AS stats
+  FROM location_nested),
+u AS (SELECT 'zipcode' AS col, n, zipcode AS f FROM c UNION ALL SELECT 'geo', n, geo FROM c
+      UNION ALL SELECT 'places', n, places FROM c UNION ALL SELECT 'aliases', n, aliases FROM c
+      UNION ALL SELECT 'stats', n, stats FROM c)
+SELECT 'null_value_check' AS check_type, NULL::VARCHAR AS source_name, 'location_nested' AS target_name,
+       NULL::BIGINT AS source_rows, n AS target_rows, f AS failed_count, col AS column_name,
+       CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM u
+"""

@@ -126,3 +126,163 @@ def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     from reckon.session import table_path
 
     return read(spark, table_path(tables_dir, TARGET))
+
+
+# DuckDB statements of what the jobs above return, over the tables as views.
+_NULL_LIKE_TEXT = (
+    "({c} IS NULL OR {c} = '' OR contains({c}, 'None') OR contains({c}, 'NULL') "
+    "OR contains({c}, 'Null'))"
+)
+
+COUNT_CHECK_SQL = """
+SELECT 'count_check' AS check_type, 'location_records' AS source_name,
+       'location_target' AS target_name, s AS source_rows, t AS target_rows,
+       abs(s - t) AS failed_count, 'recordnumber' AS column_name,
+       CASE WHEN s = t THEN 'pass' ELSE 'fail' END AS status
+FROM (SELECT (SELECT count(*) FROM location_records)::BIGINT AS s,
+             (SELECT count(*) FROM location_target)::BIGINT AS t)
+"""
+
+RECORDS_ONLY_IN_TARGET_SQL = """
+WITH missing AS (
+  SELECT DISTINCT recordnumber FROM location_target t
+  WHERE NOT EXISTS (SELECT 1 FROM location_records s WHERE s.recordnumber = t.recordnumber)),
+c AS (SELECT (SELECT count(*) FROM location_records)::BIGINT AS s,
+             (SELECT count(*) FROM location_target)::BIGINT AS t,
+             (SELECT count(*) FROM missing)::BIGINT AS f)
+SELECT 'records_present_only_in_target' AS check_type, 'location_records' AS source_name,
+       'location_target' AS target_name, s AS source_rows, t AS target_rows,
+       f AS failed_count, 'recordnumber' AS column_name,
+       CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM c
+"""
+
+DATA_COMPARE_SQL = """
+WITH g AS (
+  SELECT * EXCLUDE (w), sum(w) AS d FROM (
+    SELECT *, 1 AS w FROM location_records UNION ALL SELECT *, -1 AS w FROM location_target)
+  GROUP BY ALL),
+c AS (SELECT (SELECT count(*) FROM location_records)::BIGINT AS s,
+             (SELECT count(*) FROM location_target)::BIGINT AS t,
+             (SELECT coalesce(sum(abs(d)), 0) FROM g)::BIGINT AS f)
+SELECT 'data_compare' AS check_type, 'location_records' AS source_name,
+       'location_target' AS target_name, s AS source_rows, t AS target_rows,
+       f AS failed_count, 'recordnumber' AS column_name,
+       CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM c
+"""
+
+NULL_VALUE_CHECK_SQL = f"""
+WITH c AS (
+  SELECT count(*)::BIGINT AS n,
+    count(*) FILTER (WHERE {_NULL_LIKE_TEXT.format(c='worldregion')})::BIGINT AS worldregion,
+    count(*) FILTER (WHERE {_NULL_LIKE_TEXT.format(c='notes')})::BIGINT AS notes,
+    count(*) FILTER (WHERE totalwages IS NULL)::BIGINT AS totalwages,
+    count(*) FILTER (WHERE lat IS NULL OR isnan(lat))::BIGINT AS lat
+  FROM location_target),
+u AS (
+  SELECT 'worldregion' AS column_name, n, worldregion AS f FROM c
+  UNION ALL SELECT 'notes', n, notes FROM c
+  UNION ALL SELECT 'totalwages', n, totalwages FROM c
+  UNION ALL SELECT 'lat', n, lat FROM c)
+SELECT 'null_value_check' AS check_type, NULL::VARCHAR AS source_name,
+       'location_target' AS target_name, NULL::BIGINT AS source_rows, n AS target_rows,
+       f AS failed_count, column_name, CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM u
+"""
+
+NULL_VALUE_CHECK_EXACT_SQL = """
+WITH c AS (
+  SELECT count(*)::BIGINT AS n,
+    count(*) FILTER (WHERE notes IS NULL OR notes IN ('', 'None', 'NULL', 'Null'))::BIGINT AS notes,
+    count(*) FILTER (WHERE worldregion IS NULL OR worldregion IN ('', 'None', 'NULL', 'Null'))::BIGINT AS worldregion,
+    count(*) FILTER (WHERE city IS NULL OR city IN ('', 'None', 'NULL', 'Null'))::BIGINT AS city
+  FROM location_records),
+u AS (
+  SELECT 'notes' AS column_name, n, notes AS f FROM c
+  UNION ALL SELECT 'worldregion', n, worldregion FROM c
+  UNION ALL SELECT 'city', n, city FROM c)
+SELECT 'null_value_check' AS check_type, NULL::VARCHAR AS source_name,
+       'location_records' AS target_name, NULL::BIGINT AS source_rows, n AS target_rows,
+       f AS failed_count, column_name, CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM u
+"""
+
+# Joined rows of the pair: every source row with every target row of equal
+# key, plus one-sided rows; sp / tp flag which sides are present.
+_PAIRS = """
+  SELECT s.*, t.*, s._sp IS NOT NULL AS sp, t._tp IS NOT NULL AS tp FROM
+    (SELECT recordnumber AS s_key, {cols_s}, true AS _sp FROM location_records) s
+    FULL OUTER JOIN
+    (SELECT recordnumber AS t_key, {cols_t}, true AS _tp FROM location_target) t
+    ON s.s_key = t.t_key
+"""
+
+COLUMN_COMPARE_SQL = f"""
+WITH p AS ({_PAIRS.format(cols_s='city AS s_city', cols_t='city AS t_city')}),
+m AS (SELECT sp AND tp AND (trim(s_city, ' ') IS NOT DISTINCT FROM trim(t_city, ' ')) AS ok FROM p)
+SELECT 'city' AS column_name, count(*)::BIGINT AS total,
+       count(*) FILTER (WHERE ok)::BIGINT AS match_count,
+       count(*) FILTER (WHERE NOT ok)::BIGINT AS mismatch_count
+FROM m
+"""
+
+COMPARE_TOLERANCE_SQL = f"""
+WITH p AS ({_PAIRS.format(cols_s='lat AS s_lat, "long" AS s_long', cols_t='lat AS t_lat, "long" AS t_long')}),
+m AS (SELECT sp AND tp AND (s_lat IS NOT DISTINCT FROM t_lat OR coalesce(abs(s_lat - t_lat) <= 0.0001, false)) AS lat_ok,
+             sp AND tp AND (s_long IS NOT DISTINCT FROM t_long OR coalesce(abs(s_long - t_long) <= 0.0001, false)) AS long_ok
+      FROM p)
+SELECT 'lat' AS column_name, count(*)::BIGINT AS total, count(*) FILTER (WHERE lat_ok)::BIGINT AS match_count,
+       count(*) FILTER (WHERE NOT lat_ok)::BIGINT AS mismatch_count FROM m
+UNION ALL
+SELECT 'long', count(*)::BIGINT, count(*) FILTER (WHERE long_ok)::BIGINT,
+       count(*) FILTER (WHERE NOT long_ok)::BIGINT FROM m
+"""
+
+KEY_COUNT_RECONCILE_SQL = """
+SELECT coalesce(s.recordnumber, t.recordnumber) AS recordnumber,
+       s.n AS source_count, t.n AS target_count
+FROM (SELECT recordnumber, count(*)::BIGINT AS n FROM location_records GROUP BY 1) s
+FULL OUTER JOIN (SELECT recordnumber, count(*)::BIGINT AS n FROM location_target GROUP BY 1) t
+  ON s.recordnumber = t.recordnumber
+"""
+
+ROWS_EXCEPT_ALL_SQL = """
+WITH g AS (
+  SELECT * EXCLUDE (w), sum(w) AS d FROM (
+    SELECT *, 1 AS w FROM location_records UNION ALL SELECT *, -1 AS w FROM location_target)
+  GROUP BY ALL)
+SELECT * EXCLUDE (d, i) FROM (SELECT *, unnest(range(d::BIGINT)) AS i FROM g WHERE d > 0)
+"""
+
+LOOKUP_BY_KEY_SQL = """
+SELECT * FROM location_records WHERE zipcode = 40404 AND zipcodetype = 'STANDARD'
+"""
+
+NULL_LIKE_ROWS_SQL = f"""
+WITH f AS (
+  SELECT *, {_NULL_LIKE_TEXT.format(c='worldregion')} AS _a,
+            {_NULL_LIKE_TEXT.format(c='notes')} AS _b,
+            (totalwages IS NULL) AS _c
+  FROM location_target)
+SELECT * EXCLUDE (_a, _b, _c),
+       concat_ws(',', CASE WHEN _a THEN 'worldregion' END, CASE WHEN _b THEN 'notes' END,
+                 CASE WHEN _c THEN 'totalwages' END) AS null_columns
+FROM f WHERE _a OR _b OR _c
+"""
+
+SEGMENT_COUNT_RECONCILE_SQL = """
+WITH s AS (SELECT state, count(*)::BIGINT AS n FROM location_records GROUP BY 1),
+     t AS (SELECT state, count(*)::BIGINT AS n FROM location_target GROUP BY 1)
+SELECT coalesce(s.state, t.state) AS state, coalesce(s.n, 0) AS source_rows,
+       coalesce(t.n, 0) AS target_rows, abs(coalesce(s.n, 0) - coalesce(t.n, 0)) AS failed_count,
+       CASE WHEN coalesce(s.n, 0) = coalesce(t.n, 0) THEN 'pass' ELSE 'fail' END AS status
+FROM s FULL OUTER JOIN t ON s.state IS NOT DISTINCT FROM t.state
+"""
+
+TRANSFORM_SQL_SQL = """
+SELECT recordnumber, zipcode, upper(trim(city, ' ')) AS city, lat, "long"
+FROM location_target WHERE decommisioned IS NOT TRUE
+"""
+
+SCAN_PARQUET_SQL = "SELECT * FROM location_target"

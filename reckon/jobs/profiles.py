@@ -58,3 +58,15 @@ def approx_key_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_top_values(read_table(spark, tables_dir, "location_records"), "zipcode")
+
+
+# DuckDB statement of key_integrity_report over the tables as views.
+KEY_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, '{key}' AS key_columns,
+       coalesce(sum(n), 0)::BIGINT AS row_count, count(*)::BIGINT AS distinct_keys,
+       count(*) FILTER (WHERE n > 1)::BIGINT AS repeated_keys,
+       coalesce(sum(n) FILTER (WHERE n > 1), 0)::BIGINT AS rows_in_repeats,
+       coalesce(sum(n) FILTER (WHERE {key} IS NULL), 0)::BIGINT AS null_keys
+FROM (SELECT {key}, count(*) AS n FROM {table} GROUP BY 1)"""
+    for table, key in KEYED_TABLES
+)

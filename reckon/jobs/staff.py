@@ -60,3 +60,17 @@ def infer_column_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposed source column for each renamed target column."""
     s, t = _pair(spark, tables_dir)
     return profile.infer_column_mapping(s, t)
+
+
+# DuckDB statements of what the jobs above return, over the tables as views.
+TRIM_COLUMNS_SQL = """
+SELECT trim(empno, ' ') AS empno, trim(ename, ' ') AS ename, trim(job, ' ') AS job,
+       trim(mgr, ' ') AS mgr, trim(hiredate, ' ') AS hiredate, trim(sal, ' ') AS sal,
+       trim(comm, ' ') AS comm, trim(deptno, ' ') AS deptno
+FROM staff_source
+"""
+
+PROJECT_RENAME_SQL = """
+SELECT empno, ename, mgr AS job, mgrid AS mgr, joindate AS hiredate, sal, bonus AS comm, deptno
+FROM staff_target
+"""
