@@ -1,9 +1,9 @@
 """Writing verdicts and evidence, and replacing a table atomically.
 
-A versioned table is a folder of complete versions. Each version is written
-to its own new sub-folder, and Spark's commit writes the `_SUCCESS` marker
-only after every file is in place; readers take the newest version that has
-the marker. Replacing the table therefore never exposes a half-written
+A versioned table is a folder with a data area and a commit log. A new
+version is written in full to its own new data folder first; only then is a
+one-row commit record naming it added to the log. Readers take the newest
+committed version, so replacing the table never exposes a half-written
 version, and a failed write leaves the previous version current.
 """
 
@@ -43,38 +43,35 @@ def write_dataset(df: DataFrame, format_name: str, path: str, sep: str = ",") ->
 
 
 class VersionedTable:
-    """A Parquet table replaced atomically by publishing complete versions."""
+    """A Parquet table replaced atomically by committing complete versions."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[str]:
+    def current_path(self) -> str | None:
         try:
-            markers = (
-                self.spark.read.format("binaryFile")
-                .load(f"{self.root}/v*/_SUCCESS")
-                .select("path")
-                .collect()
-            )
+            log = self.spark.read.option("recursiveFileLookup", "true").json(f"{self.root}/commits")
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
+                return None
             raise
-        return sorted(r.path.rsplit("/", 1)[0] for r in markers)
-
-    def current_path(self) -> str | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+        if "version" not in log.columns:
+            return None
+        newest = log.agg(F.max("version").alias("v")).collect()[0].v
+        return None if newest is None else f"{self.root}/data/{newest}"
 
     def read(self) -> DataFrame | None:
         path = self.current_path()
         return None if path is None else self.spark.read.parquet(path)
 
     def replace(self, df: DataFrame) -> str:
-        """Write df as the new current version and return its folder."""
-        path = f"{self.root}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        """Write df as a new version, commit it, and return its folder."""
+        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/data/{version}"
         df.write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame([(version,)], "version string")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{version}")
         return path
 
 
