@@ -76,6 +76,12 @@ def compare_substring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.compare_substring(s, t, KEY, {"email": (1, 8), "birthmonth": (1, 4)})
 
 
+def cell_diff_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changed, source-only and target-only cell counts per contact column."""
+    s, t = _pair(spark, tables_dir)
+    return cells.cell_diff_summary(s, t, KEY)
+
+
 def mismatch_cause_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changed cells per column sorted into likely causes."""
     return cells.mismatch_causes(cell_diff(spark, tables_dir))
@@ -251,3 +257,14 @@ SELECT identifier, x.c AS column_name, x.sv AS source_value, x.tv AS target_valu
 FROM u
 WHERE NOT tp OR NOT sp OR x.sv IS DISTINCT FROM x.tv
 """
+
+CELL_DIFF_SUMMARY_SQL = f"""
+WITH d AS ({CELL_DIFF_SQL}),
+cols AS (SELECT unnest({_CELL_COLUMNS!r}) AS column_name)
+SELECT c.column_name,
+       count(*) FILTER (WHERE d.diff_type = 'changed')::BIGINT AS changed,
+       count(*) FILTER (WHERE d.diff_type = 'source_only')::BIGINT AS source_only,
+       count(*) FILTER (WHERE d.diff_type = 'target_only')::BIGINT AS target_only
+FROM cols c LEFT JOIN d ON d.column_name = c.column_name
+GROUP BY c.column_name
+"""

@@ -121,6 +121,12 @@ def segment_count_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.segment_counts(s, t, "state")
 
 
+def null_rate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of null-like values per column on each side, and whether it drifted."""
+    s, t = _pair(spark, tables_dir)
+    return profile.null_rate_drift(s, t, threshold=0.01)
+
+
 def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     from reckon.sources.readers import scan_parquet as read
     from reckon.session import table_path

@@ -370,3 +370,39 @@ def shared_pair_measures(
         for n in labels
     ]
     return stats.select(F.inline(F.array(*rows)))
+
+
+def cell_diff_summary(
+    source: DataFrame,
+    target: DataFrame,
+    keys: str | Sequence[str],
+    align: str = "name",
+    trim: bool = False,
+) -> DataFrame:
+    """Per non-key column: how many cells are changed, source_only and target_only.
+
+    The counts cell_diff would give, computed from the weighted pairs in one
+    aggregate, without producing the cell rows.
+    """
+    pairs = keyed_pairs(source, target, keys, align)
+    rule = MatchRule(trim=trim)
+    one_sided_s = ~F.col("_tp")
+    one_sided_t = ~F.col("_sp")
+    aggs = [
+        F.sum(F.when(one_sided_s, F.col("_w")).otherwise(0)).alias("_so"),
+        F.sum(F.when(one_sided_t, F.col("_w")).otherwise(0)).alias("_to"),
+    ]
+    for j in range(len(pairs.value_names)):
+        changed = F.col("_sp") & F.col("_tp") & ~pairs.match(j, rule)
+        aggs.append(F.sum(F.when(changed, F.col("_w")).otherwise(0)).alias(f"_c{j}"))
+    stats = pairs.frame.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.coalesce(F.col(f"_c{j}"), F.lit(0)).cast("long").alias("changed"),
+            F.coalesce(F.col("_so"), F.lit(0)).cast("long").alias("source_only"),
+            F.coalesce(F.col("_to"), F.lit(0)).cast("long").alias("target_only"),
+        )
+        for j, name in enumerate(pairs.value_names)
+    ]
+    return stats.select(F.inline(F.array(*rows)))

@@ -177,3 +177,44 @@ def infer_column_mapping(source: DataFrame, target: DataFrame) -> DataFrame:
         "score",
         "rank",
     )
+
+
+def null_rate_drift(
+    source: DataFrame, target: DataFrame, threshold: float = 0.01, rule: str = "substring"
+) -> DataFrame:
+    """Per column on both sides (by case-insensitive name): share of null-like rows on each.
+
+    Columns: column_name, source_null_rate, target_null_rate, drift (target
+    minus source), status 'fail' when |drift| exceeds threshold. A side
+    without rows has rate NULL. One scan and one global aggregate per side.
+    """
+    from reckon.functions.nulls import null_like
+
+    t_by_lower = {c.lower(): c for c in target.columns}
+    shared = [c for c in source.columns if c.lower() in t_by_lower]
+
+    def rates(df: DataFrame, names: list[str], prefix: str) -> DataFrame:
+        return df.agg(
+            F.count(F.lit(1)).alias(f"{prefix}n"),
+            *[F.count_if(null_like(df, n, rule)).alias(f"{prefix}{i}") for i, n in enumerate(names)],
+        )
+
+    s = rates(source, shared, "_s")
+    t = rates(target, [t_by_lower[c.lower()] for c in shared], "_t")
+    from reckon.operators.verdicts import fold_metrics
+
+    m = fold_metrics([s, t])
+    rows = [
+        F.struct(
+            F.lit(c.lower()).alias("column_name"),
+            F.try_divide(F.col(f"_s{i}").cast("double"), F.col("_sn")).alias("source_null_rate"),
+            F.try_divide(F.col(f"_t{i}").cast("double"), F.col("_tn")).alias("target_null_rate"),
+        )
+        for i, c in enumerate(shared)
+    ]
+    out = m.select(F.inline(F.array(*rows)))
+    out = out.withColumn("drift", F.col("target_null_rate") - F.col("source_null_rate"))
+    return out.withColumn(
+        "status",
+        F.when(F.abs(F.coalesce(F.col("drift"), F.lit(0.0))) > threshold, F.lit("fail")).otherwise(F.lit("pass")),
+    )

@@ -30,6 +30,7 @@ CASES = [
     (contacts.compare_substring, contacts.COMPARE_SUBSTRING_SQL),
     (contacts.row_diff, contacts.ROW_DIFF_SQL),
     (contacts.cell_diff, contacts.CELL_DIFF_SQL),
+    (contacts.cell_diff_summary, contacts.CELL_DIFF_SUMMARY_SQL),
     (lines.composite_duplicate_check, lines.COMPOSITE_DUPLICATE_CHECK_SQL),
     (staff.trim_columns, staff.TRIM_COLUMNS_SQL),
     (staff.project_rename, staff.PROJECT_RENAME_SQL),

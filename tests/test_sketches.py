@@ -70,3 +70,14 @@ def test_profiles(spark, smoke_dir):
     assert prof["bonus"].null_count == df.filter("bonus IS NULL").count()
     assert prof["ename"].distinct_count == df.select("ename").dropna().distinct().count()
     assert all(r.null_like_count >= r.null_count for r in prof.values())
+
+
+def test_null_rate_drift(spark):
+    s = spark.createDataFrame([("a", 1), ("", 2), (None, 3), ("x", None)], "v string, n int")
+    t = spark.createDataFrame([("a", 1), ("b", 2), ("Null", None), ("x", None)], "V string, n int")
+    got = {r.column_name: r for r in profile.null_rate_drift(s, t, threshold=0.1).collect()}
+    assert (got["v"].source_null_rate, got["v"].target_null_rate) == (0.5, 0.25)
+    assert got["v"].status == "fail"
+    assert (got["n"].source_null_rate, got["n"].target_null_rate, got["n"].status) == (0.25, 0.5, "fail")
+    empty = profile.null_rate_drift(s.limit(0), t.limit(0)).collect()
+    assert all(r.source_null_rate is None and r.status == "pass" for r in empty)
