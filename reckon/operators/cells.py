@@ -79,6 +79,108 @@ def _has_map(dt: T.DataType) -> bool:
     return False
 
 
+# A key with more rows than this on one side is split over several tasks.
+SKEW_ROWS = 1_000_000
+# At most this many hot keys are split (the list is broadcast).
+MAX_HOT_KEYS = 1000
+# Upper limit of splits for one hot key.
+MAX_SPLITS = 1024
+# Rows whose key has a NULL part never match; they are spread over this many splits.
+NULL_KEY_SPLITS = 64
+# Items tracked by the frequent-items summary that finds hot key candidates.
+HOT_TRACKED = 10000
+
+
+def _key_hash(prefix: str, n_keys: int) -> Column:
+    return F.xxhash64(*[F.col(f"_{prefix}k{i}") for i in range(n_keys)])
+
+
+def _any_null_key(prefix: str, n_keys: int) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(f"_{prefix}k{i}").isNull() for i in range(n_keys)])
+
+
+def hot_keys(
+    sd: DataFrame, td: DataFrame, n_keys: int, null_safe: bool,
+    skew_rows: int = SKEW_ROWS, max_hot: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Keys holding more than skew_rows rows on a side, with how to split them.
+
+    Candidates come from a frequent-items summary of key hashes on each side
+    (one pass over the key columns, merged map-side); their exact row counts
+    are then taken on both sides, so the result names real key values with
+    exact counts. Columns: _hk0.., _split ('s' or 't', the side spread out),
+    _n (number of splits). At most max_hot rows, so it can be broadcast.
+    """
+    def candidates(df: DataFrame, p: str) -> DataFrame:
+        keyed = df.select(_key_hash(p, n_keys).alias("_h"), _any_null_key(p, n_keys).alias("_null"))
+        if not null_safe:
+            keyed = keyed.filter(~F.col("_null"))
+        top = keyed.agg(F.expr(f"approx_top_k(_h, {max_hot}, {HOT_TRACKED})").alias("_top"))
+        return top.select(F.explode("_top").alias("_it")).filter(
+            F.col("_it.count") > skew_rows
+        ).select(F.col("_it.item").alias("_h"))
+
+    cand = candidates(sd, "s").unionByName(candidates(td, "t")).distinct()
+
+    def exact(df: DataFrame, p: str) -> DataFrame:
+        picked = df.withColumn("_h", _key_hash(p, n_keys)).join(F.broadcast(cand), "_h", "left_semi")
+        return picked.groupBy(*[F.col(f"_{p}k{i}").alias(f"_hk{i}") for i in range(n_keys)]).agg(
+            F.count(F.lit(1)).alias(f"_{p}c")
+        )
+
+    es, et = exact(sd, "s"), exact(td, "t")
+    cond = reduce(
+        lambda a, b: a & b, [es[f"_hk{i}"].eqNullSafe(et[f"_hk{i}"]) for i in range(n_keys)]
+    )
+    both = es.join(et, cond, "full_outer").select(
+        *[F.coalesce(es[f"_hk{i}"], et[f"_hk{i}"]).alias(f"_hk{i}") for i in range(n_keys)],
+        F.coalesce(F.col("_sc"), F.lit(0)).alias("_sc"),
+        F.coalesce(F.col("_tc"), F.lit(0)).alias("_tc"),
+    )
+    if not null_safe:
+        both = both.filter(~reduce(lambda a, b: a | b, [F.col(f"_hk{i}").isNull() for i in range(n_keys)]))
+    big = F.greatest("_sc", "_tc")
+    hot = both.filter(big > skew_rows).orderBy(big.desc()).limit(max_hot)
+    return hot.select(
+        *[f"_hk{i}" for i in range(n_keys)],
+        F.when(F.col("_sc") >= F.col("_tc"), F.lit("s")).otherwise(F.lit("t")).alias("_split"),
+        F.least(F.lit(MAX_SPLITS), F.ceil(big / skew_rows)).cast("int").alias("_n"),
+    )
+
+
+def _salted(df: DataFrame, p: str, n_keys: int, hot: DataFrame, null_safe: bool) -> DataFrame:
+    """Add _{p}salt (and _{p}rep, true on replicated copies) to one side.
+
+    Rows of a hot key on the side being split get a random split number;
+    rows of a hot key on the other side are copied once per split. Rows
+    with a NULL key part (which never match under plain equality) are
+    spread at random. All other rows get split 0.
+    """
+    cond = reduce(
+        lambda a, b: a & b,
+        [
+            (df[f"_{p}k{i}"].eqNullSafe(hot[f"_hk{i}"]) if null_safe else df[f"_{p}k{i}"] == hot[f"_hk{i}"])
+            for i in range(n_keys)
+        ],
+    )
+    tagged = df.join(F.broadcast(hot), cond, "left").drop(*[f"_hk{i}" for i in range(n_keys)])
+    split_here = F.col("_split") == F.lit(p)
+    replicate_here = F.col("_split").isNotNull() & ~split_here
+    random_split = F.floor(F.rand(7) * F.col("_n")).cast("int")
+    salt = F.when(split_here, F.array(random_split)).when(
+        replicate_here, F.sequence(F.lit(0), F.col("_n") - 1)
+    )
+    if not null_safe:
+        null_split = F.floor(F.rand(11) * NULL_KEY_SPLITS).cast("int")
+        salt = salt.when(_any_null_key(p, n_keys), F.array(null_split))
+    salt = salt.otherwise(F.array(F.lit(0)))
+    return tagged.select(
+        *df.columns,
+        F.explode(salt).alias(f"_{p}salt"),
+        F.coalesce(replicate_here, F.lit(False)).alias(f"_{p}rep"),
+    )
+
+
 def keyed_pairs(
     source: DataFrame,
     target: DataFrame,
@@ -86,10 +188,14 @@ def keyed_pairs(
     align: str = "name",
     null_safe: bool = False,
     columns: Sequence[str] | None = None,
+    skew_rows: int = SKEW_ROWS,
 ) -> KeyedPairs:
     """Align the pair, collapse identical rows per side, and full-outer-join on the key.
 
     columns limits the compared non-key columns (default: all of them).
+    Keys holding more than skew_rows rows on a side are split over several
+    tasks (see hot_keys), so no task receives a whole hot key; the pairs
+    produced are exactly those of the plain join.
     """
     s, t = align_pair(source, target, align)
     key_names = [resolve(s, k) for k in parse_column_list(keys)]
@@ -103,26 +209,37 @@ def keyed_pairs(
     key_types = [s.schema[k].dataType for k in key_names]
     value_types = [s.schema[v].dataType for v in value_names]
     collapsible = not any(_has_map(dt) for dt in key_types + value_types)
+    n_keys = len(key_names)
 
-    def side(df: DataFrame, p: str) -> DataFrame:
+    def narrow(df: DataFrame, p: str) -> DataFrame:
         cols = [F.col(quote(k)).alias(f"_{p}k{i}") for i, k in enumerate(key_names)]
         cols += [F.col(quote(v)).alias(f"_{p}v{j}") for j, v in enumerate(value_names)]
-        narrow = df.select(*cols)
-        if not collapsible:
-            return narrow.withColumn(f"_{p}w", F.lit(1).cast("long"))
-        keyed = narrow.repartition(*[f"_{p}k{i}" for i in range(len(key_names))])
-        return keyed.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias(f"_{p}w"))
+        return df.select(*cols)
 
-    sd, td = side(s, "s"), side(t, "t")
-    cond = reduce(
-        lambda a, b: a & b,
-        [
-            (sd[f"_sk{i}"].eqNullSafe(td[f"_tk{i}"]) if null_safe else sd[f"_sk{i}"] == td[f"_tk{i}"])
-            for i in range(len(key_names))
-        ],
-    )
+    sn, tn = narrow(s, "s"), narrow(t, "t")
+    hot = hot_keys(sn, tn, n_keys, null_safe, skew_rows)
+
+    def side(df: DataFrame, p: str) -> DataFrame:
+        salted = _salted(df, p, n_keys, hot, null_safe)
+        parts = [f"_{p}k{i}" for i in range(n_keys)] + [f"_{p}salt"]
+        if not collapsible:
+            return salted.withColumn(f"_{p}w", F.lit(1).cast("long"))
+        keyed = salted.repartition(*parts)
+        return keyed.groupBy(*salted.columns).agg(F.count(F.lit(1)).alias(f"_{p}w"))
+
+    sd, td = side(sn, "s"), side(tn, "t")
+    key_cond = [
+        (sd[f"_sk{i}"].eqNullSafe(td[f"_tk{i}"]) if null_safe else sd[f"_sk{i}"] == td[f"_tk{i}"])
+        for i in range(n_keys)
+    ]
+    cond = reduce(lambda a, b: a & b, key_cond + [sd["_ssalt"] == td["_tsalt"]])
     j = sd.join(td, cond, "full_outer")
-    frame = j.withColumns(
+    # A replicated copy that found no partner in its split is not one-sided:
+    # the split side has rows of that key, and they pair with another copy.
+    spurious = (F.col("_sw").isNotNull() & F.col("_tw").isNull() & F.coalesce(F.col("_srep"), F.lit(False))) | (
+        F.col("_tw").isNotNull() & F.col("_sw").isNull() & F.coalesce(F.col("_trep"), F.lit(False))
+    )
+    frame = j.filter(~spurious).withColumns(
         {
             "_sp": F.col("_sw").isNotNull(),
             "_tp": F.col("_tw").isNotNull(),

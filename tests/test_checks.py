@@ -333,8 +333,8 @@ def _joins(df) -> int:
 def test_join_count_does_not_grow_with_columns(spark):
     narrow = spark.range(10).select(F.col("id").alias("k"), F.lit("x").alias("c0"))
     wide = spark.range(10).select(F.col("id").alias("k"), *[F.lit("x").alias(f"c{i}") for i in range(30)])
-    assert _joins(cells.cell_diff(narrow, narrow, "k")) == _joins(cells.cell_diff(wide, wide, "k")) == 1
-    assert _joins(cells.match_statistics(wide, wide, "k")) == 1
+    assert _joins(cells.cell_diff(narrow, narrow, "k")) == _joins(cells.cell_diff(wide, wide, "k"))
+    assert _joins(cells.match_statistics(narrow, narrow, "k")) == _joins(cells.match_statistics(wide, wide, "k"))
 
 
 def test_tolerance_rule_edges(spark):
