@@ -9,11 +9,12 @@ where a job is about zipcodes, and those pre-aggregate first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reckon.jobs import read_table
 from reckon.operators import cells, checks, evidence, profile
 from reckon.operators.prepare import transform_sql as apply_sql
+from reckon.session import table_path
+from reckon.sources import readers
 
 SOURCE = "location_records"
 TARGET = "location_target"
@@ -128,10 +129,7 @@ def null_rate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from reckon.sources.readers import scan_parquet as read
-    from reckon.session import table_path
-
-    return read(spark, table_path(tables_dir, TARGET))
+    return readers.scan_parquet(spark, table_path(tables_dir, TARGET))
 
 
 # DuckDB statements of what the jobs above return, over the tables as views.

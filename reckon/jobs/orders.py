@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reckon.functions.values import MatchRule
 from reckon.operators import cells, checks
+from reckon.operators.prepare import align_pair
 
 KEY = "o_orderkey"
 
@@ -39,7 +40,7 @@ def drift_report(source: DataFrame, target: DataFrame) -> DataFrame:
     exact = checks.null_value_check(target, "o_orderpriority", rule="exact").select(
         F.lit("null_like_priority_exact").alias("measure"), F.col("failed_count").alias("value")
     )
-    diff = checks.signed_row_counts(*_aligned(source, target)).agg(
+    diff = checks.signed_row_counts(*align_pair(source, target)).agg(
         F.coalesce(F.sum(F.greatest(F.col("_d"), F.lit(0))), F.lit(0)).alias("s"),
         F.coalesce(F.sum(F.greatest(-F.col("_d"), F.lit(0))), F.lit(0)).alias("t"),
     )
@@ -52,9 +53,3 @@ def drift_report(source: DataFrame, target: DataFrame) -> DataFrame:
         )
     )
     return pair.unionByName(nulls).unionByName(exact).unionByName(bags)
-
-
-def _aligned(source: DataFrame, target: DataFrame):
-    from reckon.operators.prepare import align_pair
-
-    return align_pair(source, target)

@@ -11,7 +11,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reckon.jobs import SQL_DIR, read_table, sql_text
+from reckon.jobs import SQL_DIR, contacts, read_table, sql_text
 from reckon.operators.prepare import transform_sql
 from reckon.plans import history, testplan
 from reckon.session import run_folder
@@ -28,11 +28,27 @@ def shipped_transforms() -> list[str]:
     return [f"sql/{p.name}" for p in sorted(SQL_DIR.glob("*.sql"))]
 
 
+def _resolve(tables_dir: str, path: str) -> str:
+    return path if "://" in path or path.startswith("/") else f"{tables_dir.rstrip('/')}/{path}"
+
+
+def read_schema_file(spark: SparkSession, path: str) -> str:
+    """Text of a schema file (Spark's JSON schema form or DDL), read through Spark."""
+    return "\n".join(r.value for r in spark.read.text(path).collect())
+
+
 def loader(spark: SparkSession, tables_dir: str) -> testplan.Loader:
-    def load(name: str, fmt: str) -> DataFrame:
+    """Plan datasets: 'table' and 'parquet' name a table of the folder; other
+    formats name a path relative to it. A schema path (CSV only) is a schema
+    file relative to the folder."""
+
+    def load(name: str, fmt: str, schema_path: str | None = None) -> DataFrame:
         if fmt in testplan.TABLE_FORMATS:
             return read_table(spark, tables_dir, name)
-        return load_dataset(spark, fmt, f"{tables_dir.rstrip('/')}/{name}")
+        schema = None
+        if schema_path is not None and fmt == "csv":
+            schema = read_schema_file(spark, _resolve(tables_dir, schema_path))
+        return load_dataset(spark, fmt, _resolve(tables_dir, name), schema=schema)
 
     return load
 
@@ -91,8 +107,6 @@ def verdict_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_evidence_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evidence datasets for every contact check, written next to the run's verdicts."""
-    from reckon.jobs import contacts
-
     source = contacts.contact_source_transform(spark, tables_dir)
     target = read_table(spark, tables_dir, contacts.TARGET)
     return history.write_evidence_tables(

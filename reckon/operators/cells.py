@@ -28,6 +28,7 @@ from reckon.functions.text import nfc
 from reckon.functions.values import MatchRule, as_text, cells_match, is_text
 from reckon.operators.evidence import replicate
 from reckon.operators.prepare import align_pair
+from reckon.operators.verdicts import Verdict, fold_metrics, verdicts_from_metrics
 
 # The default rule of the match statistics: text trimmed, all else by value.
 TRIMMED = MatchRule(trim=True)
@@ -356,27 +357,21 @@ def column_match_check(
     source, target, keys, source_name=None, target_name=None, align="name",
     default_rule: MatchRule = TRIMMED,
 ) -> DataFrame:
-    """One verdict: failed_count = mismatched cells over all non-key columns."""
-    from reckon.operators.verdicts import status_of
+    """One verdict: failed_count = mismatched cells over all non-key columns.
 
+    Row counts come from the inputs: a collapsed row stands for several
+    rows and may meet several partners, so the pairs cannot give them.
+    """
     pairs = keyed_pairs(source, target, keys, align)
     mismatched = reduce(
         lambda a, b: a + b,
         [F.when(pairs.match(j, default_rule), 0).otherwise(1) for j in range(len(pairs.value_names))],
         F.lit(0),
     )
-    stats = pairs.frame.agg(
-        F.sum(F.when(F.col("_sp"), F.col("_sw"))).alias("src_rows"),
-        F.sum(F.when(F.col("_tp"), F.col("_tw"))).alias("tgt_rows"),
-        F.sum(mismatched * F.col("_w")).alias("failed"),
-    )
-    # A collapsed row appears once per partner row, so side row counts come
-    # from the weights divided back out; count them from the inputs instead.
+    failed = pairs.frame.agg(F.sum(mismatched * F.col("_w")).alias("failed"))
     src_rows = source.agg(F.count(F.lit(1)).alias("src_rows"))
     tgt_rows = target.agg(F.count(F.lit(1)).alias("tgt_rows"))
-    from reckon.operators.verdicts import Verdict, fold_metrics, verdicts_from_metrics
-
-    metrics = fold_metrics([stats.select("failed"), src_rows, tgt_rows])
+    metrics = fold_metrics([failed, src_rows, tgt_rows])
     label = ",".join(parse_column_list(keys))
     v = Verdict("column_match", source_name, target_name, "src_rows", "tgt_rows", "failed", label)
     return verdicts_from_metrics(metrics, [v])

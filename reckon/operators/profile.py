@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reckon.functions.columns import parse_column_list, quote, resolve
-from reckon.functions.nulls import null_like_expr, sql_null_expr
+from reckon.functions.nulls import null_like, null_like_expr, sql_null_expr
 from reckon.functions.values import as_text, comparable
 from reckon.operators.prepare import harmonize
+from reckon.operators.verdicts import fold_metrics
 
 
 def segment_counts(source: DataFrame, target: DataFrame, segment: str) -> DataFrame:
@@ -165,8 +166,6 @@ def infer_column_mapping(source: DataFrame, target: DataFrame) -> DataFrame:
         .withColumn("name_match", F.lower("scol") == F.lower("tcol"))
         .withColumn("score", F.col("jaccard") + F.when(F.col("name_match"), 0.1).otherwise(0.0))
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("tcol").orderBy(F.col("score").desc(), F.col("scol"))
     return scored.withColumn("rank", F.row_number().over(w)).select(
         F.col("tcol").alias("target_column"),
@@ -188,8 +187,6 @@ def null_rate_drift(
     minus source), status 'fail' when |drift| exceeds threshold. A side
     without rows has rate NULL. One scan and one global aggregate per side.
     """
-    from reckon.functions.nulls import null_like
-
     t_by_lower = {c.lower(): c for c in target.columns}
     shared = [c for c in source.columns if c.lower() in t_by_lower]
 
@@ -201,8 +198,6 @@ def null_rate_drift(
 
     s = rates(source, shared, "_s")
     t = rates(target, [t_by_lower[c.lower()] for c in shared], "_t")
-    from reckon.operators.verdicts import fold_metrics
-
     m = fold_metrics([s, t])
     rows = [
         F.struct(

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.functions.columns import parse_column_list
+from reckon.functions.columns import parse_column_list, resolve
 from reckon.operators import checks, evidence
 from reckon.sources.writers import VersionedTable
 
@@ -45,8 +45,6 @@ def evidence_for_checks(
     """The records behind each check with evidence (count_check has none)."""
     key_list = parse_column_list(keys)
     counts = evidence.key_count_reconcile(source, target, key_list)
-    from reckon.functions.columns import resolve
-
     key_names = [resolve(source, k) for k in key_list]
     return {
         checks.DUPLICATE: evidence.duplicate_keys(target, key_list),

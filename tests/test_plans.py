@@ -55,7 +55,7 @@ def test_lint_reports_first_problem(spark):
 
 
 def test_run_rejects_bad_plans_before_reading(spark, smoke_dir):
-    def load(name, fmt):
+    def load(name, fmt, schema_path):
         raise AssertionError("no dataset may be read")
 
     bad = plan_df(spark, [plan_row(validation_type="nonsense")])
@@ -72,7 +72,7 @@ def test_run_groups_cases_and_repeats_equal_verdicts(spark, smoke_dir):
     ]
     loads = []
 
-    def load(name, fmt):
+    def load(name, fmt, schema_path):
         loads.append(name)
         return spark.read.parquet(os.path.join(smoke_dir, f"{name}.parquet"))
 
@@ -137,3 +137,13 @@ def test_rollup_counts_distinct_checks_per_pair(spark):
     plan = plan_df(spark, [plan_row(test_case_id=t, source=" s ", target="t") for t in ("T1", "T2", "T3")])
     r = testplan.verdict_rollup(verdicts, plan).collect()[0]
     assert (r.source_name, r.target_name, r.checks_run, r.checks_failed, r.max_fail_ratio) == ("s", "t", 2, 1, 0.5)
+
+
+def test_csv_dataset_with_schema_file(spark, smoke_dir):
+    base = work(spark)
+    staff = spark.read.parquet(os.path.join(smoke_dir, "staff_target.parquet"))
+    staff.write.option("header", "true").csv(f"{base}/staff_csv")
+    spark.createDataFrame([(staff.schema.json(),)], "value string").write.text(f"{base}/schema")
+    load = plan_jobs.loader(spark, base)
+    df = load("staff_csv", "csv", "schema")
+    assert df.dtypes == staff.dtypes and df.count() == staff.count()
