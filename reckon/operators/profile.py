@@ -131,51 +131,56 @@ def key_integrity_report(datasets: Sequence[tuple[str, DataFrame, str]]) -> Data
     return reduce(DataFrame.unionByName, [key_integrity(n, df, k) for n, df, k in datasets])
 
 
-def _value_sets(df: DataFrame, prefix: str) -> DataFrame:
-    """Distinct (column, trimmed text value) pairs of every column, NULLs dropped."""
-    entries = [
-        F.struct(F.lit(f.name).alias("col"), F.trim(as_text(F.col(quote(f.name)), f.dataType)).alias("val"))
-        for f in df.schema.fields
-    ]
-    long = df.select(F.inline(F.array(*entries))).filter(F.col("val").isNotNull())
-    return long.distinct().select(F.col("col").alias(f"{prefix}col"), F.col("val"))
+# log2 of the theta sketch size used to compare column value sets.
+MAPPING_LG_ENTRIES = 14
+
+
+def _column_sketches(df: DataFrame, prefix: str) -> DataFrame:
+    """One theta sketch per column of the distinct trimmed text values (NULLs ignored)."""
+    return df.agg(
+        *[
+            F.theta_sketch_agg(F.trim(as_text(F.col(quote(f.name)), f.dataType)), MAPPING_LG_ENTRIES).alias(
+                f"{prefix}{i}"
+            )
+            for i, f in enumerate(df.schema.fields)
+        ]
+    )
 
 
 def infer_column_mapping(source: DataFrame, target: DataFrame) -> DataFrame:
     """Propose a source column for each target column from value overlap and names.
 
-    For every (source column, target column) sharing values: the Jaccard
-    similarity of their distinct trimmed text values, and whether the names
-    match case-insensitively. score = jaccard + 0.1 * name_match; each
-    target column's best-scoring source column is proposed (rank 1). Each
-    side is first reduced to distinct (column, value) pairs, so a value
-    meets at most one row per column on the other side in the join.
+    Each side is summarised in one scan by a theta sketch per column of its
+    distinct trimmed text values; every (source column, target column) pair
+    then gets the estimated number of shared values and their Jaccard
+    similarity from those fixed-size summaries, with no shuffle of the
+    values themselves. score = jaccard + 0.1 when the names match
+    case-insensitively; each target column's best-scoring source column has
+    rank 1.
     """
-    sv = _value_sets(source, "s")
-    tv = _value_sets(target, "t")
-    s_sizes = sv.groupBy("scol").agg(F.count(F.lit(1)).alias("s_distinct"))
-    t_sizes = tv.groupBy("tcol").agg(F.count(F.lit(1)).alias("t_distinct"))
-    shared = sv.join(tv, "val").groupBy("scol", "tcol").agg(F.count(F.lit(1)).alias("shared"))
+    s_names, t_names = source.columns, target.columns
+    sketches = fold_metrics([_column_sketches(source, "_s"), _column_sketches(target, "_t")])
+    rows = []
+    for i, sc in enumerate(s_names):
+        for j, tc in enumerate(t_names):
+            a, b = F.col(f"_s{i}"), F.col(f"_t{j}")
+            rows.append(
+                F.struct(
+                    F.lit(tc).alias("target_column"),
+                    F.lit(sc).alias("source_column"),
+                    F.theta_sketch_estimate(F.theta_intersection(a, b)).cast("double").alias("shared"),
+                    F.theta_sketch_estimate(F.theta_union(a, b)).cast("double").alias("_union"),
+                )
+            )
+    pairs = sketches.select(F.inline(F.array(*rows)))
     scored = (
-        shared.join(F.broadcast(s_sizes), "scol")
-        .join(F.broadcast(t_sizes), "tcol")
-        .withColumn(
-            "jaccard",
-            F.col("shared") / (F.col("s_distinct") + F.col("t_distinct") - F.col("shared")),
-        )
-        .withColumn("name_match", F.lower("scol") == F.lower("tcol"))
+        pairs.withColumn("jaccard", F.coalesce(F.try_divide(F.col("shared"), F.col("_union")), F.lit(0.0)))
+        .withColumn("name_match", F.lower("source_column") == F.lower("target_column"))
         .withColumn("score", F.col("jaccard") + F.when(F.col("name_match"), 0.1).otherwise(0.0))
+        .drop("_union")
     )
-    w = Window.partitionBy("tcol").orderBy(F.col("score").desc(), F.col("scol"))
-    return scored.withColumn("rank", F.row_number().over(w)).select(
-        F.col("tcol").alias("target_column"),
-        F.col("scol").alias("source_column"),
-        "shared",
-        "jaccard",
-        "name_match",
-        "score",
-        "rank",
-    )
+    w = Window.partitionBy("target_column").orderBy(F.col("score").desc(), F.col("source_column"))
+    return scored.withColumn("rank", F.row_number().over(w))
 
 
 def null_rate_drift(

@@ -81,3 +81,14 @@ def test_null_rate_drift(spark):
     assert (got["n"].source_null_rate, got["n"].target_null_rate, got["n"].status) == (0.25, 0.5, "fail")
     empty = profile.null_rate_drift(s.limit(0), t.limit(0)).collect()
     assert all(r.source_null_rate is None and r.status == "pass" for r in empty)
+
+
+def test_column_mapping_finds_renamed_columns(spark, smoke_dir):
+    s = spark.read.parquet(f"{smoke_dir}/staff_source.parquet")
+    t = spark.read.parquet(f"{smoke_dir}/staff_target.parquet")
+    best = {
+        r.target_column: r.source_column
+        for r in profile.infer_column_mapping(s, t).filter("rank = 1").collect()
+    }
+    assert best["bonus"] == "comm" and best["mgrid"] == "mgr" and best["joindate"] == "hiredate"
+    assert best["mgr"] == "job" and best["empno"] == "empno"
