@@ -268,3 +268,22 @@ SELECT c.column_name,
 FROM cols c LEFT JOIN d ON d.column_name = c.column_name
 GROUP BY c.column_name
 """
+
+_TOKEN = "coalesce({v} = '' OR contains({v}, 'None') OR contains({v}, 'NULL') OR contains({v}, 'Null'), false)"
+
+MISMATCH_CAUSE_SUMMARY_SQL = f"""
+WITH d AS ({CELL_DIFF_SQL}),
+c AS (
+  SELECT column_name, source_value AS s, target_value AS t FROM d WHERE diff_type = 'changed')
+SELECT column_name,
+       CASE WHEN (s IS NULL) <> (t IS NULL) THEN 'null_vs_value'
+            WHEN {_TOKEN.format(v='s')} <> {_TOKEN.format(v='t')} THEN 'null_token'
+            WHEN trim(s, ' ') = trim(t, ' ') THEN 'whitespace'
+            WHEN lower(trim(s, ' ')) = lower(trim(t, ' ')) THEN 'case'
+            WHEN nfc_normalize(trim(s, ' ')) = nfc_normalize(trim(t, ' ')) THEN 'unicode_form'
+            WHEN regexp_replace(s, '[^\\p{{L}}\\p{{N}}]', '', 'g') = regexp_replace(t, '[^\\p{{L}}\\p{{N}}]', '', 'g')
+                 THEN 'format'
+            ELSE 'other' END AS cause,
+       count(*)::BIGINT AS cell_count
+FROM c GROUP BY ALL
+"""

@@ -290,3 +290,16 @@ FROM location_target WHERE decommisioned IS NOT TRUE
 """
 
 SCAN_PARQUET_SQL = "SELECT * FROM location_target"
+
+EVIDENCE_SAMPLE_SQL = f"""
+WITH l AS (
+  SELECT 'worldregion' AS column_name, recordnumber, worldregion AS value FROM location_target
+  WHERE {_NULL_LIKE_TEXT.format(c='worldregion')}
+  UNION ALL
+  SELECT 'notes', recordnumber, notes FROM location_target WHERE {_NULL_LIKE_TEXT.format(c='notes')}
+  UNION ALL
+  SELECT 'totalwages', recordnumber, CAST(totalwages AS VARCHAR) FROM location_target WHERE totalwages IS NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY recordnumber NULLS FIRST,
+                                   value NULLS FIRST) AS rank FROM l)
+SELECT column_name, CAST(rank AS INTEGER) AS rank, recordnumber, value FROM r WHERE rank <= 5
+"""

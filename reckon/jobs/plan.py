@@ -113,3 +113,31 @@ def write_evidence_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, source, target, contacts.KEY, contacts.NULL_COLUMNS, contacts.UNIQUE_COLUMNS,
         new_batch_id(), run_folder(spark, "evidence"),
     )
+
+
+_UNSET = "({c} IS NULL OR lower(trim({c})) = 'na' OR regexp_replace({c}, '[\\s,]', '', 'g') = '')"
+_CHECK = "lower(trim(validation_type))"
+
+# DuckDB statement of plan_lint over the plan table as a view.
+PLAN_LINT_SQL = f"""
+SELECT test_case_id, coalesce(execution_ind = 'Y', false) AS enabled, {_CHECK} AS check_name,
+  CASE
+    WHEN coalesce({_CHECK} NOT IN ('count_check', 'duplicate_check', 'null_value_check',
+         'uniqueness_check', 'records_present_only_in_source', 'records_present_only_in_target',
+         'data_compare'), true) THEN 'unknown check'
+    WHEN coalesce(lower(trim(source_type)) NOT IN ('csv', 'json', 'parquet', 'avro', 'table'), true)
+         THEN 'unknown source type'
+    WHEN coalesce(lower(trim(target_type)) NOT IN ('csv', 'json', 'parquet', 'avro', 'table'), true)
+         THEN 'unknown target type'
+    WHEN NOT coalesce(lower(trim(source)) IN ('contact_raw', 'contact_target', 'location_records',
+         'location_target', 'staff_source', 'staff_target')
+         AND lower(trim(target)) IN ('contact_raw', 'contact_target', 'location_records',
+         'location_target', 'staff_source', 'staff_target'), false) THEN 'unknown table'
+    WHEN {_CHECK} IN ('duplicate_check', 'records_present_only_in_source',
+         'records_present_only_in_target', 'data_compare') AND {_UNSET.format(c='key_col_list')}
+         THEN 'missing key list'
+    WHEN {_CHECK} = 'null_value_check' AND {_UNSET.format(c='null_col_list')} THEN 'missing null column list'
+    WHEN {_CHECK} = 'uniqueness_check' AND {_UNSET.format(c='unique_col_list')} THEN 'missing unique column list'
+  END AS problem
+FROM test_cases
+"""

@@ -74,3 +74,28 @@ PROJECT_RENAME_SQL = """
 SELECT empno, ename, mgr AS job, mgrid AS mgr, joindate AS hiredate, sal, bonus AS comm, deptno
 FROM staff_target
 """
+
+CELL_DIFF_TRIMMED_SQL = """
+WITH s AS (
+  SELECT trim(empno, ' ') AS k, trim(ename, ' ') AS ename, trim(job, ' ') AS job,
+         trim(mgr, ' ') AS mgr, trim(hiredate, ' ') AS hiredate, trim(sal, ' ') AS sal,
+         trim(comm, ' ') AS comm, trim(deptno, ' ') AS deptno, true AS _p
+  FROM staff_source),
+t AS (
+  SELECT CAST(empno AS VARCHAR) AS k, trim(ename, ' ') AS ename, trim(mgr, ' ') AS job,
+         CAST(mgrid AS VARCHAR) AS mgr, trim(joindate, ' ') AS hiredate, CAST(sal AS VARCHAR) AS sal,
+         CAST(bonus AS VARCHAR) AS comm, CAST(deptno AS VARCHAR) AS deptno, true AS _p
+  FROM staff_target),
+j AS (
+  SELECT coalesce(s.k, t.k) AS empno, s._p IS NOT NULL AS sp, t._p IS NOT NULL AS tp,
+         [{'c': 'ename', 'sv': s.ename, 'tv': t.ename}, {'c': 'job', 'sv': s.job, 'tv': t.job},
+          {'c': 'mgr', 'sv': s.mgr, 'tv': t.mgr}, {'c': 'hiredate', 'sv': s.hiredate, 'tv': t.hiredate},
+          {'c': 'sal', 'sv': s.sal, 'tv': t.sal}, {'c': 'comm', 'sv': s.comm, 'tv': t.comm},
+          {'c': 'deptno', 'sv': s.deptno, 'tv': t.deptno}] AS cells
+  FROM s FULL OUTER JOIN t ON s.k = t.k),
+u AS (SELECT empno, sp, tp, unnest(cells) AS x FROM j)
+SELECT empno, x.c AS column_name, x.sv AS source_value, x.tv AS target_value,
+       CASE WHEN NOT tp THEN 'source_only' WHEN NOT sp THEN 'target_only' ELSE 'changed' END AS diff_type
+FROM u
+WHERE NOT tp OR NOT sp OR x.sv IS DISTINCT FROM x.tv
+"""

@@ -27,7 +27,7 @@ from reckon.functions.nulls import SUBSTRING_TOKENS
 from reckon.functions.text import nfc
 from reckon.functions.values import MatchRule, as_text, cells_match, is_text
 from reckon.operators.evidence import replicate
-from reckon.operators.prepare import align_pair
+from reckon.operators.prepare import align_pair, trim_columns
 from reckon.operators.verdicts import Verdict, fold_metrics, verdicts_from_metrics
 
 # The default rule of the match statistics: text trimmed, all else by value.
@@ -263,8 +263,12 @@ def cell_diff(
     diff_type is 'changed' for a pair whose values differ, 'source_only' or
     'target_only' for every non-key column of a row whose key is absent on
     the other side (the other value NULL). Values are text (numbers in plain
-    digits); with trim, text is compared and shown without outer spaces.
+    digits); with trim, every text column, keys included, is compared and
+    shown without outer spaces.
     """
+    if trim:
+        source, target = align_pair(source, target, align)
+        source, target, align = trim_columns(source), trim_columns(target), "name"
     pairs = keyed_pairs(source, target, keys, align, null_safe)
     rule = MatchRule(trim=trim)
     entries = []

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reckon.jobs import contacts, documents, lines, locations, profiles, staff
+from reckon.jobs import contacts, documents, lines, locations, plan, profiles, staff
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -31,6 +31,10 @@ CASES = [
     (contacts.row_diff, contacts.ROW_DIFF_SQL),
     (contacts.cell_diff, contacts.CELL_DIFF_SQL),
     (contacts.cell_diff_summary, contacts.CELL_DIFF_SUMMARY_SQL),
+    (contacts.mismatch_cause_summary, contacts.MISMATCH_CAUSE_SUMMARY_SQL),
+    (staff.cell_diff_trimmed, staff.CELL_DIFF_TRIMMED_SQL),
+    (locations.evidence_sample, locations.EVIDENCE_SAMPLE_SQL),
+    (plan.plan_lint, plan.PLAN_LINT_SQL),
     (lines.composite_duplicate_check, lines.COMPOSITE_DUPLICATE_CHECK_SQL),
     (staff.trim_columns, staff.TRIM_COLUMNS_SQL),
     (staff.project_rename, staff.PROJECT_RENAME_SQL),
