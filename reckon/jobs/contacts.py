@@ -287,3 +287,41 @@ SELECT column_name,
        count(*)::BIGINT AS cell_count
 FROM c GROUP BY ALL
 """
+
+_NULL_LIKE_TEXT = (
+    "({c} IS NULL OR {c} = '' OR contains({c}, 'None') OR contains({c}, 'NULL') "
+    "OR contains({c}, 'Null'))"
+)
+
+CONTACT_RECONCILE_SQL = f"""
+WITH src AS ({CONTACT_SOURCE_TRANSFORM_SQL}),
+n AS (SELECT (SELECT count(*) FROM src)::BIGINT AS sr, (SELECT count(*) FROM contact_target)::BIGINT AS tr),
+m AS (SELECT
+  (SELECT count(*) FROM (SELECT identifier FROM contact_target GROUP BY 1 HAVING count(*) > 1))::BIGINT AS dup,
+  (SELECT count(*) FROM (SELECT email FROM contact_target GROUP BY 1 HAVING count(*) > 1))::BIGINT AS uniq,
+  (SELECT count(*) FILTER (WHERE {_NULL_LIKE_TEXT.format(c='surname')}) FROM contact_target)::BIGINT AS n_surname,
+  (SELECT count(*) FILTER (WHERE {_NULL_LIKE_TEXT.format(c='email')}) FROM contact_target)::BIGINT AS n_email,
+  (SELECT count(*) FROM (SELECT DISTINCT identifier FROM src s WHERE NOT EXISTS
+     (SELECT 1 FROM contact_target t WHERE t.identifier = s.identifier)))::BIGINT AS os,
+  (SELECT count(*) FROM (SELECT DISTINCT identifier FROM contact_target t WHERE NOT EXISTS
+     (SELECT 1 FROM src s WHERE t.identifier = s.identifier)))::BIGINT AS ot,
+  (SELECT coalesce(sum(abs(d)), 0) FROM (SELECT * EXCLUDE (w), sum(w) AS d FROM (
+     SELECT CAST(identifier AS DECIMAL(20, 0)) AS identifier, CAST(zipcode AS DECIMAL(20, 0)) AS zipcode,
+            {_ROW_COLUMNS}, 1 AS w FROM src
+     UNION ALL
+     SELECT CAST(identifier AS DECIMAL(20, 0)), CAST(zipcode AS DECIMAL(20, 0)), {_ROW_COLUMNS}, -1
+     FROM contact_target) GROUP BY ALL))::BIGINT AS dc),
+u AS (
+  SELECT 'count_check' AS k, 'contact_raw' AS sn, sr AS srows, abs(sr - tr) AS f, 'identifier' AS col FROM n, m
+  UNION ALL SELECT 'duplicate_check', NULL, NULL, dup, 'identifier' FROM n, m
+  UNION ALL SELECT 'uniqueness_check', NULL, NULL, uniq, 'email' FROM n, m
+  UNION ALL SELECT 'null_value_check', NULL, NULL, n_surname, 'surname' FROM n, m
+  UNION ALL SELECT 'null_value_check', NULL, NULL, n_email, 'email' FROM n, m
+  UNION ALL SELECT 'records_present_only_in_source', 'contact_raw', sr, os, 'identifier' FROM n, m
+  UNION ALL SELECT 'records_present_only_in_target', 'contact_raw', sr, ot, 'identifier' FROM n, m
+  UNION ALL SELECT 'data_compare', 'contact_raw', sr, dc, 'identifier' FROM n, m)
+SELECT k AS check_type, sn::VARCHAR AS source_name, 'contact_target' AS target_name,
+       srows::BIGINT AS source_rows, tr AS target_rows, f::BIGINT AS failed_count, col AS column_name,
+       CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM u, n
+"""

@@ -303,3 +303,34 @@ r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY recordnumbe
                                    value NULLS FIRST) AS rank FROM l)
 SELECT column_name, CAST(rank AS INTEGER) AS rank, recordnumber, value FROM r WHERE rank <= 5
 """
+
+LOCATION_RECONCILE_SQL = f"""
+WITH n AS (SELECT (SELECT count(*) FROM location_records)::BIGINT AS sr,
+                  (SELECT count(*) FROM location_target)::BIGINT AS tr),
+m AS (SELECT
+  (SELECT count(*) FROM (SELECT recordnumber FROM location_target GROUP BY 1 HAVING count(*) > 1))::BIGINT AS dup,
+  (SELECT count(*) FILTER (WHERE {_NULL_LIKE_TEXT.format(c='worldregion')}) FROM location_target)::BIGINT AS n_wr,
+  (SELECT count(*) FILTER (WHERE {_NULL_LIKE_TEXT.format(c='notes')}) FROM location_target)::BIGINT AS n_notes,
+  (SELECT count(*) FILTER (WHERE totalwages IS NULL) FROM location_target)::BIGINT AS n_tw,
+  (SELECT count(*) FROM (SELECT DISTINCT recordnumber FROM location_records s WHERE NOT EXISTS
+     (SELECT 1 FROM location_target t WHERE t.recordnumber = s.recordnumber)))::BIGINT AS os,
+  (SELECT count(*) FROM (SELECT DISTINCT recordnumber FROM location_target t WHERE NOT EXISTS
+     (SELECT 1 FROM location_records s WHERE t.recordnumber = s.recordnumber)))::BIGINT AS ot,
+  (SELECT coalesce(sum(abs(d)), 0) FROM (SELECT * EXCLUDE (w), sum(w) AS d FROM (
+     SELECT *, 1 AS w FROM location_records UNION ALL SELECT *, -1 AS w FROM location_target)
+     GROUP BY ALL))::BIGINT AS dc),
+u AS (
+  SELECT 'count_check' AS k, 'location_records' AS sn, sr AS srows, abs(sr - tr) AS f, 'recordnumber' AS col FROM n, m
+  UNION ALL SELECT 'duplicate_check', NULL, NULL, dup, 'recordnumber' FROM n, m
+  UNION ALL SELECT 'uniqueness_check', NULL, NULL, dup, 'recordnumber' FROM n, m
+  UNION ALL SELECT 'null_value_check', NULL, NULL, n_wr, 'worldregion' FROM n, m
+  UNION ALL SELECT 'null_value_check', NULL, NULL, n_notes, 'notes' FROM n, m
+  UNION ALL SELECT 'null_value_check', NULL, NULL, n_tw, 'totalwages' FROM n, m
+  UNION ALL SELECT 'records_present_only_in_source', 'location_records', sr, os, 'recordnumber' FROM n, m
+  UNION ALL SELECT 'records_present_only_in_target', 'location_records', sr, ot, 'recordnumber' FROM n, m
+  UNION ALL SELECT 'data_compare', 'location_records', sr, dc, 'recordnumber' FROM n, m)
+SELECT k AS check_type, sn::VARCHAR AS source_name, 'location_target' AS target_name,
+       srows::BIGINT AS source_rows, tr AS target_rows, f::BIGINT AS failed_count, col AS column_name,
+       CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM u, n
+"""

@@ -99,3 +99,39 @@ SELECT empno, x.c AS column_name, x.sv AS source_value, x.tv AS target_value,
 FROM u
 WHERE NOT tp OR NOT sp OR x.sv IS DISTINCT FROM x.tv
 """
+
+# Both sides as text, target columns by position under the source's names.
+_STAFF_TEXT = """
+  SELECT empno, ename, job, mgr, hiredate, sal, comm, deptno, 1 AS w FROM staff_source
+  UNION ALL
+  SELECT CAST(empno AS VARCHAR), ename, mgr, CAST(mgrid AS VARCHAR), joindate, CAST(sal AS VARCHAR),
+         CAST(bonus AS VARCHAR), CAST(deptno AS VARCHAR), -1 FROM staff_target
+"""
+
+STAFF_RECONCILE_SQL = f"""
+WITH n AS (SELECT (SELECT count(*) FROM staff_source)::BIGINT AS sr,
+                  (SELECT count(*) FROM staff_target)::BIGINT AS tr),
+u0 AS ({_STAFF_TEXT}),
+m AS (SELECT
+  (SELECT count(*) FROM (SELECT empno FROM staff_target GROUP BY 1 HAVING count(*) > 1))::BIGINT AS dup,
+  (SELECT count(*) FROM (SELECT DISTINCT empno FROM staff_source s WHERE NOT EXISTS
+     (SELECT 1 FROM staff_target t WHERE CAST(t.empno AS VARCHAR) = s.empno)))::BIGINT AS os,
+  (SELECT count(*) FROM (SELECT DISTINCT empno FROM staff_target t WHERE NOT EXISTS
+     (SELECT 1 FROM staff_source s WHERE CAST(t.empno AS VARCHAR) = s.empno)))::BIGINT AS ot,
+  (SELECT coalesce(sum(abs(d)), 0) FROM (SELECT * EXCLUDE (w), sum(w) AS d FROM u0 GROUP BY ALL))::BIGINT AS dc,
+  (SELECT coalesce(sum(abs(d)), 0) FROM (
+     SELECT trim(empno, ' '), trim(ename, ' '), trim(job, ' '), trim(mgr, ' '), trim(hiredate, ' '),
+            trim(sal, ' '), trim(comm, ' '), trim(deptno, ' '), sum(w) AS d
+     FROM u0 GROUP BY ALL))::BIGINT AS dct),
+u AS (
+  SELECT 'count_check' AS k, 'staff_source' AS sn, sr AS srows, abs(sr - tr) AS f FROM n, m
+  UNION ALL SELECT 'duplicate_check', NULL, NULL, dup FROM n, m
+  UNION ALL SELECT 'records_present_only_in_source', 'staff_source', sr, os FROM n, m
+  UNION ALL SELECT 'records_present_only_in_target', 'staff_source', sr, ot FROM n, m
+  UNION ALL SELECT 'data_compare', 'staff_source', sr, dc FROM n, m
+  UNION ALL SELECT 'data_compare_trimmed', 'staff_source', sr, dct FROM n, m)
+SELECT k AS check_type, sn::VARCHAR AS source_name, 'staff_target' AS target_name,
+       srows::BIGINT AS source_rows, tr AS target_rows, f::BIGINT AS failed_count, 'empno' AS column_name,
+       CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM u, n
+"""

@@ -35,6 +35,9 @@ CASES = [
     (staff.cell_diff_trimmed, staff.CELL_DIFF_TRIMMED_SQL),
     (locations.evidence_sample, locations.EVIDENCE_SAMPLE_SQL),
     (plan.plan_lint, plan.PLAN_LINT_SQL),
+    (locations.location_reconcile, locations.LOCATION_RECONCILE_SQL),
+    (contacts.contact_reconcile, contacts.CONTACT_RECONCILE_SQL),
+    (staff.staff_reconcile, staff.STAFF_RECONCILE_SQL),
     (lines.composite_duplicate_check, lines.COMPOSITE_DUPLICATE_CHECK_SQL),
     (staff.trim_columns, staff.TRIM_COLUMNS_SQL),
     (staff.project_rename, staff.PROJECT_RENAME_SQL),
