@@ -1,6 +1,7 @@
 """Writing verdicts and evidence, and replacing a table atomically.
 
-A versioned table is a folder with a data area and a commit log. A new
+Writers never overwrite: a path that exists is an error. A versioned
+table is a folder with a data area and a commit log. A new
 version is written in full to its own new data folder first; only then is a
 one-row commit record naming it added to the log. Readers take the newest
 committed version, so replacing the table never exposes a half-written
@@ -18,15 +19,16 @@ from pyspark.sql import functions as F
 from reckon.sources.readers import AVRO_FORMAT, normalize_format
 
 
-def write_summary_csv(df: DataFrame, path: str) -> None:
-    """Write a result table as CSV with a header line, replacing earlier output."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+def write_dataset(
+    df: DataFrame, format_name: str, path: str, sep: str = ",", mode: str = "errorifexists"
+) -> None:
+    """Write df in a supported file format.
 
-
-def write_dataset(df: DataFrame, format_name: str, path: str, sep: str = ",") -> None:
-    """Write df in a supported file format, replacing earlier output."""
+    By default the path must not exist yet: the library never deletes data
+    it did not create. Pass mode='overwrite' only for a path you own.
+    """
     fmt = normalize_format(format_name)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode(mode)
     if fmt == "csv":
         # Spark's CSV writer strips outer spaces unless told otherwise.
         writer.options(
@@ -43,11 +45,17 @@ def write_dataset(df: DataFrame, format_name: str, path: str, sep: str = ",") ->
 
 
 class VersionedTable:
-    """A Parquet table replaced atomically by committing complete versions."""
+    """A table (Parquet or CSV) replaced atomically by committing complete versions.
+
+    Nothing is deleted: each replace writes a new version folder under
+    root/data, then appends a commit record under root/commits. Readers use
+    the newest committed version.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, format_name: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.format = normalize_format(format_name)
 
     def current_path(self) -> str | None:
         try:
@@ -63,18 +71,31 @@ class VersionedTable:
 
     def read(self) -> DataFrame | None:
         path = self.current_path()
-        return None if path is None else self.spark.read.parquet(path)
+        if path is None:
+            return None
+        if self.format == "csv":
+            return self.spark.read.option("header", "true").csv(path)
+        return self.spark.read.parquet(path)
 
     def replace(self, df: DataFrame) -> str:
         """Write df as a new version, commit it, and return its folder."""
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/data/{version}"
-        df.write.mode("errorifexists").parquet(path)
+        write_dataset(df, self.format, path)
         record = self.spark.createDataFrame([(version,)], "version string")
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{version}")
         return path
 
 
+def write_summary_csv(spark: SparkSession, df: DataFrame, root: str) -> str:
+    """Publish a result table as CSV with header, replacing earlier output.
+
+    Earlier output stays on disk; the new version becomes the current one
+    of the versioned folder `root`. Returns the new version's folder.
+    """
+    return VersionedTable(spark, root, "csv").replace(df)
+
+
 def count_rows(df: DataFrame) -> DataFrame:
     """A one-row DataFrame with the row count of df, lazily."""
     return df.agg(F.count(F.lit(1)).alias("rows"))

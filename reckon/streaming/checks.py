@@ -5,9 +5,11 @@ fixed dataset. Running state (row counts, per-key counts, per-row counts)
 lives in Spark's state store under the query's checkpoint folder, so a
 stopped and restarted query neither skips nor double-counts a file.
 
-Results go to an epoch log: every micro-batch writes its output to
-`<output>/epoch=<n>`, replacing that folder if the batch is replayed after a
-failure, so the sink is idempotent. Aggregate verdicts are re-emitted whole
+Results go to an epoch log: every micro-batch writes its output to a new
+folder `<output>/data/epoch=<n>/attempt=<id>` and then appends a commit
+record for it. A batch replayed after a failure writes another attempt;
+readers take one committed attempt per epoch, so the sink is idempotent and
+never deletes anything. Aggregate verdicts are re-emitted whole
 each batch (they are a few rows); per-key and per-row results are written
 only for the keys or rows that changed in that batch, and readers take the
 latest value of each.
@@ -15,6 +17,7 @@ latest value of each.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,8 @@ from reckon.functions.values import comparable
 from reckon.operators.evidence import replicate
 from reckon.operators.verdicts import VERDICT_COLUMNS, status_of
 
+COMMIT_SCHEMA = "epoch long, attempt string"
+
 
 def read_target_stream(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
@@ -39,12 +44,26 @@ def read_target_stream(
 
 
 def _epoch_writer(output_dir: str, shape: Callable[[DataFrame], DataFrame]):
+    root = output_dir.rstrip("/")
+
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/epoch={epoch_id}")
+        attempt = "a" + uuid.uuid4().hex
+        shape(batch).write.mode("errorifexists").parquet(f"{root}/data/epoch={epoch_id}/attempt={attempt}")
+        record = batch.sparkSession.createDataFrame([(int(epoch_id), attempt)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(f"{root}/commits/{epoch_id}-{attempt}")
 
     return publish
 
 
+def committed_log(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The epoch log's rows, one committed attempt per epoch, with column epoch."""
+    root = output_dir.rstrip("/")
+    commits = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(f"{root}/commits")
+    chosen = commits.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    data = spark.read.parquet(f"{root}/data")
+    return data.join(chosen, ["epoch", "attempt"], "left_semi").drop("attempt")
+
+
 def run_to_completion(
     stream: DataFrame,
     output_mode: str,
@@ -69,14 +88,14 @@ def run_to_completion(
 
 def latest_epoch(spark: SparkSession, output_dir: str) -> DataFrame:
     """Rows of the newest epoch of an epoch log."""
-    log = spark.read.parquet(output_dir)
+    log = committed_log(spark, output_dir)
     newest = log.agg(F.max("epoch").alias("epoch"))
     return log.join(newest, "epoch").drop("epoch")
 
 
 def latest_per_key(spark: SparkSession, output_dir: str, keys: Sequence[str], value: str) -> DataFrame:
     """Each key's newest value in an epoch log of changed keys."""
-    log = spark.read.parquet(output_dir)
+    log = committed_log(spark, output_dir)
     return log.groupBy(*[F.col(quote(k)) for k in keys]).agg(
         F.max_by(F.col(value), F.col("epoch")).alias(value)
     )
@@ -202,7 +221,7 @@ def stream_keys_only_in_target(
 def write_distinct_keys(source: DataFrame, keys: str | Sequence[str], path: str) -> str:
     """Write the distinct keys of a fixed source once, for stream-static joins."""
     names = [resolve(source, k) for k in parse_column_list(keys)]
-    source.select(*[F.col(quote(n)) for n in names]).distinct().write.mode("overwrite").parquet(path)
+    source.select(*[F.col(quote(n)) for n in names]).distinct().write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reckon.jobs import plan as plan_jobs
 from reckon.plans import history, testplan
+from reckon.sources.writers import VersionedTable
 
 
 def work(spark) -> str:
@@ -88,7 +89,7 @@ def test_run_groups_cases_and_repeats_equal_verdicts(spark, smoke_dir):
     assert got[0][3] == got[1][3] == 0
     assert all(g[4] == "B1" for g in got)
     assert loads == ["contact_target"]
-    summary = spark.read.option("header", "true").csv(f"{folder}/csv")
+    summary = VersionedTable(spark, f"{folder}/csv", "csv").read()
     assert "test_case_id" not in summary.columns and summary.count() == 3
 
 

@@ -68,3 +68,13 @@ def test_null_check_stream_matches_batch(spark, smoke_dir):
     got = streaming.stream_null_value_check(spark, stream, "surname,email", "contact_target", cp, out)
     want = checks.null_value_check(target, "surname,email", "contact_target")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_replayed_epoch_is_counted_once(spark, smoke_dir):
+    target = spark.read.parquet(f"{smoke_dir}/contact_target.parquet")
+    _, _, out, _ = folders(spark)
+    publish = streaming._epoch_writer(out, lambda b: b)
+    batch = target.select("identifier").limit(5)
+    publish(batch, 0)
+    publish(batch, 0)
+    assert streaming.committed_log(spark, out).count() == 5
