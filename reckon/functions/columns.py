@@ -36,6 +36,13 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_literal(value: str | None) -> str:
+    """A Spark SQL string literal (or NULL) for a value, quotes and backslashes escaped."""
+    if value is None:
+        return "NULL"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def resolve(df: DataFrame, name: str) -> str:
     """The df column whose name equals `name` case-insensitively."""
     matches = [c for c in df.columns if c.lower() == name.lower()]

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reckon.functions.columns import sql_literal
+
 VERDICT_COLUMNS = [
     "check_type",
     "source_name",
@@ -76,25 +78,27 @@ def fold_metrics(parts: Sequence[DataFrame]) -> DataFrame:
 
 
 def verdicts_from_metrics(metrics: DataFrame, verdicts: Sequence[Verdict]) -> DataFrame:
-    """Unpack verdict rows from the one-row metrics frame."""
+    """Unpack verdict rows from the one-row metrics frame.
+
+    The rows are written as one SQL expression, so building a verdict set
+    costs one call into the JVM however many checks and columns it has.
+    """
 
-    def metric(name: str | None) -> Column:
+    def metric(name: str | None) -> str:
         if name is None:
-            return F.lit(None).cast("bigint")
-        return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+            return "CAST(NULL AS BIGINT)"
+        return f"CAST(coalesce(`{name}`, 0) AS BIGINT)"
+
+    def text(value: str | None) -> str:
+        return f"CAST({sql_literal(value)} AS STRING)"
 
     rows = [
-        F.struct(
-            F.lit(v.check_type).alias("check_type"),
-            F.lit(v.source_name).cast("string").alias("source_name"),
-            F.lit(v.target_name).cast("string").alias("target_name"),
-            metric(v.source_rows).alias("source_rows"),
-            metric(v.target_rows).alias("target_rows"),
-            metric(v.failed).alias("failed_count"),
-            F.lit(v.column_name).cast("string").alias("column_name"),
-        )
+        "named_struct("
+        f"'check_type', {text(v.check_type)}, 'source_name', {text(v.source_name)}, "
+        f"'target_name', {text(v.target_name)}, 'source_rows', {metric(v.source_rows)}, "
+        f"'target_rows', {metric(v.target_rows)}, 'failed_count', {metric(v.failed)}, "
+        f"'column_name', {text(v.column_name)}, "
+        f"'status', CASE WHEN {metric(v.failed)} = 0 THEN 'pass' ELSE 'fail' END)"
         for v in verdicts
     ]
-    return metrics.select(F.inline(F.array(*rows))).withColumn(
-        "status", status_of(F.col("failed_count"))
-    )
+    return metrics.select(F.expr(f"inline(array({', '.join(rows)}))"))
