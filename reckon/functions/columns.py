@@ -54,6 +54,7 @@ def resolve(df: DataFrame, name: str) -> str:
 
 
 def resolve_all(df: DataFrame, names: Iterable[str]) -> list[str]:
+    """resolve for several names."""
     return [resolve(df, n) for n in names]
 
 

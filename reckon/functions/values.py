@@ -27,18 +27,22 @@ TEXT_TYPES = (T.StringType, T.VarcharType, T.CharType)
 
 
 def is_text(dt: T.DataType) -> bool:
+    """True for string, varchar and char types."""
     return isinstance(dt, TEXT_TYPES)
 
 
 def is_floating(dt: T.DataType) -> bool:
+    """True for float and double."""
     return isinstance(dt, (T.FloatType, T.DoubleType))
 
 
 def is_integral(dt: T.DataType) -> bool:
+    """True for byte, short, int and bigint."""
     return type(dt) in _INTEGRAL_DIGITS
 
 
 def is_numeric(dt: T.DataType) -> bool:
+    """True for every numeric type."""
     return isinstance(dt, T.NumericType)
 
 

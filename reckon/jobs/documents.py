@@ -11,14 +11,17 @@ TABLE = "location_nested"
 
 
 def flatten_struct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nested location documents with each top-level struct replaced by parent_field columns."""
     return nested.flatten_struct(read_table(spark, tables_dir, TABLE))
 
 
 def flatten_array(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nested location documents with one row per alias (empty or NULL alias lists keep a row)."""
     return nested.flatten_array(read_table(spark, tables_dir, TABLE), "aliases")
 
 
 def flatten_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nested location documents flattened completely, structs to columns and arrays to rows."""
     return nested.flatten_nested(read_table(spark, tables_dir, TABLE))
 
 

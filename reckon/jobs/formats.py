@@ -41,6 +41,7 @@ def round_trip(spark: SparkSession, table_name: str, df: DataFrame, fmt: str, fo
 
 
 def format_round_trip_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer and nation written as CSV, JSON lines, Parquet and Avro, read back and compared."""
     folder = run_folder(spark, "round-trip")
     parts = [
         round_trip(spark, name, read_table(spark, tables_dir, name), fmt, folder)

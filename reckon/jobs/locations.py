@@ -32,75 +32,90 @@ def _pair(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the parsed records and the warehouse copy; fails when they differ."""
     s, t = _pair(spark, tables_dir)
     return checks.count_check(s, t, KEY, SOURCE, TARGET)
 
 
 def records_only_in_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record numbers of the warehouse copy that the parsed records lack."""
     s, t = _pair(spark, tables_dir)
     return checks.records_only_in_target(s, t, KEY, SOURCE, TARGET)
 
 
 def data_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-row bag comparison of the parsed records and the warehouse copy."""
     s, t = _pair(spark, tables_dir)
     return checks.data_compare(s, t, KEY, SOURCE, TARGET)
 
 
 def null_value_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null-like values (substring rule) in four warehouse columns, one verdict each."""
     t = read_table(spark, tables_dir, TARGET)
     return checks.null_value_check(t, "worldregion,notes,totalwages,lat", TARGET)
 
 
 def null_value_check_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null-like values under exact token matching in three columns of the parsed records."""
     s = read_table(spark, tables_dir, SOURCE)
     return checks.null_value_check(s, "notes,worldregion,city", SOURCE, rule="exact")
 
 
 def column_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many keyed row pairs agree on the trimmed city name."""
     s, t = _pair(spark, tables_dir)
     return cells.column_compare(s, t, KEY, "city")
 
 
 def column_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per non-key column: joined rows, matches, mismatches and mismatch percentage."""
     s, t = _pair(spark, tables_dir)
     return cells.match_statistics(s, t, KEY)
 
 
 def column_match_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One verdict over all columns: the number of mismatched cells."""
     s, t = _pair(spark, tables_dir)
     return cells.column_match_check(s, t, KEY, SOURCE, TARGET)
 
 
 def compare_tolerance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latitude and longitude match counts within 0.0001 degrees, forgiving rounding."""
     s, t = _pair(spark, tables_dir)
     return cells.compare_tolerance(s, t, KEY, {"lat": 0.0001, "long": 0.0001})
 
 
 def mismatch_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both sides' rows for the 10 smallest mismatching record numbers."""
     s, t = _pair(spark, tables_dir)
     return cells.mismatch_drilldown(s, t, KEY, n=10)
 
 
 def null_like_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse rows with a null-like value in a checked column, naming those columns."""
     return evidence.null_like_rows(read_table(spark, tables_dir, TARGET), NULL_COLUMNS)
 
 
 def lookup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed records of one (zipcode, zipcodetype) value, for inspection."""
     s = read_table(spark, tables_dir, SOURCE)
     return evidence.lookup_by_key(s, {"zipcode": 40404, "zipcodetype": "STANDARD"})
 
 
 def key_count_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per record number on each side, the evidence behind the key checks."""
     s, t = _pair(spark, tables_dir)
     return evidence.key_count_reconcile(s, t, KEY)
 
 
 def rows_except_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed records the warehouse lacks, as a bag difference."""
     s, t = _pair(spark, tables_dir)
     return evidence.rows_except_all(s, t)
 
 
 def evidence_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five null-like rows per checked column, in record number order."""
     t = read_table(spark, tables_dir, TARGET)
     return evidence.evidence_sample(t, NULL_COLUMNS, KEY, n=5)
 
@@ -111,6 +126,7 @@ def transform_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def location_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All seven checks on the location pair, in one job."""
     s, t = _pair(spark, tables_dir)
     return checks.validate_pair(
         s, t, checks.CHECK_NAMES, KEY, NULL_COLUMNS, UNIQUE_COLUMNS, SOURCE, TARGET
@@ -118,6 +134,7 @@ def location_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_count_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count check per state, to locate where rows went missing."""
     s, t = _pair(spark, tables_dir)
     return profile.segment_counts(s, t, "state")
 
@@ -129,6 +146,7 @@ def null_rate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse copy as stored in Parquet."""
     return readers.scan_parquet(spark, table_path(tables_dir, TARGET))
 
 

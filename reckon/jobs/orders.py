@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reckon.functions.nulls import null_like
 from reckon.functions.values import MatchRule
 from reckon.operators import cells, checks
 from reckon.operators.prepare import align_pair
@@ -34,11 +35,17 @@ def drift_report(source: DataFrame, target: DataFrame) -> DataFrame:
         },
         {"priority_null_one_side": "o_orderpriority"},
     )
-    nulls = checks.null_value_check(target, "o_orderpriority").select(
-        F.lit("null_like_priority").alias("measure"), F.col("failed_count").alias("value")
+    counts = target.agg(
+        F.count_if(null_like(target, "o_orderpriority")).alias("s"),
+        F.count_if(null_like(target, "o_orderpriority", rule="exact")).alias("e"),
     )
-    exact = checks.null_value_check(target, "o_orderpriority", rule="exact").select(
-        F.lit("null_like_priority_exact").alias("measure"), F.col("failed_count").alias("value")
+    nulls = counts.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("null_like_priority").alias("measure"), F.col("s").cast("long").alias("value")),
+                F.struct(F.lit("null_like_priority_exact").alias("measure"), F.col("e").cast("long").alias("value")),
+            )
+        )
     )
     diff = checks.signed_row_counts(*align_pair(source, target)).agg(
         F.coalesce(F.sum(F.greatest(F.col("_d"), F.lit(0))), F.lit(0)).alias("s"),
@@ -52,4 +59,4 @@ def drift_report(source: DataFrame, target: DataFrame) -> DataFrame:
             )
         )
     )
-    return pair.unionByName(nulls).unionByName(exact).unionByName(bags)
+    return pair.unionByName(nulls).unionByName(bags)

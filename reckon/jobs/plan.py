@@ -25,6 +25,7 @@ DATA_TABLES = [
 
 
 def shipped_transforms() -> list[str]:
+    """Plan-relative paths of the SQL transformations shipped with the library."""
     return [f"sql/{p.name}" for p in sorted(SQL_DIR.glob("*.sql"))]
 
 
@@ -54,6 +55,7 @@ def loader(spark: SparkSession, tables_dir: str) -> testplan.Loader:
 
 
 def transformer(spark: SparkSession) -> testplan.Transform:
+    """Applies a shipped SQL transformation to a dataset read as `src`."""
     return lambda df, path: transform_sql(spark, df, sql_text(path))
 
 
@@ -63,10 +65,12 @@ def new_batch_id() -> str:
 
 
 def read_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder's test plan table."""
     return read_table(spark, tables_dir, PLAN_TABLE)
 
 
 def plan_lint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every plan row with what is wrong with it, before any data is read."""
     return testplan.plan_lint(read_plan(spark, tables_dir), DATA_TABLES)
 
 
@@ -88,12 +92,14 @@ def run_plan(
 
 
 def run_test_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the folder's test plan in a new work folder under a new batch id."""
     return run_plan(spark, tables_dir, new_batch_id(), run_folder(spark, "test-plan"))
 
 
 def resume_plan(
     spark: SparkSession, tables_dir: str, batch_id: str, existing: DataFrame, work_dir: str
 ) -> DataFrame:
+    """Completes an interrupted run of a batch from the verdicts it left."""
     return testplan.resume_test_plan(
         spark, read_plan(spark, tables_dir), loader(spark, tables_dir), transformer(spark),
         DATA_TABLES, batch_id, existing, work_dir, shipped_transforms(),
@@ -101,6 +107,7 @@ def resume_plan(
 
 
 def verdict_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset pair of the plan: checks run, checks failed and the worst failure ratio."""
     verdicts = run_test_plan(spark, tables_dir)
     return testplan.verdict_rollup(verdicts, read_plan(spark, tables_dir))
 

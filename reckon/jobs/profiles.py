@@ -17,17 +17,20 @@ KEYED_TABLES = [
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL, null-like and distinct counts for every column of three warehouse tables."""
     names = ["contact_target", "location_target", "staff_target"]
     return profile.column_null_profile([(n, read_table(spark, tables_dir, n)) for n in names])
 
 
 def key_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct, repeated and NULL keys of five keyed tables."""
     return profile.key_integrity_report(
         [(n, read_table(spark, tables_dir, n), k) for n, k in KEYED_TABLES]
     )
 
 
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct keys of four keyed tables from HyperLogLog++ summaries."""
     chosen = [(n, k) for n, k in KEYED_TABLES if n != "staff_source"]
     return sketches.approx_distinct_keys(
         [(n, read_table(spark, tables_dir, n), k) for n, k in chosen]
@@ -35,6 +38,7 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_column_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of four numeric location columns on both sides."""
     sides = [
         ("source", read_table(spark, tables_dir, "location_records")),
         ("target", read_table(spark, tables_dir, "location_target")),
@@ -45,18 +49,21 @@ def approx_column_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_mismatch_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of mismatching record numbers estimated from a 10% hash sample of keys."""
     s = read_table(spark, tables_dir, "location_records")
     t = read_table(spark, tables_dir, "location_target")
     return sketches.sampled_mismatch_rate(s, t, "recordnumber", rate=0.1)
 
 
 def approx_key_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated shared and one-sided record numbers from theta sketches."""
     s = read_table(spark, tables_dir, "location_records")
     t = read_table(spark, tables_dir, "location_target")
     return sketches.approx_key_overlap(s, t, "recordnumber")
 
 
 def approx_top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zipcodes holding at least 0.75% of the parsed records, with estimated counts."""
     return sketches.approx_top_values(read_table(spark, tables_dir, "location_records"), "zipcode")
 
 

@@ -28,15 +28,18 @@ def cell_diff_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the staff columns line up by name and type."""
     s, t = _pair(spark, tables_dir)
     return profile.schema_compare(spark, s, t)
 
 
 def trim_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The employee extract with outer spaces removed from every text value."""
     return prepare.trim_columns(read_table(spark, tables_dir, SOURCE))
 
 
 def project_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed employee table under the extract's column names, by position."""
     s, t = _pair(spark, tables_dir)
     return prepare.project_rename(s, t)
 

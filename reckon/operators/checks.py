@@ -64,6 +64,7 @@ def key_counts(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
 
 
 def key_join_condition(s: DataFrame, t: DataFrame, n_keys: int, null_safe: bool) -> Column:
+    """Equality (or null-safe equality) of every key part of two key-count frames."""
     parts = []
     for i in range(n_keys):
         left, right = s[f"_s{i}"], t[f"_t{i}"]
@@ -104,6 +105,7 @@ def key_metrics(
 
 
 def target_key_metrics(target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Target row count and repeated keys, from one keyed aggregate."""
     t = key_counts(target, keys, "_t")
     return t.agg(
         F.sum("_tn").alias("tgt_rows"), F.count_if(F.col("_tn") > 1).alias("dup_keys")
@@ -134,6 +136,7 @@ def signed_row_counts(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def row_diff_metrics(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Row counts of both sides and the bag difference size, in one aggregate."""
     g = signed_row_counts(source, target)
     return g.agg(
         F.sum(F.abs("_d")).alias("diff_rows"),
@@ -186,6 +189,7 @@ def repeated_value_counts(target: DataFrame, columns: Sequence[str]) -> DataFram
 
 
 def uniqueness_metrics(target: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per listed column, the number of values on two or more rows."""
     g = repeated_value_counts(target, columns).filter(F.col("_n") > 1)
     return g.agg(
         *[F.count_if(F.col("_g") == i).alias(f"uniq_{i}") for i in range(len(columns))]

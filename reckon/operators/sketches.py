@@ -50,6 +50,7 @@ def approx_distinct(table_name: str, df: DataFrame, keys: str | Sequence[str]) -
 
 
 def approx_distinct_keys(datasets: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """approx_distinct of several (name, DataFrame, key list) datasets, stacked."""
     return reduce(DataFrame.unionByName, [approx_distinct(n, df, k) for n, df, k in datasets])
 
 

@@ -33,6 +33,7 @@ VERDICT_COLUMNS = [
 
 
 def verdict_schema() -> T.StructType:
+    """The verdict table's schema."""
     return T.StructType(
         [
             T.StructField("check_type", T.StringType()),
@@ -48,6 +49,7 @@ def verdict_schema() -> T.StructType:
 
 
 def status_of(failed: Column) -> Column:
+    """'pass' when the failed count is 0, else 'fail'."""
     return F.when(failed == 0, F.lit("pass")).otherwise(F.lit("fail"))
 
 
