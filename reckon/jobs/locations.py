@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reckon.jobs import read_table
-from reckon.operators import cells, checks, evidence, profile
+from reckon.operators import cells, checks, evidence, profile, sketches
 from reckon.operators.prepare import transform_sql as apply_sql
 from reckon.session import table_path
 from reckon.sources import readers
@@ -145,6 +145,12 @@ def null_rate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.null_rate_drift(s, t, threshold=0.01)
 
 
+def checksum_bucket_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per record-number bucket, row counts and row-hash sums of both sides, flagging differing buckets."""
+    s, t = _pair(spark, tables_dir)
+    return sketches.bucket_checksums(s, t, KEY, buckets=1024)
+
+
 def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse copy as stored in Parquet."""
     return readers.scan_parquet(spark, table_path(tables_dir, TARGET))

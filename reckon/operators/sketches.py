@@ -13,8 +13,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reckon.functions.columns import parse_column_list, quote, resolve
+from reckon.functions.values import comparable
 from reckon.operators.cells import mismatching_keys
 from reckon.operators.prepare import align_pair, harmonize
 from reckon.operators.verdicts import fold_metrics
@@ -157,3 +159,54 @@ def approx_top_values(
     return items.filter(F.col("_it.count") >= F.col("_n") * F.lit(report_share)).select(
         F.col("_it.item").alias(real), F.col("_it.count").cast("double").alias("approx_count")
     )
+
+
+def row_hash(df: DataFrame) -> Column:
+    """A 64-bit hash of a whole row that tells NULLs apart by position.
+
+    Spark's hash skips NULL values, so (a, NULL) and (NULL, a) would hash
+    alike; a mask of which columns are NULL is hashed with the values. -0.0
+    is hashed as 0.0 and every NaN alike, matching how rows compare.
+    """
+    values = []
+    for f in df.schema.fields:
+        c = F.col(quote(f.name))
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+        values.append(comparable(c, f.dataType))
+    mask = F.concat(*[F.when(F.col(quote(f.name)).isNull(), "1").otherwise("0") for f in df.schema.fields])
+    return F.xxhash64(mask, *values)
+
+
+def bucket_checksums(
+    source: DataFrame, target: DataFrame, keys: str | Sequence[str], buckets: int = 1024,
+    align: str = "name",
+) -> DataFrame:
+    """Per key-hash bucket: row counts and row-hash sums on both sides.
+
+    Columns: bucket, source_rows, target_rows, source_checksum,
+    target_checksum, status ('same' or 'different'). Rows are lined up by
+    name; a bucket's checksum is the sum of its rows' hashes, so it ignores
+    row order and counts repeats. Equal buckets are, up to hash collisions,
+    equal bags of rows; only 'different' buckets need a keyed comparison.
+    Each side is one scan and one aggregate to at most `buckets` rows.
+    """
+    names = parse_column_list(keys)
+    s, t = align_pair(source, target, align)
+
+    def side(df: DataFrame, p: str) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*[F.col(quote(resolve(df, k))) for k in names]), F.lit(buckets))
+        return df.select(bucket.alias("bucket"), row_hash(df).cast("decimal(38,0)").alias("_h")).groupBy(
+            "bucket"
+        ).agg(F.count(F.lit(1)).alias(f"{p}_rows"), F.sum("_h").alias(f"{p}_checksum"))
+
+    j = side(s, "source").join(side(t, "target"), "bucket", "full_outer")
+    out = j.select(
+        "bucket",
+        F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
+        F.coalesce("target_rows", F.lit(0)).alias("target_rows"),
+        F.coalesce("source_checksum", F.lit(0).cast("decimal(38,0)")).alias("source_checksum"),
+        F.coalesce("target_checksum", F.lit(0).cast("decimal(38,0)")).alias("target_checksum"),
+    )
+    same = (F.col("source_rows") == F.col("target_rows")) & (F.col("source_checksum") == F.col("target_checksum"))
+    return out.withColumn("status", F.when(same, F.lit("same")).otherwise(F.lit("different")))

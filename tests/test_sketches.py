@@ -92,3 +92,23 @@ def test_column_mapping_finds_renamed_columns(spark, smoke_dir):
     }
     assert best["bonus"] == "comm" and best["mgrid"] == "mgr" and best["joindate"] == "hiredate"
     assert best["mgr"] == "job" and best["empno"] == "empno"
+
+
+def test_bucket_checksums_flag_exactly_the_buckets_with_differences(spark, smoke_dir):
+    s = spark.read.parquet(f"{smoke_dir}/location_records.parquet")
+    t = spark.read.parquet(f"{smoke_dir}/location_target.parquet")
+    out = sketches.bucket_checksums(s, t, "recordnumber", buckets=64)
+    different = {r.bucket for r in out.filter("status = 'different'").collect()}
+    diff_keys = evidence.row_diff(s, t).select("recordnumber").distinct()
+    expected = {
+        r.b for r in diff_keys.select(F.pmod(F.xxhash64("recordnumber"), F.lit(64)).alias("b")).collect()
+    }
+    assert different == expected
+    totals = out.agg(F.sum("source_rows"), F.sum("target_rows")).collect()[0]
+    assert tuple(totals) == (s.count(), t.count())
+
+
+def test_row_hash_tells_null_positions_apart(spark):
+    df = spark.createDataFrame([("a", None), (None, "a"), ("a", None)], "x string, y string")
+    hashes = [r.h for r in df.select(sketches.row_hash(df).alias("h")).collect()]
+    assert hashes[0] == hashes[2] != hashes[1]
