@@ -26,15 +26,27 @@ REPLICATION_CHUNK = 1024
 def replicate(df: DataFrame, count: Column | str) -> DataFrame:
     """Each row repeated `count` times (rows with count <= 0 vanish).
 
-    Uses two bounded explodes: chunk numbers, then copies within a chunk.
+    Rows with at most REPLICATION_CHUNK copies expand in place. Larger
+    counts first become one row per chunk of copies; those chunk rows are
+    spread over tasks by hash before each expands, so a row repeated a
+    billion times is produced by many tasks, never held as one array.
+    Only rows with large counts take the extra (small) shuffle.
     """
     n = F.col(count) if isinstance(count, str) else count
     chunk = REPLICATION_CHUNK
-    with_n = df.withColumn("_rep_n", n).filter(F.col("_rep_n") > 0)
-    chunks = with_n.withColumn(
-        "_rep_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_rep_n") - 1) / chunk).cast("long")))
+    columns = df.columns
+    with_n = df.withColumn("_rep_n", n.cast("long")).filter(F.col("_rep_n") > 0)
+    small = with_n.filter(F.col("_rep_n") <= chunk).withColumn(
+        "_rep_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_rep_n")))
     )
-    copies = chunks.withColumn(
+    large = with_n.filter(F.col("_rep_n") > chunk).withColumn(
+        "_rep_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_rep_n") - 1) / chunk)))
+    )
+    # An explicit partition count: adaptive execution would otherwise merge
+    # these small chunk rows back into one task, since it sizes by input.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = large.repartition(tasks, F.xxhash64(*[F.col(quote(c)) for c in columns], F.col("_rep_chunk")))
+    large_copies = spread.withColumn(
         "_rep_copy",
         F.explode(
             F.sequence(
@@ -43,7 +55,9 @@ def replicate(df: DataFrame, count: Column | str) -> DataFrame:
             )
         ),
     )
-    return copies.drop("_rep_n", "_rep_chunk", "_rep_copy")
+    return small.select(*[F.col(quote(c)) for c in columns]).unionByName(
+        large_copies.select(*[F.col(quote(c)) for c in columns])
+    )
 
 
 def duplicate_keys(target: DataFrame, keys: str | Sequence[str]) -> DataFrame:

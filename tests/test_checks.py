@@ -397,3 +397,11 @@ def test_float_results_are_plain_numbers(spark):
     s = spark.createDataFrame([(1, 2.0)], "k int, x double")
     stats = cells.match_statistics(s, s.limit(0), "k").collect()[0]
     assert stats.total == 1 and stats.match_count == 0 and math.isclose(stats.mismatch_pct, 100.0)
+
+
+def test_replicate_spreads_large_counts_over_tasks(spark):
+    df = spark.createDataFrame([("hot", 20000), ("cold", 3)], "v string, n long")
+    out = evidence.replicate(df, "n")
+    per_task = out.filter("v = 'hot'").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert sum(r["count"] for r in per_task) == 20000 and len(per_task) > 1
+    assert out.filter("v = 'cold'").count() == 3
