@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import json
 import sys
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True)
     run.add_argument("--work", required=True)
     run.add_argument("--batch-id", default=None)
+    run.add_argument(
+        "--connections", default=None,
+        help="JSON file mapping connection profile names to JDBC options (never printed)",
+    )
     lint = sub.add_parser("lint-plan", help="report what is wrong with each plan row")
     lint.add_argument("--tables", required=True)
     job = sub.add_parser("job", help="run one ready-made job and write its result")
@@ -47,7 +52,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"reckon {args.command}").getOrCreate()
     if args.command == "run-plan":
         batch = args.batch_id or plan_jobs.new_batch_id()
-        verdicts = plan_jobs.run_plan(spark, args.tables, batch, args.work)
+        connections = None
+        if args.connections:
+            with open(args.connections, encoding="utf-8") as handle:
+                connections = json.load(handle)
+        verdicts = plan_jobs.run_plan(spark, args.tables, batch, args.work, connections=connections)
         failed = verdicts.filter("status = 'fail'").count()
         print(f"batch {batch}: {verdicts.count()} verdicts, {failed} failed; written under {args.work}")
         return 1 if failed else 0

@@ -8,6 +8,7 @@ transformation paths name SQL files shipped with the library (for example
 from __future__ import annotations
 
 import time
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from reckon.jobs import SQL_DIR, contacts, read_table, sql_text
 from reckon.operators.prepare import transform_sql
 from reckon.plans import history, testplan
 from reckon.session import run_folder
-from reckon.sources.readers import load_dataset
+from reckon.sources.readers import load_dataset, scan_jdbc_table
 
 PLAN_TABLE = "test_cases"
 DATA_TABLES = [
@@ -38,18 +39,26 @@ def read_schema_file(spark: SparkSession, path: str) -> str:
     return "\n".join(r.value for r in spark.read.text(path).collect())
 
 
-def loader(spark: SparkSession, tables_dir: str) -> testplan.Loader:
-    """Plan datasets: 'table' and 'parquet' name a table of the folder; other
-    formats name a path relative to it. A schema path (CSV only) is a schema
-    file relative to the folder."""
-
-    def load(name: str, fmt: str, schema_path: str | None = None) -> DataFrame:
-        if fmt in testplan.TABLE_FORMATS:
-            return read_table(spark, tables_dir, name)
+def loader(
+    spark: SparkSession,
+    tables_dir: str,
+    connections: Mapping[str, Mapping[str, str]] | None = None,
+) -> testplan.Loader:
+    """Plan datasets: a 'table' whose connection profile is in `connections`
+    is read through JDBC with those options; other 'table' and 'parquet'
+    datasets name a table of the folder; other formats name a path relative
+    to it. A schema path (CSV only) is a schema file relative to the folder."""
+    profiles = {k.lower(): v for k, v in (connections or {}).items()}
+
+    def load(ref: testplan.DatasetRef) -> DataFrame:
+        if ref.format == "table" and ref.connection is not None and ref.connection.lower() in profiles:
+            return scan_jdbc_table(spark, profiles[ref.connection.lower()], ref.name)
+        if ref.format in testplan.TABLE_FORMATS:
+            return read_table(spark, tables_dir, ref.name)
         schema = None
-        if schema_path is not None and fmt == "csv":
-            schema = read_schema_file(spark, _resolve(tables_dir, schema_path))
-        return load_dataset(spark, fmt, _resolve(tables_dir, name), schema=schema)
+        if ref.schema_path is not None and ref.format == "csv":
+            schema = read_schema_file(spark, _resolve(tables_dir, ref.schema_path))
+        return load_dataset(spark, ref.format, _resolve(tables_dir, ref.name), schema=schema)
 
     return load
 
@@ -75,13 +84,21 @@ def plan_lint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_plan(
-    spark: SparkSession, tables_dir: str, batch_id: str, work_dir: str, plan: DataFrame | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    batch_id: str,
+    work_dir: str,
+    plan: DataFrame | None = None,
+    connections: Mapping[str, Mapping[str, str]] | None = None,
 ) -> DataFrame:
-    """Run the plan (default: the folder's test_cases) into work_dir."""
+    """Run the plan (default: the folder's test_cases) into work_dir.
+
+    connections maps a plan's connection profile names to JDBC options.
+    """
     return testplan.run_test_plan(
         spark,
         read_plan(spark, tables_dir) if plan is None else plan,
-        loader(spark, tables_dir),
+        loader(spark, tables_dir, connections),
         transformer(spark),
         DATA_TABLES,
         batch_id,

@@ -56,7 +56,7 @@ def test_lint_reports_first_problem(spark):
 
 
 def test_run_rejects_bad_plans_before_reading(spark, smoke_dir):
-    def load(name, fmt, schema_path):
+    def load(ref):
         raise AssertionError("no dataset may be read")
 
     bad = plan_df(spark, [plan_row(validation_type="nonsense")])
@@ -73,9 +73,9 @@ def test_run_groups_cases_and_repeats_equal_verdicts(spark, smoke_dir):
     ]
     loads = []
 
-    def load(name, fmt, schema_path):
-        loads.append(name)
-        return spark.read.parquet(os.path.join(smoke_dir, f"{name}.parquet"))
+    def load(ref):
+        loads.append(ref.name)
+        return spark.read.parquet(os.path.join(smoke_dir, f"{ref.name}.parquet"))
 
     folder = work(spark)
     out = testplan.run_test_plan(
@@ -146,5 +146,21 @@ def test_csv_dataset_with_schema_file(spark, smoke_dir):
     staff.write.option("header", "true").csv(f"{base}/staff_csv")
     spark.createDataFrame([(staff.schema.json(),)], "value string").write.text(f"{base}/schema")
     load = plan_jobs.loader(spark, base)
-    df = load("staff_csv", "csv", "schema")
+    df = load(testplan.DatasetRef("staff_csv", "csv", None, "schema"))
     assert df.dtypes == staff.dtypes and df.count() == staff.count()
+
+
+def test_plan_tables_use_named_connections(spark, smoke_dir, monkeypatch):
+    calls = []
+
+    def fake_jdbc(session, options, table, *args):
+        calls.append((dict(options), table))
+        return spark.read.parquet(os.path.join(smoke_dir, f"{table}.parquet"))
+
+    monkeypatch.setattr(plan_jobs, "scan_jdbc_table", fake_jdbc)
+    # Made-up connection options for the test; no database is contacted.
+    profiles = {"Warehouse_DB": {"url": "jdbc:example://warehouse", "driver": "example.Driver"}}
+    load = plan_jobs.loader(spark, smoke_dir, profiles)
+    load(testplan.DatasetRef("contact_target", "table", None, None, "warehouse_db"))
+    load(testplan.DatasetRef("contact_raw", "table", None, None, "crm_db"))
+    assert calls == [({"url": "jdbc:example://warehouse", "driver": "example.Driver"}, "contact_target")]
