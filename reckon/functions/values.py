@@ -81,15 +81,33 @@ def as_text(column: Column, dt: T.DataType) -> Column:
     return column.cast("string")
 
 
+def has_map(dt: T.DataType) -> bool:
+    """True when a map occurs anywhere in the type."""
+    if isinstance(dt, T.MapType):
+        return True
+    if isinstance(dt, T.StructType):
+        return any(has_map(f.dataType) for f in dt.fields)
+    if isinstance(dt, T.ArrayType):
+        return has_map(dt.elementType)
+    return False
+
+
 def comparable(column: Column, dt: T.DataType) -> Column:
     """A form of the column that grouping, set operations and equality accept.
 
-    Maps are turned into their entries sorted by key, so equal maps with a
-    different entry order compare equal. Other types pass unchanged.
+    Maps, at any depth, are turned into their entries sorted by key, so
+    equal maps with a different entry order compare equal. Types without a
+    map pass unchanged.
     """
+    if not has_map(dt):
+        return column
     if isinstance(dt, T.MapType):
-        return F.array_sort(F.map_entries(column))
-    return column
+        values = F.transform_values(column, lambda _, v: comparable(v, dt.valueType))
+        return F.array_sort(F.map_entries(values))
+    if isinstance(dt, T.ArrayType):
+        return F.transform(column, lambda x: comparable(x, dt.elementType))
+    fields = [comparable(column.getField(f.name), f.dataType).alias(f.name) for f in dt.fields]
+    return F.when(column.isNull(), F.lit(None)).otherwise(F.struct(*fields))
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from reckon.functions.columns import parse_column_list, quote, resolve
 from reckon.functions.nulls import SUBSTRING_TOKENS
 from reckon.functions.text import nfc
-from reckon.functions.values import MatchRule, as_text, cells_match, is_text
+from reckon.functions.values import MatchRule, as_text, cells_match, has_map, is_text
 from reckon.operators.evidence import replicate
 from reckon.operators.prepare import align_pair, trim_columns
 from reckon.operators.verdicts import Verdict, fold_metrics, verdicts_from_metrics
@@ -70,16 +70,6 @@ class KeyedPairs:
         )
 
 
-def _has_map(dt: T.DataType) -> bool:
-    if isinstance(dt, T.MapType):
-        return True
-    if isinstance(dt, T.StructType):
-        return any(_has_map(f.dataType) for f in dt.fields)
-    if isinstance(dt, T.ArrayType):
-        return _has_map(dt.elementType)
-    return False
-
-
 # A key with more rows than this on one side is split over several tasks.
 SKEW_ROWS = 1_000_000
 # At most this many hot keys are split (the list is broadcast).
@@ -209,7 +199,7 @@ def keyed_pairs(
         value_names = [c for c in value_names if c in wanted]
     key_types = [s.schema[k].dataType for k in key_names]
     value_types = [s.schema[v].dataType for v in value_names]
-    collapsible = not any(_has_map(dt) for dt in key_types + value_types)
+    collapsible = not any(has_map(dt) for dt in key_types + value_types)
     n_keys = len(key_names)
 
     def narrow(df: DataFrame, p: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reckon.functions.columns import parse_column_list, quote, resolve
 from reckon.functions.nulls import null_like
-from reckon.functions.values import as_text
+from reckon.functions.values import as_text, has_map
 from reckon.operators.checks import joined_key_counts, repeated_value_counts, signed_row_counts
 from reckon.operators.prepare import align_pair
 
@@ -45,7 +45,8 @@ def replicate(df: DataFrame, count: Column | str) -> DataFrame:
     # An explicit partition count: adaptive execution would otherwise merge
     # these small chunk rows back into one task, since it sizes by input.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = large.repartition(tasks, F.xxhash64(*[F.col(quote(c)) for c in columns], F.col("_rep_chunk")))
+    hashable = [F.col(quote(f.name)) for f in df.schema.fields if not has_map(f.dataType)]
+    spread = large.repartition(tasks, F.xxhash64(*hashable, F.col("_rep_chunk")))
     large_copies = spread.withColumn(
         "_rep_copy",
         F.explode(

@@ -405,3 +405,18 @@ def test_replicate_spreads_large_counts_over_tasks(spark):
     per_task = out.filter("v = 'hot'").groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert sum(r["count"] for r in per_task) == 20000 and len(per_task) > 1
     assert out.filter("v = 'cold'").count() == 3
+
+
+def test_nested_maps_compare_regardless_of_entry_order(spark):
+    s = spark.sql(
+        "SELECT 1 AS k, named_struct('m', map('a', 1, 'b', 2)) AS st, array(map('x', 1, 'y', 2)) AS arr "
+        "UNION ALL SELECT 2, named_struct('m', map('a', 1)), array(map('x', 1))"
+    )
+    t = spark.sql(
+        "SELECT 1 AS k, named_struct('m', map('b', 2, 'a', 1)) AS st, array(map('y', 2, 'x', 1)) AS arr "
+        "UNION ALL SELECT 2, named_struct('m', map('a', 9)), array(map('x', 1))"
+    )
+    assert failed(checks.data_compare(s, t, "k"))[("data_compare", "k")] == 2
+    diff = cells.cell_diff(s, t, "k").collect()
+    assert [(r.k, r.column_name) for r in diff] == [(2, "st")]
+    assert evidence.row_diff(s, t).count() == 2
