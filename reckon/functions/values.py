@@ -82,8 +82,12 @@ def as_text(column: Column, dt: T.DataType) -> Column:
 
 
 def has_map(dt: T.DataType) -> bool:
-    """True when a map occurs anywhere in the type."""
-    if isinstance(dt, T.MapType):
+    """True when a map or a variant occurs anywhere in the type.
+
+    Both are rejected by grouping and set operations, so comparisons use a
+    normal form of them (see comparable).
+    """
+    if isinstance(dt, (T.MapType, T.VariantType)):
         return True
     if isinstance(dt, T.StructType):
         return any(has_map(f.dataType) for f in dt.fields)
@@ -96,11 +100,13 @@ def comparable(column: Column, dt: T.DataType) -> Column:
     """A form of the column that grouping, set operations and equality accept.
 
     Maps, at any depth, are turned into their entries sorted by key, so
-    equal maps with a different entry order compare equal. Types without a
-    map pass unchanged.
+    equal maps with a different entry order compare equal; variants are
+    compared as their JSON text. Other types pass unchanged.
     """
     if not has_map(dt):
         return column
+    if isinstance(dt, T.VariantType):
+        return F.to_json(column)
     if isinstance(dt, T.MapType):
         values = F.transform_values(column, lambda _, v: comparable(v, dt.valueType))
         return F.array_sort(F.map_entries(values))

@@ -420,3 +420,10 @@ def test_nested_maps_compare_regardless_of_entry_order(spark):
     diff = cells.cell_diff(s, t, "k").collect()
     assert [(r.k, r.column_name) for r in diff] == [(2, "st")]
     assert evidence.row_diff(s, t).count() == 2
+
+
+def test_variants_compare_as_json(spark):
+    s = spark.sql("""SELECT 1 AS k, parse_json('{"a": 1}') AS v UNION ALL SELECT 2, parse_json('[1, 2]')""")
+    t = spark.sql("""SELECT 1 AS k, parse_json('{"a": 1}') AS v UNION ALL SELECT 2, parse_json('[1, 3]')""")
+    assert failed(checks.data_compare(s, t, "k"))[("data_compare", "k")] == 2
+    assert [r.k for r in cells.cell_diff(s, t, "k").collect()] == [2]
