@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -200,21 +201,23 @@ def stream_keys_only_in_target(
 ) -> DataFrame:
     """Target keys that no source row carries, with target_count.
 
-    source_keys_path holds the source's distinct keys, written once; each
-    batch anti-joins its rows with that fixed table before counting, so
-    the state holds only unmatched keys. A NULL key never matches.
+    The stream keeps a row count per target key in its state (combined
+    map-side, so a hot key is one row per task). Each batch's changed
+    counts are anti-joined with the source's distinct keys, written once to
+    source_keys_path, and only unmatched keys are logged. A NULL key never
+    matches.
     """
     names = [resolve(target_stream, k) for k in parse_column_list(keys)]
-    source_keys = spark.read.parquet(source_keys_path)
-    cond = None
-    for n in names:
-        part = target_stream[n] == source_keys[n]
-        cond = part if cond is None else cond & part
-    unmatched = target_stream.join(source_keys, cond, "left_anti")
-    counts = unmatched.groupBy(*[F.col(quote(n)) for n in names]).agg(
+    counts = target_stream.groupBy(*[F.col(quote(n)) for n in names]).agg(
         F.count(F.lit(1)).alias("target_count")
     )
-    run_to_completion(counts, "update", _epoch_writer(output_dir, lambda b: b), checkpoint_dir)
+
+    def unmatched(batch: DataFrame) -> DataFrame:
+        source_keys = batch.sparkSession.read.parquet(source_keys_path)
+        cond = reduce(lambda a, b: a & b, [batch[n] == source_keys[n] for n in names])
+        return batch.join(source_keys, cond, "left_anti")
+
+    run_to_completion(counts, "update", _epoch_writer(output_dir, unmatched), checkpoint_dir)
     return latest_per_key(spark, output_dir, names, "target_count")
 
 
