@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from reckon.functions.columns import parse_column_list, quote, resolve
 from reckon.functions.nulls import SUBSTRING_TOKENS
 from reckon.functions.text import nfc
+from reckon.functions.trees import tree_group
 from reckon.functions.values import MatchRule, as_text, cells_match, has_map, is_text
 from reckon.operators.evidence import replicate
 from reckon.operators.prepare import align_pair, trim_columns
@@ -106,7 +107,12 @@ def hot_keys(
         keyed = df.select(_key_hash(p, n_keys).alias("_h"), _any_null_key(p, n_keys).alias("_null"))
         if not null_safe:
             keyed = keyed.filter(~F.col("_null"))
-        top = keyed.agg(F.expr(f"approx_top_k(_h, {max_hot}, {HOT_TRACKED})").alias("_top"))
+        accumulate = F.expr(f"approx_top_k_accumulate(_h, {HOT_TRACKED})").alias("_s")
+        partial = keyed.groupBy(tree_group()).agg(accumulate).drop("_tree")
+        # Combining zero sketches fails, so one empty sketch (from no rows) is always added.
+        partial = partial.unionByName(keyed.limit(0).agg(accumulate))
+        merged = partial.agg(F.expr(f"approx_top_k_combine(_s, {HOT_TRACKED})").alias("_s"))
+        top = merged.select(F.expr(f"approx_top_k_estimate(_s, {max_hot})").alias("_top"))
         return top.select(F.explode("_top").alias("_it")).filter(
             F.col("_it.count") > skew_rows
         ).select(F.col("_it.item").alias("_h"))

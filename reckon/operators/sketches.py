@@ -1,9 +1,9 @@
 """Cheap first looks at large pairs: estimates from fixed-size summaries.
 
-Each estimate is built from mergeable sketches (HyperLogLog++, theta,
-frequent items, quantile summaries) that Spark combines map-side, so each
-side costs one scan and ships only a summary of bounded size, whatever the
-data volume or skew.
+Each estimate is built from mergeable sketches (HyperLogLog, theta, KLL
+quantiles, frequent items). Each side costs one scan; sketches are merged
+in a tree (see reckon.functions.trees), so no task receives more than a
+bounded number of them, whatever the data volume, partition count or skew.
 """
 
 from __future__ import annotations
@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reckon.functions.columns import parse_column_list, quote, resolve
+from reckon.functions.trees import tree_group
 from reckon.functions.values import comparable
 from reckon.operators.cells import mismatching_keys
 from reckon.operators.prepare import align_pair, harmonize
 from reckon.operators.verdicts import fold_metrics
 
-# Relative standard error of the HyperLogLog++ distinct-count estimate.
-DISTINCT_RSD = 0.01
+# log2 of the HyperLogLog sketch size; 2^14 slots give about 0.8% error.
+HLL_LG_K = 14
 # log2 of the theta sketch size; 2^16 entries give about 0.4% error.
 THETA_LG_ENTRIES = 16
-# Rank accuracy of the quantile summaries (1 / error).
-QUANTILE_ACCURACY = 10000
+# KLL sketch size; k = 1000 keeps the rank error well under 1%.
+KLL_K = 1000
 # Items tracked by the frequent-items summary.
 TOP_ITEMS_TRACKED = 10000
 
@@ -41,16 +42,24 @@ def _key_value(df: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
 
 
 def approx_distinct(table_name: str, df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Estimated distinct non-NULL key values: table_name, key_columns, approx_distinct."""
+    """Estimated distinct non-NULL key values: table_name, key_columns, approx_distinct.
+
+    A single integer or text key is sketched as it is; other keys through a
+    64-bit hash of their parts.
+    """
     names = parse_column_list(keys)
     value, present = _key_value(df, names)
-    return df.filter(present).agg(
+    if len(names) != 1 or not isinstance(
+        df.schema[resolve(df, names[0])].dataType, (T.IntegerType, T.LongType, T.StringType)
+    ):
+        value = F.xxhash64(*[F.col(quote(resolve(df, k))) for k in names])
+    partial = df.filter(present).groupBy(tree_group()).agg(F.hll_sketch_agg(value, HLL_LG_K).alias("_s"))
+    return partial.agg(
         F.lit(table_name).alias("table_name"),
         F.lit(",".join(names)).alias("key_columns"),
-        F.approx_count_distinct(value, DISTINCT_RSD).cast("double").alias("approx_distinct"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("_s")), F.lit(0)).cast("double").alias("approx_distinct"),
     )
 
-
 def approx_distinct_keys(datasets: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     """approx_distinct of several (name, DataFrame, key list) datasets, stacked."""
     return reduce(DataFrame.unionByName, [approx_distinct(n, df, k) for n, df, k in datasets])
@@ -66,11 +75,21 @@ def approx_quantiles(
     parts = []
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     for side, df in sides:
-        aggs = [
-            F.percentile_approx(F.col(quote(resolve(df, c))).cast("double"), qs, QUANTILE_ACCURACY).alias(f"_q{i}")
-            for i, c in enumerate(columns)
-        ]
-        stats = df.agg(*aggs)
+        cols = [F.col(quote(resolve(df, c))).cast("double") for c in columns]
+        partial = df.groupBy(tree_group()).agg(
+            *[F.kll_sketch_agg_double(c, KLL_K).alias(f"_k{i}") for i, c in enumerate(cols)],
+            *[F.count(c).alias(f"_n{i}") for i, c in enumerate(cols)],
+        )
+        merged = partial.agg(
+            *[F.kll_merge_agg_double(f"_k{i}", KLL_K).alias(f"_k{i}") for i in range(len(cols))],
+            *[F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(cols))],
+        )
+        values = merged.select(
+            *[
+                F.when(F.col(f"_n{i}") > 0, F.kll_sketch_get_quantile_double(f"_k{i}", qs)).alias(f"_q{i}")
+                for i in range(len(cols))
+            ]
+        )
         rows = [
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -81,10 +100,9 @@ def approx_quantiles(
             for i, c in enumerate(columns)
             for k, q in enumerate(quantiles)
         ]
-        parts.append(stats.select(F.inline(F.array(*rows))))
+        parts.append(values.select(F.inline(F.array(*rows))))
     return reduce(DataFrame.unionByName, parts)
 
-
 def key_sample_filter(df: DataFrame, keys: Sequence[str], rate: float, seed: int = 42) -> Column:
     """True for keys chosen with probability `rate` by a hash of the key value alone.
 
@@ -129,9 +147,13 @@ def approx_key_overlap(source: DataFrame, target: DataFrame, key: str) -> DataFr
         target.select(F.col(quote(resolve(target, name)))),
         [name],
     )
-    sk = s.agg(F.theta_sketch_agg(F.col(quote(s.columns[0])), THETA_LG_ENTRIES).alias("_s"))
-    tk = t.agg(F.theta_sketch_agg(F.col(quote(t.columns[0])), THETA_LG_ENTRIES).alias("_t"))
-    both = sk.unionByName(tk, allowMissingColumns=True).agg(
+
+    def sketch(df: DataFrame, alias: str) -> DataFrame:
+        col = F.col(quote(df.columns[0]))
+        partial = df.groupBy(tree_group()).agg(F.theta_sketch_agg(col, THETA_LG_ENTRIES).alias("_p"))
+        return partial.agg(F.theta_union_agg("_p", THETA_LG_ENTRIES).alias(alias))
+
+    both = sketch(s, "_s").unionByName(sketch(t, "_t"), allowMissingColumns=True).agg(
         F.max("_s").alias("_s"), F.max("_t").alias("_t")
     )
     return both.select(
@@ -140,7 +162,6 @@ def approx_key_overlap(source: DataFrame, target: DataFrame, key: str) -> DataFr
         F.theta_sketch_estimate(F.theta_difference("_t", "_s")).cast("double").alias("target_only_keys"),
     )
 
-
 def approx_top_values(
     df: DataFrame, column: str, report_share: float = 0.0075, floor_share: float = 0.005
 ) -> DataFrame:
@@ -153,14 +174,21 @@ def approx_top_values(
     """
     real = resolve(df, column)
     k = int(-(-1 // floor_share))
-    top = F.expr(f"approx_top_k({quote(real)}, {k}, {TOP_ITEMS_TRACKED})")
-    stats = df.agg(F.count(F.lit(1)).alias("_n"), top.alias("_top"))
-    items = stats.select("_n", F.explode("_top").alias("_it"))
+    aggs = [
+        F.count(F.lit(1)).alias("_n"),
+        F.expr(f"approx_top_k_accumulate({quote(real)}, {TOP_ITEMS_TRACKED})").alias("_s"),
+    ]
+    partial = df.groupBy(tree_group()).agg(*aggs).drop("_tree")
+    # Combining zero sketches fails, so one empty sketch (from no rows) is always added.
+    partial = partial.unionByName(df.limit(0).agg(*aggs))
+    merged = partial.agg(
+        F.sum("_n").alias("_n"), F.expr(f"approx_top_k_combine(_s, {TOP_ITEMS_TRACKED})").alias("_s")
+    )
+    items = merged.select("_n", F.explode(F.expr(f"approx_top_k_estimate(_s, {k})")).alias("_it"))
     return items.filter(F.col("_it.count") >= F.col("_n") * F.lit(report_share)).select(
         F.col("_it.item").alias(real), F.col("_it.count").cast("double").alias("approx_count")
     )
 
-
 def row_hash(df: DataFrame) -> Column:
     """A 64-bit hash of a whole row that tells NULLs apart by position.
 

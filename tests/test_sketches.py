@@ -112,3 +112,17 @@ def test_row_hash_tells_null_positions_apart(spark):
     df = spark.createDataFrame([("a", None), (None, "a"), ("a", None)], "x string, y string")
     hashes = [r.h for r in df.select(sketches.row_hash(df).alias("h")).collect()]
     assert hashes[0] == hashes[2] != hashes[1]
+
+
+def test_estimates_on_empty_input(spark):
+    df = spark.createDataFrame([], "k bigint, x double")
+    assert sketches.approx_distinct("t", df, "k").collect()[0].approx_distinct == 0
+    assert sketches.approx_top_values(df, "k").count() == 0
+    q = sketches.approx_quantiles([("source", df)], ["x"], [0.5]).collect()
+    assert [r.value for r in q] == [None]
+    o = sketches.approx_key_overlap(df, df, "k").collect()[0]
+    assert (o.both_keys, o.source_only_keys, o.target_only_keys) == (0, 0, 0)
+    assert evidence.key_count_reconcile(df, df, "k").count() == 0
+    from reckon.operators import cells
+
+    assert cells.cell_diff(df, df, "k").count() == 0
