@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from reckon.functions.columns import parse_column_list, quote, resolve
 from reckon.functions.nulls import null_like, null_like_expr, sql_null_expr
+from reckon.functions.trees import tree_group
 from reckon.functions.values import as_text, comparable
 from reckon.operators.prepare import harmonize
 from reckon.operators.verdicts import fold_metrics
@@ -136,15 +137,19 @@ MAPPING_LG_ENTRIES = 14
 
 
 def _column_sketches(df: DataFrame, prefix: str) -> DataFrame:
-    """One theta sketch per column of the distinct trimmed text values (NULLs ignored)."""
-    return df.agg(
+    """One theta sketch per column of the distinct trimmed text values (NULLs ignored).
+
+    Built as a tree (see reckon.functions.trees), so the final merge sees at
+    most TREE_FANOUT partial sketches per column.
+    """
+    names = [f"{prefix}{i}" for i in range(len(df.columns))]
+    partial = df.groupBy(tree_group()).agg(
         *[
-            F.theta_sketch_agg(F.trim(as_text(F.col(quote(f.name)), f.dataType)), MAPPING_LG_ENTRIES).alias(
-                f"{prefix}{i}"
-            )
-            for i, f in enumerate(df.schema.fields)
+            F.theta_sketch_agg(F.trim(as_text(F.col(quote(f.name)), f.dataType)), MAPPING_LG_ENTRIES).alias(n)
+            for n, f in zip(names, df.schema.fields)
         ]
     )
+    return partial.agg(*[F.theta_union_agg(n, MAPPING_LG_ENTRIES).alias(n) for n in names])
 
 
 def infer_column_mapping(source: DataFrame, target: DataFrame) -> DataFrame:
