@@ -164,3 +164,16 @@ def test_plan_tables_use_named_connections(spark, smoke_dir, monkeypatch):
     load(testplan.DatasetRef("contact_target", "table", None, None, "warehouse_db"))
     load(testplan.DatasetRef("contact_raw", "table", None, None, "crm_db"))
     assert calls == [({"url": "jdbc:example://warehouse", "driver": "example.Driver"}, "contact_target")]
+
+
+def test_table_names_resolve_case_insensitively(spark, smoke_dir):
+    seen = []
+
+    def load(ref):
+        seen.append(ref.name)
+        return spark.read.parquet(os.path.join(smoke_dir, f"{ref.name}.parquet"))
+
+    rows = [plan_row(source=" Contact_Target ", target="CONTACT_TARGET")]
+    out = testplan.run_test_plan(spark, plan_df(spark, rows), load, None, ["contact_target"], "b", work(spark))
+    assert out.collect()[0].failed_count == 0
+    assert set(seen) == {"contact_target"}
