@@ -79,3 +79,27 @@ def test_row_diff_matches_bag_difference(spark, src, tgt):
         elif t_bag[row] > s_bag[row]:
             want[("target", *row)] = t_bag[row] - s_bag[row]
     assert got == want
+
+
+@SETTINGS
+@given(src=ROWS, tgt=ROWS, null_safe=st.booleans())
+def test_splitting_every_key_keeps_the_pairs(spark, src, tgt, null_safe):
+    pairs = cells.keyed_pairs(frame(spark, src), frame(spark, tgt), "k", null_safe=null_safe, skew_rows=1)
+    got = Counter()
+    for r in pairs.frame.select("_sv0", "_tv0", "_sp", "_tp", "_w").collect():
+        side = "both" if r._sp and r._tp else ("source" if r._sp else "target")
+        got[(r._sv0 if r._sp else None, r._tv0 if r._tp else None, side)] += r._w
+    if null_safe:
+        want = Counter()
+        for sk, sv in src:
+            partners = [tv for tk, tv in tgt if tk == sk]
+            for tv in partners:
+                want[(sv, tv, "both")] += 1
+            if not partners:
+                want[(sv, None, "source")] += 1
+        for tk, tv in tgt:
+            if not any(sk == tk for sk, _ in src):
+                want[(None, tv, "target")] += 1
+    else:
+        want = Counter(expected_pairs(src, tgt))
+    assert got == want
