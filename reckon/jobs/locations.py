@@ -358,3 +358,64 @@ SELECT k AS check_type, sn::VARCHAR AS source_name, 'location_target' AS target_
        CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM u, n
 """
+
+# The location pair's text columns (trimmed before comparing) and all its
+# non-key columns; the others compare by value.
+_TEXT_COLUMNS = [
+    "zipcodetype", "city", "state", "locationtype", "worldregion", "country",
+    "locationtext", "location", "notes",
+]
+_ALL_COLUMNS = [
+    "zipcode", "zipcodetype", "city", "state", "locationtype", "lat", "long", "xaxis", "yaxis",
+    "zaxis", "worldregion", "country", "locationtext", "location", "decommisioned",
+    "taxreturnsfiled", "estimatedpopulation", "totalwages", "notes",
+]
+
+
+def _match(c: str) -> str:
+    s, t = f's."{c}"', f't."{c}"'
+    if c in _TEXT_COLUMNS:
+        s, t = f"trim({s}, ' ')", f"trim({t}, ' ')"
+    return f"(s._p IS NOT NULL AND t._p IS NOT NULL AND {s} IS NOT DISTINCT FROM {t})"
+
+
+_JOINED = """
+  SELECT s.recordnumber AS s_key, t.recordnumber AS t_key,
+         {matches}
+  FROM (SELECT *, true AS _p FROM location_records) s
+  FULL OUTER JOIN (SELECT *, true AS _p FROM location_target) t ON s.recordnumber = t.recordnumber
+""".format(matches=",\n         ".join(f'{_match(c)} AS "m_{c}"' for c in _ALL_COLUMNS))
+
+COLUMN_MATCH_SUMMARY_SQL = f"""
+WITH j AS ({_JOINED}),
+u AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*)::BIGINT AS total, "
+    f'count(*) FILTER (WHERE "m_{c}")::BIGINT AS match_count FROM j'
+    for c in _ALL_COLUMNS)})
+SELECT column_name, total, match_count, total - match_count AS mismatch_count,
+       CASE WHEN total = 0 THEN NULL ELSE (total - match_count) * 100.0 / total END AS mismatch_pct
+FROM u
+"""
+
+COLUMN_MATCH_CHECK_SQL = f"""
+WITH j AS ({_JOINED}),
+f AS (SELECT coalesce(sum({" + ".join(f'CASE WHEN "m_{c}" THEN 0 ELSE 1 END' for c in _ALL_COLUMNS)}), 0)::BIGINT AS f
+      FROM j),
+n AS (SELECT (SELECT count(*) FROM location_records)::BIGINT AS sr,
+             (SELECT count(*) FROM location_target)::BIGINT AS tr)
+SELECT 'column_match' AS check_type, 'location_records' AS source_name, 'location_target' AS target_name,
+       sr AS source_rows, tr AS target_rows, f AS failed_count, 'recordnumber' AS column_name,
+       CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM f, n
+"""
+
+MISMATCH_DRILLDOWN_SQL = f"""
+WITH j AS ({_JOINED}),
+bad AS (
+  SELECT DISTINCT coalesce(s_key, t_key) AS k FROM j
+  WHERE NOT ({" AND ".join(f'"m_{c}"' for c in _ALL_COLUMNS)})),
+chosen AS (SELECT k FROM bad ORDER BY k NULLS FIRST LIMIT 10)
+SELECT 'source' AS side, * FROM location_records WHERE recordnumber IN (SELECT k FROM chosen)
+UNION ALL
+SELECT 'target' AS side, * FROM location_target WHERE recordnumber IN (SELECT k FROM chosen)
+"""

@@ -35,6 +35,9 @@ CASES = [
     (staff.cell_diff_trimmed, staff.CELL_DIFF_TRIMMED_SQL),
     (locations.evidence_sample, locations.EVIDENCE_SAMPLE_SQL),
     (plan.plan_lint, plan.PLAN_LINT_SQL),
+    (locations.column_match_summary, locations.COLUMN_MATCH_SUMMARY_SQL),
+    (locations.column_match_check, locations.COLUMN_MATCH_CHECK_SQL),
+    (locations.mismatch_drilldown, locations.MISMATCH_DRILLDOWN_SQL),
     (locations.location_reconcile, locations.LOCATION_RECONCILE_SQL),
     (contacts.contact_reconcile, contacts.CONTACT_RECONCILE_SQL),
     (staff.staff_reconcile, staff.STAFF_RECONCILE_SQL),
