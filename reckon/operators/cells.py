@@ -97,49 +97,38 @@ def hot_keys(
 ) -> DataFrame:
     """Keys holding more than skew_rows rows on a side, with how to split them.
 
-    Candidates come from a frequent-items summary of key hashes on each side
-    (one pass over the key columns, merged map-side); their exact row counts
-    are then taken on both sides, so the result names real key values with
-    exact counts. Columns: _hk0.., _split ('s' or 't', the side spread out),
-    _n (number of splits). At most max_hot rows, so it can be broadcast.
+    The key columns of both sides are stacked. Candidates come from one
+    frequent-items summary of key hashes (merged as a tree); their exact
+    row counts per side then come from one aggregate over the stacked keys
+    of the candidates only, so the result names real key values with exact
+    counts. Columns: _hk0.., _split ('s' or 't', the side spread out), _n
+    (number of splits). At most max_hot rows, so it can be broadcast.
     """
-    def candidates(df: DataFrame, p: str) -> DataFrame:
-        keyed = df.select(_key_hash(p, n_keys).alias("_h"), _any_null_key(p, n_keys).alias("_null"))
-        if not null_safe:
-            keyed = keyed.filter(~F.col("_null"))
-        accumulate = F.expr(f"approx_top_k_accumulate(_h, {HOT_TRACKED})").alias("_s")
-        partial = keyed.groupBy(tree_group()).agg(accumulate).drop("_tree")
-        # Combining zero sketches fails, so one empty sketch (from no rows) is always added.
-        partial = partial.unionByName(keyed.limit(0).agg(accumulate))
-        merged = partial.agg(F.expr(f"approx_top_k_combine(_s, {HOT_TRACKED})").alias("_s"))
-        top = merged.select(F.expr(f"approx_top_k_estimate(_s, {max_hot})").alias("_top"))
-        return top.select(F.explode("_top").alias("_it")).filter(
-            F.col("_it.count") > skew_rows
-        ).select(F.col("_it.item").alias("_h"))
-
-    cand = candidates(sd, "s").unionByName(candidates(td, "t")).distinct()
-
-    def exact(df: DataFrame, p: str) -> DataFrame:
-        picked = df.withColumn("_h", _key_hash(p, n_keys)).join(F.broadcast(cand), "_h", "left_semi")
-        return picked.groupBy(*[F.col(f"_{p}k{i}").alias(f"_hk{i}") for i in range(n_keys)]).agg(
-            F.count(F.lit(1)).alias(f"_{p}c")
-        )
-
-    es, et = exact(sd, "s"), exact(td, "t")
-    cond = reduce(
-        lambda a, b: a & b, [es[f"_hk{i}"].eqNullSafe(et[f"_hk{i}"]) for i in range(n_keys)]
-    )
-    both = es.join(et, cond, "full_outer").select(
-        *[F.coalesce(es[f"_hk{i}"], et[f"_hk{i}"]).alias(f"_hk{i}") for i in range(n_keys)],
-        F.coalesce(F.col("_sc"), F.lit(0)).alias("_sc"),
-        F.coalesce(F.col("_tc"), F.lit(0)).alias("_tc"),
+    hk = [f"_hk{i}" for i in range(n_keys)]
+    stacked = sd.select(*[F.col(f"_sk{i}").alias(hk[i]) for i in range(n_keys)], F.lit(True).alias("_is_s"))
+    stacked = stacked.unionByName(
+        td.select(*[F.col(f"_tk{i}").alias(hk[i]) for i in range(n_keys)], F.lit(False).alias("_is_s"))
     )
     if not null_safe:
-        both = both.filter(~reduce(lambda a, b: a | b, [F.col(f"_hk{i}").isNull() for i in range(n_keys)]))
+        stacked = stacked.filter(~reduce(lambda a, b: a | b, [F.col(c).isNull() for c in hk]))
+    stacked = stacked.withColumn("_h", F.xxhash64(*[F.col(c) for c in hk]))
+
+    accumulate = F.expr(f"approx_top_k_accumulate(_h, {HOT_TRACKED})").alias("_s")
+    partial = stacked.groupBy(tree_group()).agg(accumulate).drop("_tree")
+    # Combining zero sketches fails, so one empty sketch (from no rows) is always added.
+    partial = partial.unionByName(stacked.limit(0).agg(accumulate))
+    merged = partial.agg(F.expr(f"approx_top_k_combine(_s, {HOT_TRACKED})").alias("_s"))
+    cand = merged.select(F.explode(F.expr(f"approx_top_k_estimate(_s, {2 * max_hot})")).alias("_it")).filter(
+        F.col("_it.count") > skew_rows
+    ).select(F.col("_it.item").alias("_h"))
+
+    counts = stacked.join(F.broadcast(cand), "_h", "left_semi").groupBy(*hk).agg(
+        F.count_if(F.col("_is_s")).alias("_sc"), F.count_if(~F.col("_is_s")).alias("_tc")
+    )
     big = F.greatest("_sc", "_tc")
-    hot = both.filter(big > skew_rows).orderBy(big.desc()).limit(max_hot)
+    hot = counts.filter(big > skew_rows).orderBy(big.desc()).limit(max_hot)
     return hot.select(
-        *[f"_hk{i}" for i in range(n_keys)],
+        *hk,
         F.when(F.col("_sc") >= F.col("_tc"), F.lit("s")).otherwise(F.lit("t")).alias("_split"),
         F.least(F.lit(MAX_SPLITS), F.ceil(big / skew_rows)).cast("int").alias("_n"),
     )
