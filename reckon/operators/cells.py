@@ -174,14 +174,15 @@ def keyed_pairs(
     align: str = "name",
     null_safe: bool = False,
     columns: Sequence[str] | None = None,
-    skew_rows: int = SKEW_ROWS,
+    skew_rows: int | None = SKEW_ROWS,
 ) -> KeyedPairs:
     """Align the pair, collapse identical rows per side, and full-outer-join on the key.
 
     columns limits the compared non-key columns (default: all of them).
     Keys holding more than skew_rows rows on a side are split over several
     tasks (see hot_keys), so no task receives a whole hot key; the pairs
-    produced are exactly those of the plain join.
+    produced are exactly those of the plain join. skew_rows=None skips the
+    detection, for keys known to be unique or evenly spread.
     """
     s, t = align_pair(source, target, align)
     key_names = [resolve(s, k) for k in parse_column_list(keys)]
@@ -203,7 +204,14 @@ def keyed_pairs(
         return df.select(*cols)
 
     sn, tn = narrow(s, "s"), narrow(t, "t")
-    hot = hot_keys(sn, tn, n_keys, null_safe, skew_rows)
+    if skew_rows is None:
+        hot_schema = T.StructType(
+            [T.StructField(f"_hk{i}", dt) for i, dt in enumerate(key_types)]
+            + [T.StructField("_split", T.StringType()), T.StructField("_n", T.IntegerType())]
+        )
+        hot = source.sparkSession.createDataFrame([], hot_schema)
+    else:
+        hot = hot_keys(sn, tn, n_keys, null_safe, skew_rows)
 
     def side(df: DataFrame, p: str) -> DataFrame:
         salted = _salted(df, p, n_keys, hot, null_safe)
@@ -242,6 +250,7 @@ def cell_diff(
     align: str = "name",
     trim: bool = False,
     null_safe: bool = False,
+    skew_rows: int | None = SKEW_ROWS,
 ) -> DataFrame:
     """One row per differing cell: keys, column_name, source_value, target_value, diff_type.
 
@@ -254,7 +263,7 @@ def cell_diff(
     if trim:
         source, target = align_pair(source, target, align)
         source, target, align = trim_columns(source), trim_columns(target), "name"
-    pairs = keyed_pairs(source, target, keys, align, null_safe)
+    pairs = keyed_pairs(source, target, keys, align, null_safe, skew_rows=skew_rows)
     rule = MatchRule(trim=trim)
     entries = []
     for j, (name, dt) in enumerate(zip(pairs.value_names, pairs.value_types)):
@@ -291,6 +300,7 @@ def match_statistics(
     default_rule: MatchRule = TRIMMED,
     align: str = "name",
     null_safe: bool = False,
+    skew_rows: int | None = SKEW_ROWS,
 ) -> DataFrame:
     """Per compared column: column_name, total, match_count, mismatch_count, mismatch_pct.
 
@@ -300,7 +310,7 @@ def match_statistics(
     """
     rules = {k.lower(): v for k, v in (rules or {}).items()}
     chosen = list(columns) if columns is not None else None
-    pairs = keyed_pairs(source, target, keys, align, null_safe, chosen)
+    pairs = keyed_pairs(source, target, keys, align, null_safe, chosen, skew_rows)
     aggs = [F.sum("_w").alias("_total")]
     for j, name in enumerate(pairs.value_names):
         rule = rules.get(name.lower(), default_rule)

@@ -56,3 +56,12 @@ def test_split_changes_no_statistic(spark):
         ).collect()[0]
 
     assert summary(4) == summary(cells.SKEW_ROWS)
+
+
+def test_skipping_detection_gives_the_same_result(spark):
+    s, t = skewed_pair(spark)
+    with_detection = sorted(map(tuple, cells.cell_diff(s, t, "k").collect()), key=str)
+    without = sorted(map(tuple, cells.cell_diff(s, t, "k", skew_rows=None).collect()), key=str)
+    assert with_detection == without
+    stats = cells.match_statistics(s, t, "k", skew_rows=None).collect()
+    assert stats == cells.match_statistics(s, t, "k").collect()
