@@ -143,8 +143,8 @@ def test_passages_inside_other_lines(spark, words):
     assert set(found.doc_id) == {*range(60), 300}
     texts = dict(rows)
     for doc_id, start, end in zip(found.doc_id, found.start, found.end):
-        span = texts[doc_id][start:end].split()  # at its ends, a near-equal part may hold a few other words
-        assert len(set(span) - {*shared[doc_id % 20].split(), "changed"}) <= 4
+        span = texts[doc_id][start:end].split()  # parts of similarity 0.8 may differ in a fifth of their words
+        assert len(set(span) - {*shared[doc_id % 20].split(), "changed"}) <= 0.2 * len(span)
 
 
 def test_least_around():
