@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reckon.jobs import SQL_DIR, contacts, read_table, sql_text
 from reckon.operators.prepare import transform_sql
 from reckon.plans import history, testplan
-from reckon.session import run_folder
+from reckon.session import run_folder, shared_root
 from reckon.sources.readers import load_dataset, scan_jdbc_table
 
 PLAN_TABLE = "test_cases"
@@ -90,10 +90,13 @@ def run_plan(
     work_dir: str,
     plan: DataFrame | None = None,
     connections: Mapping[str, Mapping[str, str]] | None = None,
+    summary_dir: str | None = None,
 ) -> DataFrame:
     """Run the plan (default: the folder's test_cases) into work_dir.
 
     connections maps a plan's connection profile names to JDBC options.
+    summary_dir is where the CSV summary of the latest run is current; runs
+    that share it replace each other's. By default it lies in work_dir.
     """
     return testplan.run_test_plan(
         spark,
@@ -103,14 +106,20 @@ def run_plan(
         DATA_TABLES,
         batch_id,
         work_dir,
-        summary_path=f"{work_dir.rstrip('/')}/summary_csv",
+        summary_path=summary_dir or f"{work_dir.rstrip('/')}/summary_csv",
         known_transforms=shipped_transforms(),
     )
 
 
 def run_test_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the folder's test plan in a new work folder under a new batch id."""
-    return run_plan(spark, tables_dir, new_batch_id(), run_folder(spark, "test-plan"))
+    """Runs the folder's test plan in a new work folder under a new batch id.
+
+    Its CSV summary replaces that of earlier runs on the same shared folder.
+    """
+    return run_plan(
+        spark, tables_dir, new_batch_id(), run_folder(spark, "test-plan"),
+        summary_dir=f"{shared_root(spark)}/test-plan-summary",
+    )
 
 
 def resume_plan(

@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 from reckon.functions.columns import parse_column_list, quote, resolve
 from reckon.functions.nulls import SUBSTRING_TOKENS
 from reckon.functions.text import nfc
-from reckon.functions.trees import tree_group
 from reckon.functions.values import MatchRule, as_text, cells_match, has_map, is_text
 from reckon.operators.evidence import replicate
 from reckon.operators.prepare import align_pair, trim_columns
@@ -71,20 +70,9 @@ class KeyedPairs:
         )
 
 
-# A key with more rows than this on one side is split over several tasks.
-SKEW_ROWS = 1_000_000
-# At most this many hot keys are split (the list is broadcast).
-MAX_HOT_KEYS = 1000
-# Upper limit of splits for one hot key.
-MAX_SPLITS = 1024
-# Rows whose key has a NULL part never match; they are spread over this many splits.
-NULL_KEY_SPLITS = 64
-# Items tracked by the frequent-items summary that finds hot key candidates.
-HOT_TRACKED = 10000
-
-
-def _key_hash(prefix: str, n_keys: int) -> Column:
-    return F.xxhash64(*[F.col(f"_{prefix}k{i}") for i in range(n_keys)])
+# The default limit of rows for one key in one task: a side's rows over the
+# number of shuffle partitions.
+SKEW_ROWS = 0
 
 
 def _any_null_key(prefix: str, n_keys: int) -> Column:
@@ -92,17 +80,14 @@ def _any_null_key(prefix: str, n_keys: int) -> Column:
 
 
 def hot_keys(
-    sd: DataFrame, td: DataFrame, n_keys: int, null_safe: bool,
-    skew_rows: int = SKEW_ROWS, max_hot: int = MAX_HOT_KEYS,
+    sd: DataFrame, td: DataFrame, n_keys: int, null_safe: bool, skew_rows: int = SKEW_ROWS,
 ) -> DataFrame:
-    """Keys holding more than skew_rows rows on a side, with how to split them.
-
-    The key columns of both sides are stacked. Candidates come from one
-    frequent-items summary of key hashes (merged as a tree); their exact
-    row counts per side then come from one aggregate over the stacked keys
-    of the candidates only, so the result names real key values with exact
-    counts. Columns: _hk0.., _split ('s' or 't', the side spread out), _n
-    (number of splits). At most max_hot rows, so it can be broadcast.
+    """Keys with more than skew_rows rows on a side, and into how many parts each side splits.
+
+    Rows are counted exactly for every key, after partial aggregation. With
+    the default limit, at most as many keys can be hot on a side as there are
+    shuffle partitions, so the result can be broadcast without a cap.
+    Columns: _hk0.., _sn and _tn (parts of the source's and target's rows).
     """
     hk = [f"_hk{i}" for i in range(n_keys)]
     stacked = sd.select(*[F.col(f"_sk{i}").alias(hk[i]) for i in range(n_keys)], F.lit(True).alias("_is_s"))
@@ -111,36 +96,31 @@ def hot_keys(
     )
     if not null_safe:
         stacked = stacked.filter(~reduce(lambda a, b: a | b, [F.col(c).isNull() for c in hk]))
-    stacked = stacked.withColumn("_h", F.xxhash64(*[F.col(c) for c in hk]))
-
-    accumulate = F.expr(f"approx_top_k_accumulate(_h, {HOT_TRACKED})").alias("_s")
-    partial = stacked.groupBy(tree_group()).agg(accumulate).drop("_tree")
-    # Combining zero sketches fails, so one empty sketch (from no rows) is always added.
-    partial = partial.unionByName(stacked.limit(0).agg(accumulate))
-    merged = partial.agg(F.expr(f"approx_top_k_combine(_s, {HOT_TRACKED})").alias("_s"))
-    cand = merged.select(F.explode(F.expr(f"approx_top_k_estimate(_s, {2 * max_hot})")).alias("_it")).filter(
-        F.col("_it.count") > skew_rows
-    ).select(F.col("_it.item").alias("_h"))
-
-    counts = stacked.join(F.broadcast(cand), "_h", "left_semi").groupBy(*hk).agg(
+    counts = stacked.groupBy(*hk).agg(
         F.count_if(F.col("_is_s")).alias("_sc"), F.count_if(~F.col("_is_s")).alias("_tc")
     )
-    big = F.greatest("_sc", "_tc")
-    hot = counts.filter(big > skew_rows).orderBy(big.desc()).limit(max_hot)
+    if skew_rows:
+        limits = {"_sc": F.lit(skew_rows), "_tc": F.lit(skew_rows)}
+    else:
+        tasks = int(sd.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        limits = {c: F.greatest(F.ceil(counts.agg(F.sum(c)).scalar() / tasks), F.lit(1)) for c in ("_sc", "_tc")}
+    hot = counts.withColumns({"_sl": limits["_sc"], "_tl": limits["_tc"]}).filter("_sc > _sl OR _tc > _tl")
     return hot.select(
         *hk,
-        F.when(F.col("_sc") >= F.col("_tc"), F.lit("s")).otherwise(F.lit("t")).alias("_split"),
-        F.least(F.lit(MAX_SPLITS), F.ceil(big / skew_rows)).cast("int").alias("_n"),
+        F.greatest(F.ceil(F.col("_sc") / F.col("_sl")), F.lit(1)).cast("int").alias("_sn"),
+        F.greatest(F.ceil(F.col("_tc") / F.col("_tl")), F.lit(1)).cast("int").alias("_tn"),
     )
 
 
 def _salted(df: DataFrame, p: str, n_keys: int, hot: DataFrame, null_safe: bool) -> DataFrame:
-    """Add _{p}salt (and _{p}rep, true on replicated copies) to one side.
-
-    Rows of a hot key on the side being split get a random split number;
-    rows of a hot key on the other side are copied once per split. Rows
-    with a NULL key part (which never match under plain equality) are
-    spread at random. All other rows get split 0.
+    """Add _{p}salt (and _{p}rep, true on rows with several copies) to one side.
+
+    The pairs of a hot key form a grid: each source row goes to one line of
+    cells and each target row to one column, so every pair meets in exactly
+    one cell, and a cell holds a part of both sides. Rows with a NULL key
+    part, which never match under plain equality, are spread over all tasks.
+    All other rows get cell 0. A row's place follows from its values and its
+    input partition, so a repeated task places it alike.
     """
     cond = reduce(
         lambda a, b: a & b,
@@ -149,21 +129,21 @@ def _salted(df: DataFrame, p: str, n_keys: int, hot: DataFrame, null_safe: bool)
             for i in range(n_keys)
         ],
     )
-    tagged = df.join(F.broadcast(hot), cond, "left").drop(*[f"_hk{i}" for i in range(n_keys)])
-    split_here = F.col("_split") == F.lit(p)
-    replicate_here = F.col("_split").isNotNull() & ~split_here
-    random_split = F.floor(F.rand(7) * F.col("_n")).cast("int")
-    salt = F.when(split_here, F.array(random_split)).when(
-        replicate_here, F.sequence(F.lit(0), F.col("_n") - 1)
-    )
+    hashable = [F.col(f.name) for f in df.schema.fields if not has_map(f.dataType)]
+    placed = df.withColumn("_place", F.xxhash64(*hashable, F.spark_partition_id()))
+    tagged = placed.join(F.broadcast(hot), cond, "left").drop(*[f"_hk{i}" for i in range(n_keys)])
+    own, other = ("_sn", "_tn") if p == "s" else ("_tn", "_sn")
+    part = F.pmod(F.col("_place"), F.col(own)).cast("int")
+    copies = F.sequence(F.lit(0), F.col(other) - 1)
+    cell = (lambda i: part * F.col("_tn") + i) if p == "s" else (lambda i: i * F.col("_tn") + part)
+    salt = F.when(F.col("_sn").isNotNull(), F.transform(copies, cell))
     if not null_safe:
-        null_split = F.floor(F.rand(11) * NULL_KEY_SPLITS).cast("int")
-        salt = salt.when(_any_null_key(p, n_keys), F.array(null_split))
-    salt = salt.otherwise(F.array(F.lit(0)))
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salt = salt.when(_any_null_key(p, n_keys), F.array(F.pmod(F.col("_place"), F.lit(tasks)).cast("int")))
     return tagged.select(
         *df.columns,
-        F.explode(salt).alias(f"_{p}salt"),
-        F.coalesce(replicate_here, F.lit(False)).alias(f"_{p}rep"),
+        F.explode(salt.otherwise(F.array(F.lit(0)))).alias(f"_{p}salt"),
+        F.coalesce(F.col(other) > 1, F.lit(False)).alias(f"_{p}rep"),
     )
 
 
@@ -179,9 +159,9 @@ def keyed_pairs(
     """Align the pair, collapse identical rows per side, and full-outer-join on the key.
 
     columns limits the compared non-key columns (default: all of them).
-    Keys holding more than skew_rows rows on a side are split over several
-    tasks (see hot_keys), so no task receives a whole hot key; the pairs
-    produced are exactly those of the plain join. skew_rows=None skips the
+    Keys holding more than skew_rows rows on a side (by default, more than a
+    task's share of them) are split over several tasks on both sides (see
+    hot_keys); the pairs produced are exactly those of the plain join. skew_rows=None skips the
     detection, for keys known to be unique or evenly spread.
     """
     s, t = align_pair(source, target, align)
@@ -207,7 +187,7 @@ def keyed_pairs(
     if skew_rows is None:
         hot_schema = T.StructType(
             [T.StructField(f"_hk{i}", dt) for i, dt in enumerate(key_types)]
-            + [T.StructField("_split", T.StringType()), T.StructField("_n", T.IntegerType())]
+            + [T.StructField("_sn", T.IntegerType()), T.StructField("_tn", T.IntegerType())]
         )
         hot = source.sparkSession.createDataFrame([], hot_schema)
     else:
@@ -228,8 +208,8 @@ def keyed_pairs(
     ]
     cond = reduce(lambda a, b: a & b, key_cond + [sd["_ssalt"] == td["_tsalt"]])
     j = sd.join(td, cond, "full_outer")
-    # A replicated copy that found no partner in its split is not one-sided:
-    # the split side has rows of that key, and they pair with another copy.
+    # A copy that found no partner in its cell is not one-sided: the other side
+    # is split, so it has rows of that key, and they pair with another copy.
     spurious = (F.col("_sw").isNotNull() & F.col("_tw").isNull() & F.coalesce(F.col("_srep"), F.lit(False))) | (
         F.col("_tw").isNotNull() & F.col("_sw").isNull() & F.coalesce(F.col("_trep"), F.lit(False))
     )

@@ -26,39 +26,17 @@ REPLICATION_CHUNK = 1024
 def replicate(df: DataFrame, count: Column | str) -> DataFrame:
     """Each row repeated `count` times (rows with count <= 0 vanish).
 
-    Rows with at most REPLICATION_CHUNK copies expand in place. Larger
-    counts first become one row per chunk of copies; those chunk rows are
-    spread over tasks by hash before each expands, so a row repeated a
-    billion times is produced by many tasks, never held as one array.
-    Only rows with large counts take the extra (small) shuffle.
+    A row first becomes one row per chunk of copies, then each chunk expands,
+    so no array holds more than a chunk or the number of chunks.
     """
-    n = F.col(count) if isinstance(count, str) else count
-    chunk = REPLICATION_CHUNK
-    columns = df.columns
-    with_n = df.withColumn("_rep_n", n.cast("long")).filter(F.col("_rep_n") > 0)
-    small = with_n.filter(F.col("_rep_n") <= chunk).withColumn(
-        "_rep_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_rep_n")))
-    )
-    large = with_n.filter(F.col("_rep_n") > chunk).withColumn(
+    n = (F.col(count) if isinstance(count, str) else count).cast("long")
+    chunk = F.lit(REPLICATION_CHUNK).cast("long")
+    chunks = df.withColumn("_rep_n", n).filter("_rep_n > 0").withColumn(
         "_rep_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_rep_n") - 1) / chunk)))
     )
-    # An explicit partition count: adaptive execution would otherwise merge
-    # these small chunk rows back into one task, since it sizes by input.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashable = [F.col(quote(f.name)) for f in df.schema.fields if not has_map(f.dataType)]
-    spread = large.repartition(tasks, F.xxhash64(*hashable, F.col("_rep_chunk")))
-    large_copies = spread.withColumn(
-        "_rep_copy",
-        F.explode(
-            F.sequence(
-                F.lit(1).cast("long"),
-                F.least(F.lit(chunk).cast("long"), F.col("_rep_n") - F.col("_rep_chunk") * chunk),
-            )
-        ),
-    )
-    return small.select(*[F.col(quote(c)) for c in columns]).unionByName(
-        large_copies.select(*[F.col(quote(c)) for c in columns])
-    )
+    left = F.least(chunk, F.col("_rep_n") - F.col("_rep_chunk") * chunk)
+    copies = chunks.withColumn("_rep_copy", F.explode(F.sequence(F.lit(1).cast("long"), left)))
+    return copies.select(*[F.col(quote(c)) for c in df.columns])
 
 
 def duplicate_keys(target: DataFrame, keys: str | Sequence[str]) -> DataFrame:

@@ -70,12 +70,12 @@ def approx_quantiles(
 ) -> DataFrame:
     """Approximate quantiles per (column, side): column_name, side, quantile, value.
 
-    NULLs are ignored; a column without values gives NULL.
+    NULL and NaN are ignored; a column without other values gives NULL.
     """
     parts = []
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     for side, df in sides:
-        cols = [F.col(quote(resolve(df, c))).cast("double") for c in columns]
+        cols = [F.nullif(F.col(quote(resolve(df, c))).cast("double"), F.lit(float("nan"))) for c in columns]
         partial = df.groupBy(tree_group()).agg(
             *[F.kll_sketch_agg_double(c, KLL_K).alias(f"_k{i}") for i, c in enumerate(cols)],
             *[F.count(c).alias(f"_n{i}") for i, c in enumerate(cols)],
@@ -140,16 +140,20 @@ def sampled_mismatch_rate(
 
 
 def approx_key_overlap(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """Estimated distinct keys on both sides and on each side alone, from theta sketches."""
-    name = parse_column_list(key)[0]
+    """Estimated distinct keys on both sides and on each side alone, from theta sketches.
+
+    A composite key counts as a whole; keys with a NULL part are left out.
+    """
+    names = parse_column_list(key)
     s, t = harmonize(
-        source.select(F.col(quote(resolve(source, name)))),
-        target.select(F.col(quote(resolve(target, name)))),
-        [name],
+        source.select(*[F.col(quote(resolve(source, n))) for n in names]),
+        target.select(*[F.col(quote(resolve(target, n))) for n in names]),
+        names,
     )
 
     def sketch(df: DataFrame, alias: str) -> DataFrame:
-        col = F.col(quote(df.columns[0]))
+        parts = [F.col(quote(c)) for c in df.columns]
+        col = F.when(reduce(lambda a, b: a & b, [c.isNotNull() for c in parts]), F.xxhash64(*parts))
         partial = df.groupBy(tree_group()).agg(F.theta_sketch_agg(col, THETA_LG_ENTRIES).alias("_p"))
         return partial.agg(F.theta_union_agg("_p", THETA_LG_ENTRIES).alias(alias))
 

@@ -95,7 +95,3 @@ def write_summary_csv(spark: SparkSession, df: DataFrame, root: str) -> str:
     """
     return VersionedTable(spark, root, "csv").replace(df)
 
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """A one-row DataFrame with the row count of df, lazily."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))

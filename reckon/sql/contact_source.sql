@@ -11,7 +11,7 @@ SELECT
   primary_street_name,
   city,
   state,
-  CASE WHEN trim(zipcode) RLIKE '^[0-9]{1,10}$'
+  CASE WHEN trim(zipcode) RLIKE '^[0-9]{1,10}\\z'
        THEN CAST(trim(zipcode) AS DECIMAL(10, 0)) END AS zipcode,
   primary_street_number_prev,
   primary_street_name_prev,

@@ -126,3 +126,20 @@ def test_estimates_on_empty_input(spark):
     from reckon.operators import cells
 
     assert cells.cell_diff(df, df, "k").count() == 0
+
+
+def test_composite_keys_overlap_as_a_whole(spark):
+    from reckon.operators.sketches import approx_key_overlap
+
+    s = spark.range(1000).selectExpr("id % 10 AS a", "id AS b")
+    t = spark.range(1000).selectExpr("id % 10 AS a", "id + 5000 AS b").union(spark.sql("SELECT 1L, NULL"))
+    row = approx_key_overlap(s, t, "a,b").first()
+    assert row[0] == 0 and all(abs(v - 1000) < 60 for v in row[1:3])
+
+
+def test_quantiles_leave_nan_out(spark):
+    from reckon.operators.sketches import approx_quantiles
+
+    df = spark.range(100).selectExpr("if(id < 40, double('NaN'), double(id)) AS x", "double('NaN') AS y")
+    found = {r.column_name: r.value for r in approx_quantiles([("s", df)], ["x", "y"], [0.5]).collect()}
+    assert 65 <= found["x"] <= 74 and found["y"] is None

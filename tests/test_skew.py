@@ -65,3 +65,18 @@ def test_skipping_detection_gives_the_same_result(spark):
     assert with_detection == without
     stats = cells.match_statistics(s, t, "k", skew_rows=None).collect()
     assert stats == cells.match_statistics(s, t, "k").collect()
+
+
+def test_a_key_hot_on_both_sides_is_split_on_both(spark):
+    s = spark.range(4000).select(F.lit(1).alias("k"), F.col("id").alias("v"))
+    pairs = cells.keyed_pairs(s, s, "k")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    seen = pairs.frame.groupBy("_ssalt").agg(F.count_distinct("_sv0").alias("s"), F.count_distinct("_tv0").alias("t")).collect()
+    assert len(seen) == parts**2
+    assert max(max(r.s, r.t) for r in seen) < 2 * 4000 / parts
+
+
+def test_every_hot_key_is_split(spark):
+    s = spark.range(9000).select((F.col("id") % 1500).alias("k"), F.col("id").alias("v"))
+    hot = cells.hot_keys(s.select(F.col("k").alias("_sk0")), s.select(F.col("k").alias("_tk0")), 1, False, 4)
+    assert hot.count() == 1500
