@@ -185,21 +185,22 @@ def _batch_gradients(model: LanguageModel, steps: np.ndarray, labels: np.ndarray
     ]
 
 
-def sample_snippets(labelled: DataFrame, per_language: int = 600) -> list[tuple[str, str]]:
+def sample_snippets(labelled: DataFrame, per_language: int = 600, shares: int = 64) -> list[tuple[str, str]]:
     """At most `per_language` snippets for each value of `lang`, one a document.
 
     Documents and the place of each snippet are chosen by a hash of the text,
-    so the sample is the same on every run. Only this bounded sample, never
-    the corpus, comes to the driver.
+    so the sample is the same on every run. A language is first ranked in
+    `shares` parts, so its last ranking sees a bounded number of rows, however
+    common it is. Only the sample, never the corpus, comes to the driver.
     """
     chosen = F.xxhash64("text", F.lit("sample"))
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
-    ranked = (
-        labelled.where("text != '' AND lang IS NOT NULL")
-        .select("lang", chosen.alias("chosen"), F.col("text").substr(place.cast("int"), F.lit(WINDOW)).alias("snippet"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("chosen", "snippet")))
-        .where(F.col("rank") <= per_language)
+    ranked = labelled.where("text != '' AND lang IS NOT NULL").select(
+        "lang", chosen.alias("chosen"), F.col("text").substr(place.cast("int"), F.lit(WINDOW)).alias("snippet")
     )
+    for part in ([F.pmod("chosen", F.lit(shares))], []):
+        first = F.row_number().over(Window.partitionBy("lang", *part).orderBy("chosen", "snippet"))
+        ranked = ranked.withColumn("rank", first).where(F.col("rank") <= per_language).drop("rank")
     return [(r.snippet, r.lang) for r in ranked.select("snippet", "lang").collect()]
 
 
