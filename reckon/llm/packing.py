@@ -78,13 +78,13 @@ class WordTokenizer:
             self.known = {}
         known = self.known
         new = {word: word.rstrip(self.PUNCTUATION) for word in words if word not in known}
-        whole = {word for word, stem in new.items() if len(stem) in (0, len(word)) or not stem[-1].isalpha()}
+        whole = {word for word, stem in new.items() if len(stem) in (0, len(word)) or not stem.lower()[-1].isalpha()}
         ended = [(word, stem, word[len(stem) :]) for word, stem in new.items() if word not in whole]
         whole.update(stem for _, stem, _ in ended)
         whole.update(end for _, _, end in ended)
         whole = {word for word in whole if word not in known}
-        # Plain letters pass the steps before the merges unchanged.
-        plain = [word for word in whole if word.isascii() and word.isalpha()]
+        # Plain small letters pass the steps before the merges unchanged.
+        plain = [word for word in whole if word.isascii() and word.isalpha() and word.islower()]
         merge = self.tokenizer.model.tokenize
         for word in plain:
             ids = [token.id for token in merge(word)]

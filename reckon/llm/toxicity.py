@@ -3,10 +3,13 @@
 Each word has the log-odds of a toxic passage against clean text, under
 Dirichlet priors. Terms are the words that toxic documents hold more often than
 chance explains; any other word counts a little against a passage. A
-linear scan finds every segment that scores as high as it can. By extreme-value
-statistics, chance gives about n * exp(-s) segments of score s or more in n
-words, so the evidence of a segment is s - ln(n). A logistic curve turns a
-document's summed evidence into the probability of its label.
+linear scan finds every segment that scores as high as it can. A term's score is
+the log of d * q / p: d is the share of terms in a toxic passage, q the term's
+share of them, and p its rate in clean text. Terms of score s or more thus have a
+rate of d * exp(-s) at most in clean text, and by extreme-value statistics chance
+gives about n * d * exp(-s) segments of that score in n words. The evidence of a
+segment is s - ln(n * d). A logistic curve turns a document's summed evidence into
+the probability of its label.
 """
 
 from __future__ import annotations
@@ -31,22 +34,22 @@ MOST_EVIDENCE = 60
 
 @dataclass
 class ToxicityModel:
-    """Log-odds of the terms, of any other word, and the logistic curve."""
+    """Log-odds of the terms, their share in toxic passages, and the logistic curve."""
 
     terms: dict[str, float]
-    other: float
+    density: float
     intercept: float = 0.0
     slope: float = 0.0
 
     def segments(self, words: list[str]) -> list[tuple[int, int, float]]:
         """(first word, end, score) of all maximal-scoring segments, in order."""
         found: list[tuple[int, int, float, float]] = []
-        total, at = 0.0, 0
+        total, at, other = 0.0, 0, math.log(1 - self.density)
         for i, word in enumerate(words):
             score = self.terms.get(word)
             if score is None:
                 continue
-            total += (i - at) * self.other
+            total += (i - at) * other
             left, total, at, start = total, total + score, i + 1, i
             right = total
             while found:  # merge with the last segment that begins lower and ends lower
@@ -65,12 +68,12 @@ class ToxicityModel:
         words = WORD.findall(text)
         if self.terms.keys().isdisjoint(words):
             return 0.0
-        chance = math.log(len(words))
+        chance = math.log(max(1.0, len(words) * self.density))
         return sum(max(0.0, score - chance) for _, _, score in self.segments(words))
 
 
 def learn_terms(
-    spark: SparkSession, labelled: DataFrame, density: float = 0.1, surprise: float = 5.0, most: int = 50_000,
+    spark: SparkSession, labelled: DataFrame, density: float = 0.1, surprise: float = 4.0, most: int = 50_000,
 ) -> ToxicityModel:
     """Terms and log-odds from all rows of (text, toxic).
 
@@ -88,7 +91,7 @@ def learn_terms(
     )
     toxic, clean = (float(x or 0) for x in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     if not toxic or not clean:
-        return ToxicityModel({}, math.log(1 - density))
+        return ToxicityModel({}, density)
     both = F.col("toxic") + F.col("clean")
 
     def excess(seen: str, share: float) -> Column:
@@ -106,7 +109,7 @@ def learn_terms(
     }
     total = sum(often for often, _ in smoothed.values())
     terms = {word: math.log(density * often / total / usual) for word, (often, usual) in smoothed.items()}
-    return ToxicityModel({word: odds for word, odds in terms.items() if odds > 0}, math.log(1 - density))
+    return ToxicityModel({word: odds for word, odds in terms.items() if odds > 0}, density)
 
 
 def evidence(text: Column, model: ToxicityModel) -> Column:
@@ -138,7 +141,7 @@ def calibrate(labelled: DataFrame, model: ToxicityModel, rounds: int = 50) -> To
         p = 1 / (1 + np.exp(-np.clip(x @ fitted, -30, 30)))
         slope = x.T @ (toxic - rows * p) - 0.1 * fitted
         fitted = fitted + np.linalg.solve((x.T * (rows * p * (1 - p))) @ x + 0.1 * np.eye(2), slope)
-    return ToxicityModel(model.terms, model.other, *fitted.tolist())
+    return ToxicityModel(model.terms, model.density, *fitted.tolist())
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

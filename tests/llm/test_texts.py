@@ -1,11 +1,13 @@
 """Operators on texts against brute-force versions. All texts are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ def odd(spark):
 
 def operators(spark, docs):
     model = language.train([("the cat sat", "en"), ("le chat est", "fr")] * 4, epochs=1)
-    terms = toxicity.ToxicityModel({"same": 9.0}, -0.1, -2.0, 1.0)
+    terms = toxicity.ToxicityModel({"same": 9.0}, 0.1, -2.0, 1.0)
     yield docs.select(language.identify(F.col("text"), model))
     yield docs.select(toxicity.toxicity(F.col("text"), terms))
     yield docs.select(pii.personal_spans(F.col("text")))
@@ -100,6 +102,18 @@ def test_packing_keeps_every_token(spark, odd):
         assert sequence.offset.tolist() == [0, *sequence.length.cumsum()[:-1]] and sequence.length.sum() <= 64
 
 
+def test_word_tokenizer_equals_the_whole_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = jobs.tokenizer_file(jobs.WORD_TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
+    random_ = random.Random(10)
+    parts = [*"aBKéÉİßΣ漢ﬁ🙂", *" \n\t\x0b\x1c\x85\xa0\u0301\u200b\x00", *".,!?$#@_-'’12", "<|endoftext|>", "<|", "|>", "'LL", " The "]
+    texts = ["".join(random_.choice(parts) for _ in range(random_.randrange(12))) for _ in range(5000)]
+    found = packing.WordTokenizer(tokenizer.to_str()).encode(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_best_fit_decreasing_takes_the_tightest():
     random_ = random.Random(2)
     lengths = [random_.randrange(1, 100) for _ in range(500)]
@@ -180,10 +194,10 @@ def test_fingerprints_follow_the_next_document(spark, words):
 
 def test_toxic_segments_are_the_best_ones():
     random_ = random.Random(7)
-    model = toxicity.ToxicityModel({"a": 3.0171, "b": 1.1037, "c": 0.4191}, -0.7133)
+    model = toxicity.ToxicityModel({"a": 3.0171, "b": 1.1037, "c": 0.4191}, 0.51)
     for _ in range(200):
         words_ = [random_.choice("abcdefg") for _ in range(25)]
-        scores = [model.terms.get(w, model.other) for w in words_]
+        scores = [model.terms.get(w, math.log(0.49)) for w in words_]
 
         def maximal(start, end):  # by definition: the best range, then both sides of it
             ranges = [(sum(scores[i:j]), i - j, -i) for i in range(start, end) for j in range(i + 1, end + 1)]
@@ -202,7 +216,7 @@ def test_toxicity_on_held_out_documents(spark):
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     counts = jobs.toxic_documents(spark, tables).where("held_out").join(labels, "doc_id").groupBy("predicted", "toxic").count()
     found = {(r.predicted, r.toxic): r["count"] for r in counts.collect()}
-    assert found[1, 1] > 0.8 * (found[1, 1] + found[0, 1]) and found.get((1, 0), 0) <= 0.05 * found[1, 1]
+    assert found[1, 1] > 0.9 * (found[1, 1] + found[0, 1]) and found.get((1, 0), 0) <= 0.05 * found[1, 1]
 
 
 def test_patterns_match_plain_expressions():
