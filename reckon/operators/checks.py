@@ -19,7 +19,7 @@ so all requested checks of a pair are one Spark job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -57,10 +57,16 @@ def _as_list(value: str | Sequence[str] | None) -> list[str]:
     return parse_column_list(value)
 
 
-def key_counts(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    """Rows per key value, keys renamed to {prefix}0.., count to {prefix}n."""
+def key_counts(
+    df: DataFrame, keys: Sequence[str], prefix: str, flags: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Rows per key value, keys renamed to {prefix}0.., count to {prefix}n.
+
+    For each of `flags`, a column of its name counts the key's rows where it holds.
+    """
     cols = [F.col(quote(resolve(df, k))).alias(f"{prefix}{i}") for i, k in enumerate(keys)]
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(f"{prefix}n"))
+    flagged = [F.count_if(flag).alias(name) for name, flag in (flags or {}).items()]
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(f"{prefix}n"), *flagged)
 
 
 def key_join_condition(s: DataFrame, t: DataFrame, n_keys: int, null_safe: bool) -> Column:
@@ -73,42 +79,52 @@ def key_join_condition(s: DataFrame, t: DataFrame, n_keys: int, null_safe: bool)
 
 
 def joined_key_counts(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], null_safe: bool = False
+    source: DataFrame, target: DataFrame, keys: Sequence[str], null_safe: bool = False,
+    flags: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Full outer join of per-key row counts: _s0.., _sn, _t0.., _tn.
 
+    `flags` are conditions on target rows, counted per key under their names.
+
     Each side is first reduced to one row per key value, so the join sees
     each key at most once per side however skewed the data is. With plain
     equality a NULL key (part) never matches; with null_safe it matches a
     NULL on the other side.
     """
     s_keys = source.select(*[F.col(quote(resolve(source, k))) for k in keys])
-    t_keys = target.select(*[F.col(quote(resolve(target, k))) for k in keys])
+    t_keys = target.select(
+        *[F.col(quote(resolve(target, k))) for k in keys], *[flag.alias(name) for name, flag in (flags or {}).items()]
+    )
     s_keys, t_keys = harmonize(s_keys, t_keys, keys)
     s = key_counts(s_keys, keys, "_s")
-    t = key_counts(t_keys, keys, "_t")
+    t = key_counts(t_keys, keys, "_t", {name: F.col(name) for name in flags or {}})
     return s.join(t, key_join_condition(s, t, len(keys), null_safe), "full_outer")
 
 
 def key_metrics(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], null_safe: bool = False
+    source: DataFrame, target: DataFrame, keys: Sequence[str], null_safe: bool = False,
+    flags: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Row counts, repeated target keys and one-sided keys in one aggregate."""
-    j = joined_key_counts(source, target, keys, null_safe)
+    """Row counts, repeated target keys, one-sided keys and flagged target rows in one aggregate."""
+    j = joined_key_counts(source, target, keys, null_safe, flags)
     return j.agg(
         F.sum("_sn").alias("src_rows"),
         F.sum("_tn").alias("tgt_rows"),
         F.count_if(F.col("_tn") > 1).alias("dup_keys"),
         F.count_if(F.col("_tn").isNull()).alias("only_src"),
         F.count_if(F.col("_sn").isNull()).alias("only_tgt"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in flags or {}],
     )
 
 
-def target_key_metrics(target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target row count and repeated keys, from one keyed aggregate."""
-    t = key_counts(target, keys, "_t")
+def target_key_metrics(
+    target: DataFrame, keys: Sequence[str], flags: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Target row count, repeated keys and flagged rows, from one keyed aggregate."""
+    t = key_counts(target, keys, "_t", flags)
     return t.agg(
-        F.sum("_tn").alias("tgt_rows"), F.count_if(F.col("_tn") > 1).alias("dup_keys")
+        F.sum("_tn").alias("tgt_rows"), F.count_if(F.col("_tn") > 1).alias("dup_keys"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in flags or {}],
     )
 
 
@@ -145,19 +161,10 @@ def row_diff_metrics(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def target_column_metrics(
-    target: DataFrame,
-    null_columns: Sequence[str],
-    rule: str = "substring",
-    tokens: Sequence[str] | None = None,
-) -> DataFrame:
-    """Target row count and null-like row counts, in one scan."""
+def target_column_metrics(target: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
+    """Target row count and the count of rows where each flag holds, in one scan."""
     return target.agg(
-        F.count(F.lit(1)).alias("tgt_rows"),
-        *[
-            F.count_if(null_like(target, c, rule, tokens)).alias(f"null_{i}")
-            for i, c in enumerate(null_columns)
-        ],
+        F.count(F.lit(1)).alias("tgt_rows"), *[F.count_if(flag).alias(name) for name, flag in flags.items()]
     )
 
 
@@ -226,6 +233,10 @@ def validate_pair(
     list names the pair's key (case-insensitive); it also labels pair
     verdicts. data_compare aligns columns by `align` ('name' or
     'position'); with compare_trimmed text is trimmed on both sides first.
+
+    The target is read once for all checks on keys, null-like values and the
+    uniqueness of the key column, once for the uniqueness of other columns,
+    and once for data_compare.
     """
     wanted = _dedupe([normalize_check(c) for c in checks])
     key_list = _as_list(keys)
@@ -245,25 +256,33 @@ def validate_pair(
 
     parts: list[DataFrame] = []
     have: set[str] = set()
+    flags = {}
+    if NULLS in wanted:
+        flags = {f"null_{i}": null_like(target, c, null_rule, null_tokens) for i, c in enumerate(null_list)}
+    unique_metric = {c: f"uniq_{i}" for i, c in enumerate(unique_list)}
     if ONLY_SOURCE in wanted or ONLY_TARGET in wanted:
-        parts.append(key_metrics(source, target, key_list, null_safe_keys))
-        have |= {"src_rows", "tgt_rows", "dup_keys", "only_src", "only_tgt"}
-    if DUPLICATE in wanted and "dup_keys" not in have:
-        parts.append(target_key_metrics(target, key_list))
-        have |= {"tgt_rows", "dup_keys"}
+        parts.append(key_metrics(source, target, key_list, null_safe_keys, flags))
+        have |= {"src_rows", "tgt_rows", "dup_keys", "only_src", "only_tgt", *flags}
+        as_is = all(source.schema[resolve(source, k)].dataType == target.schema[resolve(target, k)].dataType for k in key_list)
+    elif DUPLICATE in wanted:
+        parts.append(target_key_metrics(target, key_list, flags))
+        have |= {"tgt_rows", "dup_keys", *flags}
+        as_is = True
+    if "dup_keys" in have and as_is and len(key_list) == 1 and key_list[0] in unique_list:
+        other = [c for c in unique_list if c != key_list[0]]
+        unique_metric = {key_list[0]: "dup_keys"} | {c: f"uniq_{i}" for i, c in enumerate(other)}
     if DATA_COMPARE in wanted:
         s, t = align_pair(source, target, align)
         if compare_trimmed:
             s, t = trim_columns(s), trim_columns(t)
         parts.append(row_diff_metrics(s, t))
         have |= {"src_rows", "tgt_rows", "diff_rows"}
-    if NULLS in wanted or "tgt_rows" not in have:
-        parts.append(
-            target_column_metrics(target, null_list if NULLS in wanted else [], null_rule, null_tokens)
-        )
+    if not have.issuperset({"tgt_rows", *flags}):
+        parts.append(target_column_metrics(target, flags))
         have.add("tgt_rows")
-    if UNIQUE in wanted:
-        parts.append(uniqueness_metrics(target, unique_list))
+    counted_alone = [c for c in unique_list if unique_metric[c] != "dup_keys"]
+    if UNIQUE in wanted and counted_alone:
+        parts.append(uniqueness_metrics(target, counted_alone))
     if COUNT in wanted and "src_rows" not in have:
         parts.append(source.agg(F.count(F.lit(1)).alias("src_rows")))
         have.add("src_rows")
@@ -276,8 +295,8 @@ def validate_pair(
             verdicts.append(Verdict(c, None, target_name, None, "tgt_rows", "dup_keys", key_label))
         elif c == UNIQUE:
             verdicts += [
-                Verdict(c, None, target_name, None, "tgt_rows", f"uniq_{i}", col)
-                for i, col in enumerate(unique_list)
+                Verdict(c, None, target_name, None, "tgt_rows", unique_metric[col], col)
+                for col in unique_list
             ]
         elif c == NULLS:
             verdicts += [

@@ -26,14 +26,17 @@ REPLICATION_CHUNK = 1024
 def replicate(df: DataFrame, count: Column | str) -> DataFrame:
     """Each row repeated `count` times (rows with count <= 0 vanish).
 
-    A row first becomes one row per chunk of copies, then each chunk expands,
-    so no array holds more than a chunk or the number of chunks.
+    A row first becomes one row per chunk of copies, the chunks are dealt out
+    to all tasks, then each one expands. No array holds more than a chunk or
+    the number of chunks, and no task makes all copies of one row.
     """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = (F.col(count) if isinstance(count, str) else count).cast("long")
     chunk = F.lit(REPLICATION_CHUNK).cast("long")
     chunks = df.withColumn("_rep_n", n).filter("_rep_n > 0").withColumn(
         "_rep_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_rep_n") - 1) / chunk)))
     )
+    chunks = chunks.repartition(tasks)
     left = F.least(chunk, F.col("_rep_n") - F.col("_rep_chunk") * chunk)
     copies = chunks.withColumn("_rep_copy", F.explode(F.sequence(F.lit(1).cast("long"), left)))
     return copies.select(*[F.col(quote(c)) for c in df.columns])

@@ -193,13 +193,19 @@ def scan_dataset_pair(
     source_path: str,
     target_format: str,
     target_path: str,
+    source_options: Mapping | None = None,
+    target_options: Mapping | None = None,
     **options,
 ) -> tuple[DataFrame, DataFrame]:
-    """Load both sides by format name; both names are checked before either is read."""
+    """Load both sides by format name; both names are checked before either is read.
+
+    `options` of load_dataset hold for both sides; those of one side (its
+    separator, schema, connection or query) go before them.
+    """
     s_fmt, t_fmt = normalize_format(source_format), normalize_format(target_format)
     return (
-        load_dataset(spark, s_fmt, source_path, **options),
-        load_dataset(spark, t_fmt, target_path, **options),
+        load_dataset(spark, s_fmt, source_path, **{**options, **(source_options or {})}),
+        load_dataset(spark, t_fmt, target_path, **{**options, **(target_options or {})}),
     )
 
 

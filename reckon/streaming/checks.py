@@ -2,7 +2,7 @@
 
 The target is read with `readStream` from a folder of files; the source is a
 fixed dataset. Running state (row counts, per-key counts, per-row counts)
-lives in Spark's state store under the query's checkpoint folder, so a
+lives in Spark's state store, backed by RocksDB, under the query's checkpoint folder, so a
 stopped and restarted query neither skips nor double-counts a file.
 
 Results go to an epoch log: every micro-batch writes its output to a new
@@ -32,6 +32,8 @@ from reckon.operators.evidence import replicate
 from reckon.operators.verdicts import VERDICT_COLUMNS, status_of
 
 COMMIT_SCHEMA = "epoch long, attempt string"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_target_stream(
@@ -72,7 +74,12 @@ def run_to_completion(
     checkpoint_dir: str,
     name: str | None = None,
 ) -> None:
-    """Process everything available now, then stop; progress is kept in checkpoint_dir."""
+    """Process everything available now, then stop; progress is kept in checkpoint_dir.
+
+    State lies in RocksDB on the executors' disks, not in their memory, as it
+    holds every distinct key or row. A query keeps the settings of its start,
+    so the session gets its own store setting back at once.
+    """
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(publish)
@@ -81,7 +88,13 @@ def run_to_completion(
     )
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.start()
+    finally:
+        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -427,3 +427,15 @@ def test_variants_compare_as_json(spark):
     t = spark.sql("""SELECT 1 AS k, parse_json('{"a": 1}') AS v UNION ALL SELECT 2, parse_json('[1, 3]')""")
     assert failed(checks.data_compare(s, t, "k"))[("data_compare", "k")] == 2
     assert [r.k for r in cells.cell_diff(s, t, "k").collect()] == [2]
+
+
+def test_one_reading_of_the_target_serves_keys_nulls_and_the_unique_key(spark):
+    source = spark.createDataFrame([(1, "a"), (2, None), (2, "b"), (None, "c")], "id int, name string")
+    target = spark.createDataFrame([(2, None), (2, ""), (3, "b"), (None, "x"), (None, "y")], "id int, name string")
+    asked = dict(keys="id", null_columns="name,id", unique_columns="id,name")
+    names = ["duplicate_check", "uniqueness_check", "null_value_check", "records_present_only_in_source", "records_present_only_in_target"]
+    for frame in (target, target.limit(0)):
+        together = checks.validate_pair(source, frame, names, **asked).collect()
+        alone = [r for n in names for r in checks.validate_pair(source, frame, [n], **asked).collect()]
+        found = lambda rows: sorted((r.check_type, r.column_name, r.failed_count, r.target_rows or 0) for r in rows)
+        assert found(together) == found(alone)

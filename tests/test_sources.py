@@ -25,6 +25,18 @@ def test_unknown_format_rejected(spark):
         readers.scan_dataset_pair(spark, "JSON", "/nowhere", "excel", "/nowhere")
 
 
+def test_each_side_of_a_pair_has_its_own_options(spark):
+    df = spark.createDataFrame([("1", "x;y"), ("2", "z|w")], "id string, name string")
+    bars, semicolons = folder(spark), folder(spark)
+    write_dataset(df, "csv", bars, sep="|")
+    write_dataset(df, "csv", semicolons, sep=";")
+    source, target = readers.scan_dataset_pair(
+        spark, "csv", bars, "CSV", semicolons, {"sep": "|"}, {"sep": ";", "schema": "id int, name string"}
+    )
+    assert sorted(map(tuple, source.collect())) == [("1", "x;y"), ("2", "z|w")]
+    assert sorted(map(tuple, target.collect())) == [(1, "x;y"), (2, "z|w")]
+
+
 def test_csv_keeps_spaces_and_reads_empty_as_null(spark):
     df = spark.createDataFrame([(" a ", ""), ("b,c", None), ('q"t', "x")], "p string, q string")
     path = folder(spark)
