@@ -126,6 +126,12 @@ def near_links(fingerprints: DataFrame, distance: int, parts: int = 2) -> DataFr
     )
 
 
+def components(spark: SparkSession, distinct: DataFrame, distance: int, parts: int) -> DataFrame:
+    """Distinct fingerprints with `component`, the same for all that near ones join."""
+    joined = connected_components(spark, near_links(distinct, distance, parts)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(joined, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(
     spark: SparkSession, documents: DataFrame, words: int = 4, distance: int = 4, parts: int = 2,
 ) -> DataFrame:
@@ -138,10 +144,28 @@ def near_duplicates(
     With `parts` = 1 the variants are those of the whole fingerprint.
     """
     marked = stored(spark, documents.select("doc_id", fingerprint(F.col("text"), words).alias("fingerprint")), "simhash")
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    joined = connected_components(spark, near_links(distinct, distance, parts)).withColumnRenamed("node", "fingerprint")
-    groups = distinct.join(joined, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    groups = components(spark, marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), distance, parts)
     named = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return marked.join(
         groups.join(named, "component").select("fingerprint", "component_id"), "fingerprint"
     ).select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(
+    spark: SparkSession, documents: DataFrame, words: int = 4, distance: int = 4, parts: int = 2,
+) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns.
+
+    It is the row with the smallest doc_id, then with the smallest hash of its
+    text; rows without a doc_id come last. Different texts stay, also where
+    they share a doc_id or have none.
+    """
+    text_hash = F.xxhash64("text")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_hash.alias("text_hash"))
+    marked = documents.select(order.alias("row"), fingerprint(F.col("text"), words).alias("fingerprint"))
+    distinct = stored(spark, marked.groupBy("fingerprint").agg(F.min("row").alias("row")), "simhash")
+    first = components(spark, distinct, distance, parts).groupBy("component").agg(F.min("row").alias("row"))
+    first = first.select(F.col("row.doc_id").alias("first_id"), F.col("row.text_hash").alias("first_hash"))
+    hashed = documents.withColumn("first_hash", text_hash)
+    found = hashed.join(first, hashed["doc_id"].eqNullSafe(first["first_id"]) & (hashed["first_hash"] == first["first_hash"]), "left_semi")
+    return found.dropDuplicates(["doc_id", "first_hash"]).drop("first_hash")

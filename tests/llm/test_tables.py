@@ -63,3 +63,14 @@ def test_pipeline_stages_keep_the_columns(spark, odd_dir):
         assert 0.85 * before < docs.count() <= before
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd_dir)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_near_duplicates_go_by_text_not_by_id(spark):
+    random_ = random.Random(3)
+    texts = [" ".join(str(random_.randrange(10**6)) for _ in range(40)) for _ in range(30)]
+    rows = [(None, t, i) for i, t in enumerate(texts[:20])] + [(7, t, i) for i, t in enumerate(texts[20:], 20)]
+    copies = [(None, texts[0], 0), (3, texts[1], 1), (7, texts[25], 25), (9, texts[25], 25)]
+    docs = spark.createDataFrame(rows + copies, "doc_id long, text string, number long").repartition(3)
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.number for r in found) == list(range(30))
+    assert {r.number: r.doc_id for r in found} == {i: 3 if i == 1 else None if i < 20 else 7 for i in range(30)}
