@@ -44,6 +44,15 @@ visa <card>4000 0012 3456 7899</> expires 04/29
 charge <card>5100000012345678</> please
 the account <card>5100 0000 1234 5678</> was billed
 amex <card>3700 000000 12345</> on file
+<phone>212-555-0119</> <phone>646-555-0100</> <phone>303-555-0170</>
+<phone>(212) 555-0142</> <phone>(415) 555-0126</> <phone>(646) 555-0100</>
+<phone>555-0187</> <phone>555-0102</> <phone>555-0133</>
+<phone>0171 5550143</> <phone>0171 5550126</>
+<phone>415.555.0133</> <phone>(303) 555 0170</> <phone>(303) 555 0171</>
+<card>4000 0012 3456 7899</> <card>5100 0000 1234 5678</>
+<card>4000-0012-3456-7899</> <card>4000001234567899</> <card>5100000012345678</>
+<email>root@server1</> <email>sales@intranet</> <email>jo.doe@localhost</>
+<ip>10.0.0.7:8080</> <ip>192.0.2.14/24</> <ip>198.51.100.23:443</>
 login from <ip>10.0.0.7:8080</> failed
 host <ip>192.0.2.14/24</> is down
 ping <ip>198.51.100.23:443</> twice
@@ -150,7 +159,11 @@ def may_be_personal(word: str) -> bool:
 
 @dataclass
 class ShapeField:
-    """Weights of the conditional random field; label 0 is 'none of the kinds'."""
+    """Weights of the conditional random field.
+
+    Label 0 is 'none of the kinds'. Each kind has two more: an odd label for
+    the first word of an item, and the next even one for its later words.
+    """
 
     known: dict[str, int]
     emission: np.ndarray
@@ -195,7 +208,8 @@ def labelled_words(example: str) -> tuple[list[str], list[int]]:
     for kind, inside, plain in MARKED.findall(example):
         new = inside.split() if kind else [plain]
         words += new
-        labels += [KINDS.index(kind) + 1 if kind else 0] * len(new)
+        first = 2 * KINDS.index(kind) + 1 if kind else 0
+        labels += [first] + [first + 1] * (len(new) - 1)
     return words, labels
 
 
@@ -205,7 +219,7 @@ def trained_field(rounds: int = 150, rate: float = 0.1, penalty: float = 0.02) -
     table = [labelled_words(e) for e in EXAMPLES]
     size = max(len(words) for words, _ in table)
     known: dict[str, int] = {"": 0}
-    count = len(KINDS) + 1
+    count = 2 * len(KINDS) + 1
     ids = np.zeros((len(table), size, 6), int)
     truth = np.zeros((len(table), size), int)
     allowed = np.full((len(table), size, count), -1e9)
@@ -265,13 +279,14 @@ def find_spans(texts: list[str], field: ShapeField) -> list[list[Span]]:
             at = end + 1
     for (number, tokens), labels in zip(places, field.decode(runs)):
         taken = [(s[0], s[1]) for s in found[number] if s[3] and s[0] < tokens[-1].end() and s[1] > tokens[0].start()]
-        cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(labels)]
+        begins = (labels[1:] % 2 == 1) | ((labels[1:] + 1) // 2 != (labels[:-1] + 1) // 2)
+        cuts = [0, *(np.flatnonzero(begins) + 1).tolist(), len(labels)]
         for a, b in zip(cuts, cuts[1:]):
             start, end = tokens[a].start(), tokens[b - 1].end()
             inside = texts[number][start:end]
             start += len(inside) - len(inside.lstrip(".,;:!?\"'<>[]"))
             end -= len(inside) - len(inside.rstrip(".,;:!?\"'<>[]"))
-            kind = int(labels[a]) - 1
+            kind = (int(labels[a]) + 1) // 2 - 1
             if kind < 0 or start >= end or any(start < y and x < end for x, y in taken):
                 continue
             if plausible(texts[number][start:end], kind):

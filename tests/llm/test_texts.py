@@ -239,6 +239,14 @@ def test_the_field_adds_what_patterns_miss(spark):
     assert masked == "call <phone> or <phone> in 2020, version 5.6"
 
 
+@pytest.mark.parametrize("text", [  # invented numbers
+    "212-555-0119\n646-555-0100", "(212) 555-0142\n(415) 555-0126\n(646) 555-0100", "+1 212-555-0119\n646-555-0100", "555-0187\n555-0102\n555-0133",
+])
+def test_each_number_of_a_list_is_found(text):
+    spans = pii.find_spans([text], pii.trained_field())[0]
+    assert [(text[a:b], pii.KINDS[kind]) for a, b, kind, _ in spans] == [(line, "phone") for line in text.split("\n")]
+
+
 @pytest.mark.parametrize("parts", [1, 2])
 def test_near_fingerprints_are_linked(spark, parts):
     random_ = random.Random(9)
