@@ -5,7 +5,8 @@ so: at each word whose hash is the least among its neighbours. A passage that
 stands inside different lines is then cut alike in all of them. Equal parts
 form a class at once. Parts that share one of a few minimal hashes of their
 five-word shingles are compared by exact Jaccard similarity, and links of 0.8
-or more join their classes. Runs of repeated parts make up a passage.
+or more join their classes. Where many parts share a hash, their rarest shingles
+tell which of them to compare. Runs of repeated parts make up a passage.
 """
 
 from __future__ import annotations
@@ -154,25 +155,55 @@ def parts(documents: DataFrame, hashes: int, columns: str) -> DataFrame:
     return texts.mapInArrow(cut, ", ".join(f"{name} {kinds[name][0]}" for name in names))
 
 
+def rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """(shingle, part, size, place): the rarest shingles of each part.
+
+    Shingles are placed by how few parts hold them. Two parts that are alike
+    enough share one of these; shingles of one part alone are left out.
+    """
+    each = sets.select("part", F.size("own").alias("size"), F.explode("own").alias("shingle"))
+    often = each.groupBy("shingle").agg(F.count("*").alias("parts")).where("parts > 1")
+    shared = each.join(often, "shingle").groupBy("part", "size").agg(F.array_sort(F.collect_list(F.struct("parts", "shingle"))).alias("shared"))
+    placed = shared.select("part", "size", (F.col("size") - F.size("shared") + 1).alias("first"), F.posexplode("shared").alias("at", "found"))
+    placed = placed.select(F.col("found.shingle").alias("shingle"), "part", "size", (F.col("first") + F.col("at")).alias("place"))
+    return placed.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1)
+
+
 def near_parts(documents: DataFrame, classes: DataFrame, hashes: int, similarity: float) -> DataFrame:
-    """(a, b): links between different parts whose shingles are alike enough.
+    """(a, b): links that join all parts that share a minimal hash and are alike enough.
 
-    A part is compared with the smallest part that shares a minimal hash.
+    Each part is compared with the smallest one that shares a minimal hash.
+    Where that leaves parts unlinked, all that share the hash are compared by
+    their rarest shingles, unless links join them already.
     """
-    meeting = F.explode(F.array(*[F.struct(F.lit(i).alias("hash"), F.col(f"least{i}").alias("value")) for i in range(hashes)]))
-    pairs = (
-        classes.select("part", meeting.alias("met"))
-        .withColumn("other", F.min("part").over(Window.partitionBy("met")))
-        .where("part != other").select("part", "other").distinct()
-    )
     spark = documents.sparkSession
-    pairs = stored(spark, pairs, "near-parts")
-    wanted = pairs.select("part").union(pairs.select("other")).distinct()
-    sets = parts(documents, hashes, "part shingles").join(wanted, "part").groupBy("part").agg(F.first("shingles").alias("own"))
-    sets = stored(spark, sets, "near-shingles")
-    both = pairs.join(sets, "part").join(sets.toDF("other", "others"), "other")
-    jaccard = F.size(F.array_intersect("own", "others")) / F.size(F.array_union("own", "others"))
-    return both.where(jaccard >= similarity).select(F.col("part").alias("a"), F.col("other").alias("b"))
+    meeting = F.explode(F.array(*[F.struct(F.lit(i).alias("hash"), F.col(f"least{i}").alias("value")) for i in range(hashes)]))
+    met = classes.select("part", meeting.alias("met"))
+    smallest = met.groupBy("met").agg(F.min("part").alias("other"), F.max("part").alias("last")).where("other != last").drop("last")
+    met = stored(spark, met.join(smallest, "met"), "near-parts")
+    sets = parts(documents, hashes, "part shingles").join(met.select("part").distinct(), "part")
+    sets = stored(spark, sets.groupBy("part").agg(F.array_distinct(F.first("shingles")).alias("own")), "near-shingles")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sets, "part").join(sets.toDF("other", "others"), "other")
+        shared = F.size(F.array_intersect("own", "others"))
+        jaccard = shared / (F.size("own") + F.size("others") - shared)
+        return both.where(jaccard >= similarity).select("part", "other")
+
+    links = stored(spark, alike(met.where("part != other").select("part", "other").distinct()), "near-links")
+    unlinked = met.where("part != other").join(links, ["part", "other"], "left_anti").select("met").distinct()
+    crowd = sets.join(met.join(unlinked, "met").select("part").distinct(), "part")
+    groups = connected_components(spark, links).toDF("part", "cluster")
+    rare = rare_shingles(crowd, similarity).join(groups, "part", "left").withColumn("cluster", F.coalesce("cluster", "part"))
+    rare = stored(spark, rare, "rare-shingles")
+    home = rare.groupBy("shingle").agg(F.min("cluster").alias("home"), F.max("cluster").alias("last")).where("home != last").drop("last")
+    rare = rare.join(home, "shingle")
+    a, b = rare.where("cluster != home").alias("a"), rare.alias("b")
+    most = F.least(F.expr("a.size - a.place"), F.expr("b.size - b.place")) + 1  # shingles both can share from here on
+    enough = most >= F.expr("a.size + b.size") * (similarity / (1 + similarity)) - 1e-9
+    pairs = a.join(b, F.expr("a.shingle = b.shingle AND a.cluster != b.cluster") & enough)
+    pairs = pairs.select(F.expr("least(a.part, b.part)").alias("part"), F.expr("greatest(a.part, b.part)").alias("other")).distinct()
+    return links.union(alike(pairs)).toDF("a", "b")
 
 
 def repeated_passages(

@@ -161,6 +161,22 @@ def test_passages_inside_other_lines(spark, words):
         assert len(set(span) - {*shared[doc_id % 20].split(), "changed"}) <= 0.2 * len(span)
 
 
+def test_alike_parts_meet_beside_unrelated_ones(spark, words):
+    random_ = random.Random(12)
+    pairs = []
+    for i in range(40):  # all hold one phrase; two of each number are alike
+        own = [f"w{i}x{random_.choice(words)}" for _ in range(30)]
+        pairs += [(2 * i, " ".join(["all", "of", "them", "hold", "this", *own])), (2 * i + 1, " ".join(["all", "of", "them", "hold", "this", *own, "end"]))]
+    docs = spark.createDataFrame(pairs, "doc_id long, text string")
+    found = passages.parts(docs, 1, "doc_id part shingles").where(F.size("shingles") > 0)
+    one_line = found.groupBy("part").agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
+    classes = one_line.select("part", F.lit(1).cast("long").alias("least0"))  # as if the phrase were the least of all
+    sets = {r.part: set(r.shingles) for r in one_line.collect()}
+    near = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    links = passages.near_parts(docs, classes, 1, 0.8).collect()
+    assert len(near) > 10 and {(min(r), max(r)) for r in links} == near
+
+
 def test_least_around():
     values = np.random.default_rng(1).integers(0, 50, 300).astype(np.uint64)
     found = passages.least_around(values, 8)
