@@ -1,6 +1,7 @@
 """Passages that repeat across documents, found by MinHash of paragraphs.
 
-A paragraph is a line. Long ones are also cut where the words themselves say
+A paragraph is a line, or several in a row that have under five words each, as
+in lists and verse. Long ones are also cut where the words themselves say
 so: at each word whose hash is the least among its neighbours. A passage that
 stands inside different lines is then cut alike in all of them. Equal parts
 form a class at once. Parts that share one of a few minimal hashes of their
@@ -80,6 +81,27 @@ def least_around(values: np.ndarray, reach: int) -> np.ndarray:
     return values == least
 
 
+def line_starts(text: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Whether each word starts a line; neighbouring lines under SHINGLE words are one."""
+    first = np.ones(len(text), bool)
+    first[1:] = (text[1:] != text[:-1]) | (line[1:] != line[:-1])
+    begin = np.flatnonzero(first)
+    short = np.diff(np.append(begin, len(text))) < SHINGLE
+    goes_on = short[1:] & short[:-1] & (text[begin[1:]] == text[begin[:-1]])
+    first[begin[1:][goes_on]] = False
+    return first
+
+
+def spaced(cut: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The cuts; where they follow each other in a line within SHINGLE words, every fifth."""
+    at = np.flatnonzero(cut)
+    order = np.arange(len(at))
+    far = (np.diff(at, prepend=-SHINGLE) >= SHINGLE) | (np.diff(np.cumsum(first)[at], prepend=0) > 0)
+    kept = np.zeros(len(cut), bool)
+    kept[at[(order - np.maximum.accumulate(np.where(far, order, 0))) % SHINGLE == 0]] = True
+    return kept
+
+
 def parts_of(block: list[bytes], hashes: int) -> dict[str, np.ndarray]:
     """The parts of all texts: text number, place in it, words, hashes, shingles."""
     data, text_ends = joined(block)
@@ -89,10 +111,9 @@ def parts_of(block: list[bytes], hashes: int) -> dict[str, np.ndarray]:
     words = range_hashes(BYTE_VALUES[data], starts, ends)
     text = np.searchsorted(text_ends, starts, "right") - 1
     line = np.cumsum(data == 10)[starts]
-    first = np.ones(len(words), bool)
-    first[1:] = (text[1:] != text[:-1]) | (line[1:] != line[:-1])
+    first = line_starts(text, line)
     before = np.concatenate([words[:1], words[:-1]])
-    cut = first | least_around(mixed(before * np.uint64(3) + words), REACH)
+    cut = first | spaced(least_around(mixed(before * np.uint64(3) + words), REACH), first)
     begin = np.flatnonzero(cut)
     end = np.append(begin[1:], len(words))
     kept = end - begin >= SHINGLE

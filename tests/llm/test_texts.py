@@ -161,6 +161,17 @@ def test_passages_inside_other_lines(spark, words):
         assert len(set(span) - {*shared[doc_id % 20].split(), "changed"}) <= 0.2 * len(span)
 
 
+def test_passages_of_short_lines_and_repeated_words(spark, words):
+    random_ = random.Random(13)
+    menu = "\n".join(sentence(random_, words, 1 + i % 4) for i in range(40))
+    chorus = "la di da " * 30
+    rows = [(2 * i + j, f"{sentence(random_, words, 3)}\n{shared}\n{sentence(random_, words, 2)}") for i in range(2) for j, shared in enumerate([menu, chorus])]
+    rows.append((9, "\n".join(sentence(random_, words, 3) for _ in range(30))))
+    found = passages.repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    assert set(found.doc_id) == {0, 1, 2, 3}
+    assert found.groupby("doc_id").words.sum().min() >= 60
+
+
 def test_alike_parts_meet_beside_unrelated_ones(spark, words):
     random_ = random.Random(12)
     pairs = []
