@@ -3,7 +3,8 @@
 A paragraph is a line, or several in a row that have under five words each, as
 in lists and verse. Long ones are also cut where the words themselves say
 so: at each word whose hash is the least among its neighbours. A passage that
-stands inside different lines is then cut alike in all of them. Equal parts
+stands inside different lines is then cut alike in all of them. Lines are also
+compared whole, so one changed word does not hide them. Equal parts
 form a class at once. Parts that share one of a few minimal hashes of their
 five-word shingles are compared by exact Jaccard similarity, and links of 0.8
 or more join their classes. Where many parts share a hash, their rarest shingles
@@ -116,8 +117,13 @@ def parts_of(block: list[bytes], hashes: int) -> dict[str, np.ndarray]:
     cut = first | spaced(least_around(mixed(before * np.uint64(3) + words), REACH), first)
     begin = np.flatnonzero(cut)
     end = np.append(begin[1:], len(words))
+    line_begin = np.flatnonzero(first)
+    line_end = np.append(line_begin[1:], len(words))
+    several = np.diff(np.searchsorted(begin, np.append(line_begin, len(words)))) > 1
+    whole = np.repeat([False, True], [len(begin), several.sum()])
+    begin, end = np.append(begin, line_begin[several]), np.append(end, line_end[several])
     kept = end - begin >= SHINGLE
-    begin, end = begin[kept], end[kept]
+    begin, end, whole = begin[kept], end[kept], whole[kept]
     shingles = words.copy()
     for i in range(1, SHINGLE):
         shingles[:-i] = shingles[:-i] * np.uint64(MULTIPLIER) + words[i:]
@@ -131,9 +137,10 @@ def parts_of(block: list[bytes], hashes: int) -> dict[str, np.ndarray]:
     ]
     characters = np.cumsum(np.concatenate([[0], (data & 0xC0) != 0x80]))
     origin = characters[text_ends[text[begin]]]
+    before = np.searchsorted(text, text[begin], "left")
     return {
         "text": text[begin], "start": characters[starts[begin]] - origin, "end": characters[ends[end - 1]] - origin,
-        "words": end - begin, "part": range_hashes(words, begin, end), "offsets": offsets, "shingles": inside,
+        "first": begin - before, "last": end - before, "whole": whole, "part": range_hashes(words, begin, end), "offsets": offsets, "shingles": inside,
         **{f"least{i}": values for i, values in enumerate(least)},
     }
 
@@ -141,13 +148,14 @@ def parts_of(block: list[bytes], hashes: int) -> dict[str, np.ndarray]:
 def parts(documents: DataFrame, hashes: int, columns: str) -> DataFrame:
     """The named columns of every part of five words or more of all texts.
 
-    doc_id and text_hash tell the document, `number` counts its parts, start
-    and end are code points. `part` is the hash of its words, least0 and so on
+    doc_id and text_hash tell the document, start and end are code points,
+    first and last count words (last exclusive). `whole` marks lines that are
+    cut into other parts too. `part` is the hash of its words, least0 and so on
     are its minimal hashes, `shingles` are the hashes of its shingles.
     """
     kinds = {
-        "doc_id": ("long", pa.int64()), "text_hash": ("long", pa.int64()), "number": ("int", pa.int32()),
-        "start": ("int", pa.int32()), "end": ("int", pa.int32()), "words": ("int", pa.int32()),
+        "doc_id": ("long", pa.int64()), "text_hash": ("long", pa.int64()), "whole": ("int", pa.int32()),
+        "start": ("int", pa.int32()), "end": ("int", pa.int32()), "first": ("int", pa.int32()), "last": ("int", pa.int32()),
         "part": ("long", pa.int64()), "shingles": ("array<long>", pa.list_(pa.int64())),
         **{f"least{i}": ("long", pa.int64()) for i in range(hashes)},
     }
@@ -159,9 +167,7 @@ def parts(documents: DataFrame, hashes: int, columns: str) -> DataFrame:
             at = 0
             for block in text_blocks(batch.column(2), 1 << 20):
                 found = parts_of(block, hashes)
-                text = found["text"]
-                rows = pa.array(text + at)
-                found["number"] = np.arange(len(text)) - np.searchsorted(text, text, "left")
+                rows = pa.array(found["text"] + at)
                 made = {name: batch.column(i).take(rows) for i, name in enumerate(("doc_id", "text_hash"))}
                 for name in names:
                     if name == "shingles":
@@ -234,7 +240,8 @@ def repeated_passages(
 
     Returns doc_id, text_hash, start, end (code points, end exclusive), words,
     clusters and kept. `clusters` are the classes of its parts, the same
-    wherever they stand. `kept` is true in the smallest doc_id that has them.
+    wherever they stand. `kept` is true in the smallest doc_id that has them
+    outside of lines that go as a whole.
     Repeats within one document only, and rows that repeat a doc_id, are no
     repeats. A NULL text has no passage. Of `documents`, doc_id and text are
     read.
@@ -254,12 +261,22 @@ def repeated_passages(
     near = near.select("part", "cluster").join(ends, "cluster").select("part", "cluster", "first_id", "last_id")
     exact = bounds.join(joined_parts, "part", "left_anti").select("part", F.col("part").alias("cluster"), "first_id", "last_id")
     repeated = near.union(exact).where("first_id != last_id").drop("last_id")
-    places = parts(documents, hashes, "doc_id text_hash number start end words part").join(repeated, "part")
-    kept = (F.col("doc_id") == F.col("first_id")).alias("kept")
-    run = F.col("number") - F.dense_rank().over(Window.partitionBy("doc_id", "text_hash", "kept").orderBy("number"))
+    places = parts(documents, hashes, "doc_id text_hash start end first last whole part").join(repeated, "part")
+    # What lies in a line that goes as a whole is kept elsewhere.
+    earlier = Window.partitionBy("doc_id", "text_hash").orderBy("first", F.desc("whole")).rowsBetween(Window.unboundedPreceding, 0)
+    gone = F.max(F.when((F.col("whole") == 1) & (F.col("doc_id") != F.col("first_id")), F.col("last"))).over(earlier)
+    places = stored(spark, places.withColumn("gone", F.coalesce(gone >= F.col("last"), F.lit(False))).drop("first_id"), "places")
+    left = places.where("NOT gone").groupBy("cluster").agg(F.min("doc_id").alias("first_id"))
+    places = places.join(left, "cluster", "left").withColumn("kept", ~F.col("gone") & (F.col("doc_id") == F.col("first_id")))
+    # Up to four words between repeated parts are no part of their own and go with them.
+    in_order = Window.partitionBy("doc_id", "text_hash", "kept").orderBy("first", F.desc("last"))
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("first") - reached >= SHINGLE, F.lit(True)).cast("int")
     return (
-        places.select("*", kept).withColumn("run", run).groupBy("doc_id", "text_hash", "kept", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
+        places.withColumn("begins", begins)
+        .withColumn("run", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "text_hash", "kept", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("last") - F.min("first")).alias("words"),
              F.collect_set("cluster").alias("clusters"))
         .where(F.col("words") >= least_words)
         .select("doc_id", "text_hash", "start", "end", "words", "clusters", "kept")

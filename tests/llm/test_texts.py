@@ -161,6 +161,18 @@ def test_passages_inside_other_lines(spark, words):
         assert len(set(span) - {*shared[doc_id % 20].split(), "changed"}) <= 0.2 * len(span)
 
 
+def test_a_paragraph_with_one_changed_word_is_found_whole(spark, words):
+    random_ = random.Random(14)
+    rows = []
+    for i in range(20):
+        own = sentence(random_, words, 51).split()
+        rows += [(i, " ".join(own)), (100 + i, "\n".join([sentence(random_, words, 20), " ".join([*own[:25], "changed", *own[26:]]), sentence(random_, words, 20)]))]
+    found = passages.repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string")).where("NOT kept").collect()
+    texts = dict(rows)
+    whole = [r for r in found if texts[r.doc_id][r.start : r.end] == texts[r.doc_id].split("\n")[1]]
+    assert len(whole) >= 18 and len(found) <= 20  # two minimal hashes let 96% of such pairs meet
+
+
 def test_passages_of_short_lines_and_repeated_words(spark, words):
     random_ = random.Random(13)
     menu = "\n".join(sentence(random_, words, 1 + i % 4) for i in range(40))
