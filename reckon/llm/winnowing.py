@@ -2,7 +2,9 @@
 
 Every run of `gram` characters is hashed. In every window of hashes the least
 one is kept, the rightmost if several are equal, with its position. Texts
-that share a passage of gram + window - 1 characters share a kept hash.
+that share a passage of gram + window - 1 characters share a kept hash. The
+first windows grow from one hash, so texts that start with the same `gram`
+characters share one too, however short they are.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 32
-WINDOW = 64
+GRAM = 8
+WINDOW = 16
 LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -41,11 +43,13 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarra
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     least = (hashes & ~LOW) | (LOW - np.arange(len(hashes), dtype=np.uint64))  # later ones are smaller
     width, window = 1, min(window, len(least))
+    growing = np.minimum.accumulate(least[: window - 1])
     while 2 * width <= window:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     if width < window:
         least = np.minimum(least[: width - window], least[window - width :])
+    least = np.concatenate([growing, least])
     kept = least[np.concatenate([[True], least[1:] != least[:-1]])]
     return (kept >> np.uint64(32)).astype(np.uint32), (LOW - (kept & LOW)).astype(np.int32)
 
@@ -103,7 +107,8 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 
     The edited text is the document with its last half replaced by the start
     of the next document in ascending doc_id; the last is followed by the
-    first. A NULL text is ''. Rows that repeat a doc_id follow each other in
+    first. Under 16 characters, half a text is shorter than a gram, and
+    near_edited may be 0. A NULL text is ''. Rows that repeat a doc_id follow each other in
     the order of their texts' hashes; a NULL doc_id comes first. Fingerprints
     are 32-bit hashes, most significant byte first, in order of `positions`.
     Texts travel once, to the run of their neighbours.

@@ -231,6 +231,14 @@ def test_fingerprints_follow_the_next_document(spark, words):
         assert found.edited_sha256[own] == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_short_texts_are_like_their_edited_text(spark, words):
+    random_ = random.Random(15)
+    rows = [(i, sentence(random_, words, 40)[: 16 + i % 180]) for i in range(720)]
+    found = winnowing.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    assert found.near_edited.min() > 0
+    assert (found.near_edited > found.near_next).all()
+
+
 def test_toxic_segments_are_the_best_ones():
     random_ = random.Random(7)
     model = toxicity.ToxicityModel({"a": 3.0171, "b": 1.1037, "c": 0.4191}, 0.51)
