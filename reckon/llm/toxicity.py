@@ -73,14 +73,14 @@ class ToxicityModel:
 
 
 def learn_terms(
-    spark: SparkSession, labelled: DataFrame, density: float = 0.1, surprise: float = 4.0, most: int = 50_000,
+    spark: SparkSession, labelled: DataFrame, density: float = 0.1, surprise: float = 4.0,
 ) -> ToxicityModel:
     """Terms and log-odds from all rows of (text, toxic).
 
     A word counts once a document. `density` is the share of terms in a toxic
     passage. A word is a term if its split between toxic and clean documents
     lies `surprise` standard deviations from chance (the signed root of its
-    deviance). `most` bounds the size of the model, keeping the surest terms.
+    deviance).
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     counts = stored(
@@ -101,7 +101,7 @@ def learn_terms(
     surest = (
         counts.where(F.col("toxic") > both * share)
         .withColumn("surprise", F.sqrt(2 * (excess("toxic", share) + excess("clean", 1 - share))))
-        .where(F.col("surprise") >= surprise).orderBy(F.desc("surprise"), "word").limit(most).collect()
+        .where(F.col("surprise") >= surprise).orderBy(F.desc("surprise"), "word").collect()
     )
     # Dirichlet priors: one document's worth of each word, spread as in all documents.
     smoothed = {

@@ -258,6 +258,14 @@ def test_toxic_segments_are_the_best_ones():
         assert [round(s, 6) for _, _, s in model.segments(words_)] == maximal(0, 25)
 
 
+def test_every_surprising_word_is_a_term(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    listed = lambda kind: " ".join(f"{kind}{i}".translate(letters) for i in range(51_000))
+    rows = [(listed("x"), 1, 4), (listed("y"), 0, 36)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int, copies int").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    assert len(toxicity.learn_terms(spark, labelled.select("text", "toxic")).terms) == 51_000
+
+
 def test_toxicity_on_held_out_documents(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
