@@ -47,3 +47,22 @@ def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """Rows of plain values as an Arrow batch."""
     columns = list(zip(*rows)) if rows else [[] for _ in schema]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def each_row(batches: Iterator[pa.RecordBatch], size: int = 1000) -> Iterator[tuple]:
+    """The rows of all batches, of which `size` at a time become Python values."""
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            yield from zip(*(c.to_pylist() for c in batch.slice(start, size).columns))
+
+
+def row_batches(rows: Iterator[tuple], schema: pa.Schema, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Rows of plain values as Arrow batches of about `limit` bytes."""
+    ready, size = [], 0
+    for row in rows:
+        ready.append(row)
+        size += 50 + sum(len(value) for value in row if isinstance(value, (str, bytes, list)))
+        if size > limit:
+            yield record_batch(ready, schema)
+            ready, size = [], 0
+    yield record_batch(ready, schema)
