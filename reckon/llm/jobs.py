@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon.jobs import read_table
-from reckon.llm import language, neighbours, packing, passages, pieces, pii, simhash, toxicity, warc, winnowing
+from reckon.llm import (
+    forest, language, neighbours, packing, passages, pieces, pii, simhash, sources, toxicity, warc, winnowing,
+)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -113,3 +115,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that several documents share, and the document that keeps each."""
     return passages.repeated_passages(spark, read_table(spark, tables_dir, "documents")).drop("text_hash")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that share 85% of their shingles, and the one to keep of each group."""
+    return forest.similar_documents(spark, read_table(spark, tables_dir, "documents"), percent=85)
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the vocabulary of every source departs from others of its language."""
+    return sources.source_divergences(spark, read_table(spark, tables_dir, "documents"))
