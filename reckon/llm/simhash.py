@@ -71,6 +71,11 @@ def variant_masks(distance: int, parts: int) -> list[tuple[int, int, int]]:
     ]
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits of signed 64-bit numbers, the sign bit included."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def spanning_links(values: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
     """Links that connect what chains of near values connect, one a value.
 
@@ -81,7 +86,7 @@ def spanning_links(values: np.ndarray, distance: int) -> Iterator[tuple[int, int
         reached, values = [values[0]], values[1:]
         while reached and len(values):
             value = reached.pop()
-            near = np.bitwise_count(values ^ value) <= distance
+            near = differing_bits(values, value) <= distance
             for other in values[near]:
                 yield int(value), int(other)
                 reached.append(other)
@@ -112,7 +117,7 @@ def near_links(fingerprints: DataFrame, distance: int, parts: int = 2) -> DataFr
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
         sizes = ends - starts
         pair = starts[sizes == 2]
-        pair = pair[np.bitwise_count(values[pair] ^ values[pair + 1]) <= distance]
+        pair = pair[differing_bits(values[pair], values[pair + 1]) <= distance]
         more = [
             link for start, end in zip(starts[sizes > 2], ends[sizes > 2])
             for link in spanning_links(values[start:end], distance)
@@ -166,6 +171,5 @@ def without_near_duplicates(
     distinct = stored(spark, marked.groupBy("fingerprint").agg(F.min("row").alias("row")), "simhash")
     first = components(spark, distinct, distance, parts).groupBy("component").agg(F.min("row").alias("row"))
     first = first.select(F.col("row.doc_id").alias("first_id"), F.col("row.text_hash").alias("first_hash"))
-    hashed = documents.withColumn("first_hash", text_hash)
-    found = hashed.join(first, hashed["doc_id"].eqNullSafe(first["first_id"]) & (hashed["first_hash"] == first["first_hash"]), "left_semi")
-    return found.dropDuplicates(["doc_id", "first_hash"]).drop("first_hash")
+    same = documents["doc_id"].eqNullSafe(first["first_id"]) & (F.xxhash64(documents["text"]) == first["first_hash"])
+    return documents.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
