@@ -44,10 +44,14 @@ class PieceLattice:
             self.texts[i] = piece.replace(SPACE, " ").encode()
         for value, i in self.bytes.items():
             self.texts[i] = bytes([value])
-        self.beginnings: dict[str, tuple[float, tuple[int, ...]]] = {
-            piece[:end]: (float("-inf"), ()) for piece in self.pieces for end in range(1, len(piece))
-        }
-        self.beginnings |= {piece: (score, (i,)) for piece, (score, i) in self.pieces.items()}
+        # A tree of characters: each node has a piece's score and ids, if one ends there, and its children.
+        self.tree: dict[str, tuple] = {}
+        for piece in sorted(self.pieces, key=len):
+            node = self.tree
+            for character in piece[:-1]:
+                node = node.setdefault(character, (float("-inf"), (), {}))[2]
+            score, i = self.pieces[piece]
+            node[piece[-1]] = (score, (i,), {})
         self.longest = max(map(len, self.pieces))
         self.unknown = min((s for s, _ in self.pieces.values() if s > -1e8), default=0.0) - UNKNOWN_PENALTY
         self.kept = kept
@@ -71,14 +75,16 @@ class PieceLattice:
         best, second = [float("-inf")] * (size + 1), [float("-inf")] * (size + 1)
         last: list[tuple[int, tuple[int, ...]]] = [(0, ())] * (size + 1)
         best[0] = 0.0
-        beginnings = self.beginnings
         for start in range(size):
             before = best[start]
-            for end in range(start + 1, size + 1):
-                found = beginnings.get(word[start:end])
+            node = self.tree
+            for end, character in enumerate(word[start:], start + 1):
+                found = node.get(character)
                 if found is None:
                     break
-                score, ids = found
+                score, ids, node = found
+                if not ids:
+                    continue
                 score += before
                 if score > best[end]:
                     best[end], second[end], last[end] = score, best[end], (start, ids)
