@@ -70,8 +70,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of those not held out."""
     documents = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = documents.join(labels, "doc_id").select("text", "toxic")
+    labels = toxicity.label_sample(read_table(spark, tables_dir, "labels").where(~held_out()))
+    labelled = documents.join(F.broadcast(labels), "doc_id").select("text", "toxic")
     model = toxicity.calibrate(labelled, toxicity.learn_terms(spark, labelled))
     scored = documents.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -29,7 +29,6 @@ from reckon.llm.components import stored
 
 WORD = re.compile(r"[^\W\d_]+")
 STEPS = 10
-MOST_EVIDENCE = 60
 
 
 @dataclass
@@ -42,8 +41,12 @@ class ToxicityModel:
     slope: float = 0.0
 
     def segments(self, words: list[str]) -> list[tuple[int, int, float]]:
-        """(first word, end, score) of all maximal-scoring segments, in order."""
-        found: list[tuple[int, int, float, float]] = []
+        """(first word, end, score) of all maximal-scoring segments, in order.
+
+        Each segment remembers the last earlier one that begins lower, so the
+        search for it skips all between, and the scan takes linear time.
+        """
+        found: list[tuple[int, int, float, float, int]] = []
         total, at, other = 0.0, 0, math.log(1 - self.density)
         for i, word in enumerate(words):
             score = self.terms.get(word)
@@ -51,17 +54,16 @@ class ToxicityModel:
                 continue
             total += (i - at) * other
             left, total, at, start = total, total + score, i + 1, i
-            right = total
-            while found:  # merge with the last segment that begins lower and ends lower
+            while True:  # merge with the last segment that begins lower and ends lower
                 j = len(found) - 1
                 while j >= 0 and found[j][2] >= left:
-                    j -= 1
-                if j < 0 or found[j][3] >= right:
+                    j = found[j][4]
+                if j < 0 or found[j][3] >= total:
                     break
                 start, left = found[j][0], found[j][2]
                 del found[j:]
-            found.append((start, i + 1, left, right))
-        return [(start, end, right - left) for start, end, left, right in found]
+            found.append((start, i + 1, left, total, j))
+        return [(start, end, right - left) for start, end, left, right, _ in found]
 
     def evidence(self, text: str) -> float:
         """Summed evidence of the segments that chance would hardly give."""
@@ -72,10 +74,22 @@ class ToxicityModel:
         return sum(max(0.0, score - chance) for _, _, score in self.segments(words))
 
 
+def label_sample(labels: DataFrame, rows: int = 40_000) -> DataFrame:
+    """About `rows` rows of (doc_id, toxic), chosen by a hash of doc_id; all, if there are fewer.
+
+    More labels make the model little better, but would have to be joined with
+    all texts by a shuffle. A doc_id with several labels is toxic if one says so.
+    """
+    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    share = min(1.0, rows / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    return chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
+
 def learn_terms(
     spark: SparkSession, labelled: DataFrame, density: float = 0.1, surprise: float = 4.0,
 ) -> ToxicityModel:
-    """Terms and log-odds from all rows of (text, toxic).
+    """Terms and log-odds from all rows of (text, toxic), a bounded sample.
 
     A word counts once a document. `density` is the share of terms in a toxic
     passage. A word is a term if its split between toxic and clean documents
@@ -126,10 +140,10 @@ def evidence(text: Column, model: ToxicityModel) -> Column:
 def calibrate(labelled: DataFrame, model: ToxicityModel, rounds: int = 50) -> ToxicityModel:
     """The model with a logistic curve fitted to all rows of (text, toxic).
 
-    Evidence is counted in tenths up to MOST_EVIDENCE, so the driver receives
-    a few hundred sums, whatever the number of documents.
+    Evidence is counted in tenths. The driver receives a sum for each value, at
+    most one for each row of the sample.
     """
-    step = F.round(F.least(evidence(F.col("text"), model), F.lit(float(MOST_EVIDENCE))) * STEPS)
+    step = F.round(evidence(F.col("text"), model) * STEPS)
     sums = (
         labelled.where("toxic IS NOT NULL").select(step.alias("step"), "toxic")
         .groupBy("step").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("rows")).collect()
@@ -148,4 +162,4 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Probability that a text is labelled toxic; 0 if the model has no terms."""
     if not model.terms:
         return F.lit(0.0)
-    return 1 / (1 + F.exp(-(model.intercept + model.slope * F.least(evidence(text, model), F.lit(float(MOST_EVIDENCE))))))
+    return 1 / (1 + F.exp(-(model.intercept + model.slope * evidence(text, model))))

@@ -330,3 +330,34 @@ def test_simhash_of_a_text():
     expected = sum(1 << b for b in range(64) if sum(h >> b & 1 for h in hashes) * 2 > 2)
     assert simhash.fingerprint_of(text.encode(), 4) % 2**64 == expected
     assert simhash.fingerprint_of(b" \n", 4) == 0
+
+
+def test_fingerprints_that_differ_in_the_highest_bit(spark):
+    pair = [0x799105063924CC8B, 0xF99105263924CC8B - (1 << 64)]
+    for parts in (1, 2):
+        links = simhash.near_links(spark.createDataFrame([(v,) for v in pair], "fingerprint long"), 4, parts).collect()
+        assert {frozenset(r) for r in links} == {frozenset(pair)}
+
+
+def test_groups_of_near_duplicates_equal_all_pairs(spark, words):
+    random_ = random.Random(12)
+    rows, base = [], [sentence(random_, words, 300).split() for _ in range(6)]
+    for i in range(90):
+        text = list(random_.choice(base))
+        for _ in range(random_.choice([0, 1, 2, 5])):
+            text[random_.randrange(300)] = random_.choice(words)
+        rows.append((500 - i, " ".join(text), "x"))
+    rows += [(1, None, "x"), (2, "", "x"), rows[0]]
+    found = simhash.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string, component string")).collect()
+    prints = {i: simhash.fingerprint_of((text or "").encode(), 4) % 2**64 for i, text, _ in rows}
+    group = {i: i for i in prints}
+    for _ in prints:
+        for a in prints:
+            group[a] = min(group[b] for b in prints if (prints[a] ^ prints[b]).bit_count() <= 4)
+    assert len(found) == len(rows) and {r.doc_id: r.component_id for r in found} == group
+
+
+def test_long_toxic_texts_are_scanned_and_ranked():
+    model = toxicity.ToxicityModel({"a": 3.0, "b": 1.0}, 0.3)
+    scores = [model.evidence(" ".join(["a b c d e f"] * n)) for n in (20, 200, 100_000)]
+    assert scores == sorted(scores) and len(set(scores)) == 3
