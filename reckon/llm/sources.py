@@ -20,6 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,26 +53,46 @@ def stripes(documents: DataFrame, least_documents: int) -> DataFrame:
         ("sources", pa.list_(pa.string())), ("counts", pa.list_(pa.int64())),
     ])
 
-    def spilled(held: dict[str, Counter], counts: dict[str, dict[str, Counter]]) -> Iterator[tuple]:
-        for lang, terms in held.items():
-            for term, documents in terms.items():
-                found = [(source, words[term]) for source, words in counts[lang].items() if term in words]
-                yield lang, term.decode(), documents, *map(list, zip(*found))
-
-    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        held, counts = defaultdict(Counter), defaultdict(lambda: defaultdict(Counter))
+    def spilled(held: dict[str, dict[str, tuple[Counter, Counter]]]) -> Iterator[pa.RecordBatch]:
+        for lang, sources in held.items():
+            merged = pa.concat_tables(
+                pa.table({
+                    "term": pa.array(list(counts), pa.binary()), "documents": pa.array([documents[term] for term in counts], pa.int64()),
+                    "sources": pa.repeat(source, len(counts)), "counts": pa.array(list(counts.values()), pa.int64()),
+                })
+                for source, (documents, counts) in sources.items()
+            )
+            merged = merged.group_by("term", use_threads=False).aggregate([("documents", "sum"), ("sources", "list"), ("counts", "list")])
+            for batch in merged.combine_chunks().to_batches(max_chunksize=10_000):
+                yield pa.RecordBatch.from_arrays([
+                    pa.repeat(lang, len(batch)), batch["term"].cast(pa.string()), batch["documents_sum"], batch["sources_list"], batch["counts_list"],
+                ], schema=schema)
+
+    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = defaultdict(lambda: defaultdict(lambda: (Counter(), Counter())))
         for batch in batches:
             groups = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
             for part in text_slices(batch.column(2)):
                 for text, (lang, source) in zip(part.cast(pa.large_binary()).to_pylist(), groups):
                     words = text.translate(TERM_BYTES).split()
-                    held[lang].update(set(words))
-                    counts[lang][source].update(words)
-                if sum(len(c) for sources in counts.values() for c in sources.values()) > HELD_TERMS:
-                    yield from spilled(held, counts)
+                    documents, counts = held[lang][source]
+                    documents.update(set(words))
+                    counts.update(words)
+                if sum(len(counts) for sources in held.values() for _, counts in sources.values()) > HELD_TERMS:
+                    yield from spilled(held)
                     held.clear()
-                    counts.clear()
-        yield from spilled(held, counts)
+        yield from spilled(held)
+
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Without the terms that are too rare; those that may go on in another batch stay."""
+        for batch in batches:
+            if not len(batch):
+                continue
+            changes = [pc.not_equal(c.slice(1), c.slice(0, len(batch) - 1)).to_numpy(zero_copy_only=False) for c in batch.columns[:2]]
+            starts = np.flatnonzero(np.append(True, changes[0] | changes[1]))
+            kept = np.add.reduceat(batch.column(2).to_numpy(), starts) >= least_documents
+            kept[[0, -1]] = True
+            yield batch.filter(pa.array(np.repeat(kept, np.diff(np.append(starts, len(batch))))))
 
     def merged(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (lang, term), group in groupby(rows, key=lambda row: row[:2]):
@@ -85,9 +106,9 @@ def stripes(documents: DataFrame, least_documents: int) -> DataFrame:
 
     texts = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
     return (
-        texts.mapInArrow(lambda batches: row_batches(folded(batches), schema), types)
+        texts.mapInArrow(folded, types)
         .repartition("lang", "term").sortWithinPartitions("lang", "term")
-        .mapInArrow(lambda batches: row_batches(merged(each_row(batches)), schema), types)
+        .mapInArrow(lambda batches: row_batches(merged(each_row(common(batches))), schema), types)
     )
 
 
