@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reckon.jobs import read_table
-from reckon.operators import cells, checks, evidence, profile, sketches
+from reckon.operators import cells, checks, evidence, ordered, profile, sketches, summaries
 from reckon.operators.prepare import transform_sql as apply_sql
 from reckon.session import table_path
 from reckon.sources import readers
@@ -31,6 +31,17 @@ def _pair(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, SOURCE), read_table(spark, tables_dir, TARGET)
 
 
+def distribution_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the distribution of each measured column moved in the load, and where."""
+    s, t = _pair(spark, tables_dir)
+    return ordered.distribution_gaps(s, t, ("lat", "long", "taxreturnsfiled", "estimatedpopulation", "totalwages"))
+
+
+def summary_key_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record numbers that only one side holds, found from small summaries of both."""
+    return summaries.summary_key_difference(*_pair(spark, tables_dir), KEY)
+
+
 def count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the parsed records and the warehouse copy; fails when they differ."""
     s, t = _pair(spark, tables_dir)
@@ -419,3 +430,28 @@ SELECT 'source' AS side, * FROM location_records WHERE recordnumber IN (SELECT k
 UNION ALL
 SELECT 'target' AS side, * FROM location_target WHERE recordnumber IN (SELECT k FROM chosen)
 """
+
+DISTRIBUTION_GAP_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, * FROM (
+  WITH v AS (
+    SELECT x, sum(s) AS s, sum(t) AS t FROM (
+      SELECT {c}::DOUBLE + 0.0 AS x, 1 AS s, 0 AS t FROM location_records
+      UNION ALL SELECT {c}::DOUBLE + 0.0, 0, 1 FROM location_target)
+    WHERE x IS NOT NULL AND NOT isnan(x) GROUP BY x
+  ), n AS (SELECT coalesce(sum(s), 0)::BIGINT AS ns, coalesce(sum(t), 0)::BIGINT AS nt FROM v),
+  g AS (
+    SELECT x, abs(sum(s) OVER (ORDER BY x) * nt - sum(t) OVER (ORDER BY x) * ns)::HUGEINT AS gap FROM v, n
+  )
+  SELECT ns AS source_values, nt AS target_values,
+         CASE WHEN ns > 0 AND nt > 0 THEN (SELECT max(gap) FROM g)::DOUBLE / (ns::DOUBLE * nt) END AS max_gap,
+         CASE WHEN ns > 0 AND nt > 0 THEN (SELECT min(x) FROM g WHERE gap = (SELECT max(gap) FROM g) AND gap > 0) END AS at_value
+  FROM n)
+""" for c in ("lat", "long", "taxreturnsfiled", "estimatedpopulation", "totalwages"))
+
+SUMMARY_KEY_DIFFERENCE_SQL = """
+SELECT DISTINCT recordnumber, 'source' AS side FROM location_records
+WHERE recordnumber IS NOT NULL AND recordnumber NOT IN (SELECT recordnumber FROM location_target WHERE recordnumber IS NOT NULL)
+UNION ALL
+SELECT DISTINCT recordnumber, 'target' FROM location_target
+WHERE recordnumber IS NOT NULL AND recordnumber NOT IN (SELECT recordnumber FROM location_records WHERE recordnumber IS NOT NULL)
+"""

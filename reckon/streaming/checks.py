@@ -46,12 +46,12 @@ def read_target_stream(
     return reader.parquet(path)
 
 
-def _epoch_writer(output_dir: str, shape: Callable[[DataFrame], DataFrame]):
+def _epoch_writer(output_dir: str, shape: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()):
     root = output_dir.rstrip("/")
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         attempt = "a" + uuid.uuid4().hex
-        shape(batch).write.mode("errorifexists").parquet(f"{root}/data/epoch={epoch_id}/attempt={attempt}")
+        shape(batch).write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{root}/data/epoch={epoch_id}/attempt={attempt}")
         record = batch.sparkSession.createDataFrame([(int(epoch_id), attempt)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{root}/commits/{epoch_id}-{attempt}")
 

@@ -37,6 +37,8 @@ CASES = [
     (plan.plan_lint, plan.PLAN_LINT_SQL),
     (locations.column_match_summary, locations.COLUMN_MATCH_SUMMARY_SQL),
     (locations.column_match_check, locations.COLUMN_MATCH_CHECK_SQL),
+    (locations.distribution_gap, locations.DISTRIBUTION_GAP_SQL),
+    (locations.summary_key_difference, locations.SUMMARY_KEY_DIFFERENCE_SQL),
     (locations.mismatch_drilldown, locations.MISMATCH_DRILLDOWN_SQL),
     (locations.location_reconcile, locations.LOCATION_RECONCILE_SQL),
     (contacts.contact_reconcile, contacts.CONTACT_RECONCILE_SQL),
