@@ -6,15 +6,17 @@ so: at each word whose hash is the least among its neighbours. A passage that
 stands inside different lines is then cut alike in all of them. Lines are also
 compared whole, so one changed word does not hide them. Equal parts
 form a class at once. Parts that share one of a few minimal hashes of their
-five-word shingles are compared by exact Jaccard similarity, and links of 0.8
-or more join their classes. Where many parts share a hash, their rarest shingles
-tell which of them to compare. Runs of repeated parts make up a passage.
+five-word shingles and whose sketches agree are compared by exact Jaccard
+similarity, and links of 0.8 or more join their classes. Shingles are built only
+for one copy of each part that may have a partner. Runs of repeated parts make up
+a passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 from math import ceil, log
 
 import numpy as np
@@ -22,11 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reckon.llm.blocks import joined, text_blocks
+from reckon.llm.blocks import each_row, joined, row_batches, text_blocks
 from reckon.llm.components import connected_components, stored
 
 SHINGLE = 5
 REACH = 8
+SKETCH_BITS = 64
+# Parts that share a minimal hash are compared in groups of up to so many; more are dealt to pairs of groups.
+GROUP_PARTS = 40_000
 MULTIPLIER = 0x9E3779B97F4A7C15
 HIGHEST = np.uint64(2**64 - 1)
 
@@ -103,7 +108,16 @@ def spaced(cut: np.ndarray, first: np.ndarray) -> np.ndarray:
     return kept
 
 
-def parts_of(block: list[bytes], hashes: int) -> dict[str, np.ndarray]:
+def sketches(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """One bit of each of SKETCH_BITS minimal hashes of every set, as a number."""
+    found = np.zeros(len(begin), np.uint64)
+    for bit in range(SKETCH_BITS if len(begin) else 0):
+        least = np.minimum.reduceat(mixed(shingles, 1000 + bit), begin)
+        found |= (mixed(least) & np.uint64(1)) << np.uint64(bit)
+    return found
+
+
+def parts_of(block: list[bytes], hashes: int, sketched: bool = False) -> dict[str, np.ndarray]:
     """The parts of all texts: text number, place in it, words, hashes, shingles."""
     data, text_ends = joined(block)
     space = data <= 32
@@ -141,22 +155,26 @@ def parts_of(block: list[bytes], hashes: int) -> dict[str, np.ndarray]:
     return {
         "text": text[begin], "start": characters[starts[begin]] - origin, "end": characters[ends[end - 1]] - origin,
         "first": begin - before, "last": end - before, "whole": whole, "part": range_hashes(words, begin, end), "offsets": offsets, "shingles": inside,
+        "sketch": sketches(inside, offsets[:-1]) if sketched else None,
         **{f"least{i}": values for i, values in enumerate(least)},
     }
 
 
-def parts(documents: DataFrame, hashes: int, columns: str) -> DataFrame:
+def parts(documents: DataFrame, hashes: int, columns: str, wanted: bool = False) -> DataFrame:
     """The named columns of every part of five words or more of all texts.
 
+    With `wanted`, only parts that stand in the column `wanted` of any row.
+
     doc_id and text_hash tell the document, start and end are code points,
     first and last count words (last exclusive). `whole` marks lines that are
     cut into other parts too. `part` is the hash of its words, least0 and so on
-    are its minimal hashes, `shingles` are the hashes of its shingles.
+    are its minimal hashes, `shingles` are the hashes of its shingles, and
+    `sketch` holds a bit of each of further minimal hashes.
     """
     kinds = {
         "doc_id": ("long", pa.int64()), "text_hash": ("long", pa.int64()), "whole": ("int", pa.int32()),
         "start": ("int", pa.int32()), "end": ("int", pa.int32()), "first": ("int", pa.int32()), "last": ("int", pa.int32()),
-        "part": ("long", pa.int64()), "shingles": ("array<long>", pa.list_(pa.int64())),
+        "part": ("long", pa.int64()), "sketch": ("long", pa.int64()), "shingles": ("array<long>", pa.list_(pa.int64())),
         **{f"least{i}": ("long", pa.int64()) for i in range(hashes)},
     }
     names = columns.split()
@@ -165,8 +183,9 @@ def parts(documents: DataFrame, hashes: int, columns: str) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
+            chosen = np.unique(batch.column(3).flatten().to_numpy(zero_copy_only=False)) if wanted else None
             for block in text_blocks(batch.column(2), 1 << 20):
-                found = parts_of(block, hashes)
+                found = parts_of(block, hashes, "sketch" in names)
                 rows = pa.array(found["text"] + at)
                 made = {name: batch.column(i).take(rows) for i, name in enumerate(("doc_id", "text_hash"))}
                 for name in names:
@@ -175,62 +194,121 @@ def parts(documents: DataFrame, hashes: int, columns: str) -> DataFrame:
                     elif name not in made:
                         values = found[name]
                         made[name] = pa.array(values.view(np.int64) if values.dtype == np.uint64 else values.astype(np.int32))
-                yield pa.RecordBatch.from_arrays([made[name] for name in names], schema=schema)
+                rows = pa.RecordBatch.from_arrays([made[name] for name in names], schema=schema)
+                yield rows.filter(pa.array(np.isin(found["part"].view(np.int64), chosen))) if wanted else rows
                 at += len(block)
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text", *["wanted"] * wanted)
     return texts.mapInArrow(cut, ", ".join(f"{name} {kinds[name][0]}" for name in names))
 
 
-def rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
-    """(shingle, part, size, place): the rarest shingles of each part.
+def grouped(function, columns: int):
+    """`function` of Arrow batches sorted by their first two columns, which gets whole groups.
 
-    Shingles are placed by how few parts hold them. Two parts that are alike
-    enough share one of these; shingles of one part alone are left out.
+    It receives all rows as one array of numbers, and where each group begins
+    and ends.
+    """
+
+    def called(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = np.empty((columns, 0), np.int64)
+        for batch in batches:
+            rows = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])
+            rows = np.concatenate([rest, rows], axis=1)
+            starts = np.flatnonzero((rows[:2, 1:] != rows[:2, :-1]).any(axis=0)) + 1
+            if len(starts):
+                yield function(rows[:, : starts[-1]], np.append(0, starts[:-1]), starts)
+                rest = rows[:, starts[-1] :]
+            else:
+                rest = rows
+        if rest.shape[1]:
+            yield function(rest, np.array([0]), np.array([rest.shape[1]]))
+
+    return called
+
+
+def with_partners(classes: DataFrame, hashes: int, similarity: float) -> DataFrame:
+    """(hash, value, part, one, other): parts with a partner that shares a minimal hash.
+
+    The sketches of partners agree as well as those of parts that are just alike
+    enough, with four standard deviations to spare. `one` and `other` are the two
+    groups that meet; they are 0 unless more than GROUP_PARTS parts share a hash.
     """
-    each = sets.select("part", F.size("own").alias("size"), F.explode("own").alias("shingle"))
-    often = each.groupBy("shingle").agg(F.count("*").alias("parts")).where("parts > 1")
-    shared = each.join(often, "shingle").groupBy("part", "size").agg(F.array_sort(F.collect_list(F.struct("parts", "shingle"))).alias("shared"))
-    placed = shared.select("part", "size", (F.col("size") - F.size("shared") + 1).alias("first"), F.posexplode("shared").alias("at", "found"))
-    placed = placed.select(F.col("found.shingle").alias("shingle"), "part", "size", (F.col("first") + F.col("at")).alias("place"))
-    return placed.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1)
+    differ = (1 - similarity) / 2
+    most = int(SKETCH_BITS * differ + 4 * (SKETCH_BITS * differ * (1 - differ)) ** 0.5)
+    meeting = F.explode(F.array(*[F.struct(F.lit(i).alias("hash"), F.col(f"least{i}").alias("value")) for i in range(hashes)]))
+    met = classes.select(meeting.alias("met"), "part", "sketch").select("met.*", "part", "sketch")
+    names = ["hash", "value", "part", "group", "groups"]
+
+    def near(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+        sketch = rows[3].view(np.uint64)
+        sizes = ends - starts
+        kept, group, groups = np.zeros(rows.shape[1], bool), np.zeros(rows.shape[1], np.int64), np.ones(rows.shape[1], np.int64)
+        two = starts[sizes == 2]
+        two = two[np.bitwise_count(sketch[two] ^ sketch[two + 1]) <= most]
+        kept[two] = kept[two + 1] = True
+        for start, end in zip(starts[sizes > 2], ends[sizes > 2]):
+            own = sketch[start:end]
+            if len(own) > GROUP_PARTS:
+                kept[start:end], groups[start:end] = True, -(-len(own) // GROUP_PARTS)
+                group[start:end] = np.arange(len(own)) % groups[start]
+                continue
+            step = max(1, 4_000_000 // len(own))
+            for i in range(0, len(own), step):
+                kept[start + i : min(end, start + i + step)] = (np.bitwise_count(own[i : i + step, None] ^ own) <= most).sum(axis=1) > 1
+        found = [*rows[:3], group, groups]
+        return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in found], names)
+
+    sorted_rows = met.repartition("hash", "value").sortWithinPartitions("hash", "value")
+    found = sorted_rows.mapInArrow(grouped(near, 4), ", ".join(f"{n} long" for n in names))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("with")
+    return found.select("hash", "value", "part", "group", other).select(
+        "hash", "value", "part", F.least("group", "with").alias("one"), F.greatest("group", "with").alias("other")
+    )
+
+
+def alike(parts_: list[int], sets: list[np.ndarray], similarity: float) -> Iterator[tuple[int, int]]:
+    """Links that join all sets that are alike enough; shared shingles are counted by an index."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, number = np.unique(np.concatenate(sets), return_inverse=True)
+    holders = owner[np.argsort(number, kind="stable")]
+    ends = np.cumsum(np.bincount(number))
+    own = np.split(number, np.cumsum([len(s) for s in sets])[:-1])
+    sizes, label = np.array([len(s) for s in sets]), np.arange(len(sets))
+    for i, shingles in enumerate(own):
+        shared = np.bincount(np.concatenate([holders[(ends[n - 1] if n else 0) : ends[n]] for n in shingles.tolist()]), minlength=len(sets))
+        near = shared >= similarity * (sizes + sizes[i] - shared) - 1e-9
+        for j in np.flatnonzero(near & (label != label[i])).tolist():
+            if label[j] != label[i]:
+                yield parts_[i], parts_[j]
+                label[label == label[j]] = label[i]
 
 
 def near_parts(documents: DataFrame, classes: DataFrame, hashes: int, similarity: float) -> DataFrame:
     """(a, b): links that join all parts that share a minimal hash and are alike enough.
 
-    Each part is compared with the smallest one that shares a minimal hash.
-    Where that leaves parts unlinked, all that share the hash are compared by
-    their rarest shingles, unless links join them already.
+    `classes` has part, first_id (a document that holds it), sketch and the
+    minimal hashes. Only documents that hold a part with a possible partner give
+    shingles, and each part gives them once.
     """
-    spark = documents.sparkSession
-    meeting = F.explode(F.array(*[F.struct(F.lit(i).alias("hash"), F.col(f"least{i}").alias("value")) for i in range(hashes)]))
-    met = classes.select("part", meeting.alias("met"))
-    smallest = met.groupBy("met").agg(F.min("part").alias("other"), F.max("part").alias("last")).where("other != last").drop("last")
-    met = stored(spark, met.join(smallest, "met"), "near-parts")
-    sets = parts(documents, hashes, "part shingles").join(met.select("part").distinct(), "part")
-    sets = stored(spark, sets.groupBy("part").agg(F.array_distinct(F.first("shingles")).alias("own")), "near-shingles")
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets, "part").join(sets.toDF("other", "others"), "other")
-        shared = F.size(F.array_intersect("own", "others"))
-        jaccard = shared / (F.size("own") + F.size("others") - shared)
-        return both.where(jaccard >= similarity).select("part", "other")
-
-    links = stored(spark, alike(met.where("part != other").select("part", "other").distinct()), "near-links")
-    unlinked = met.where("part != other").join(links, ["part", "other"], "left_anti").select("met").distinct()
-    crowd = sets.join(met.join(unlinked, "met").select("part").distinct(), "part")
-    groups = connected_components(spark, links).toDF("part", "cluster")
-    rare = rare_shingles(crowd, similarity).join(groups, "part", "left").withColumn("cluster", F.coalesce("cluster", "part"))
-    rare = stored(spark, rare, "rare-shingles")
-    home = rare.groupBy("shingle").agg(F.min("cluster").alias("home"), F.max("cluster").alias("last")).where("home != last").drop("last")
-    rare = rare.join(home, "shingle")
-    a, b = rare.where("cluster != home").alias("a"), rare.alias("b")
-    most = F.least(F.expr("a.size - a.place"), F.expr("b.size - b.place")) + 1  # shingles both can share from here on
-    enough = most >= F.expr("a.size + b.size") * (similarity / (1 + similarity)) - 1e-9
-    pairs = a.join(b, F.expr("a.shingle = b.shingle AND a.cluster != b.cluster") & enough)
-    pairs = pairs.select(F.expr("least(a.part, b.part)").alias("part"), F.expr("greatest(a.part, b.part)").alias("other")).distinct()
-    return links.union(alike(pairs)).toDF("a", "b")
+    pairs = stored(documents.sparkSession, with_partners(classes, hashes, similarity), "near-parts")
+    held = classes.select("part", "first_id").join(pairs.select("part").distinct(), "part")
+    held = held.groupBy("first_id").agg(F.collect_list("part").alias("wanted"))
+    # Sizes change with the input, so the way to join does not hang on them.
+    texts = documents.select("doc_id", "text").join(held.hint("merge"), F.col("doc_id").eqNullSafe(F.col("first_id")))
+    sets = parts(texts, hashes, "part shingles", wanted=True).groupBy("part").agg(F.array_distinct(F.first("shingles")).alias("own"))
+    group = ["hash", "value", "one", "other"]
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def links(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, members in groupby(rows, key=lambda row: row[:4]):
+            found = dict(row[4:] for row in members)
+            if len(found) > 1:
+                yield from alike(list(found), [np.array(own, np.int64) for own in found.values()], similarity)
+
+    rows = pairs.join(sets, "part").select(*group, "part", "own")
+    return rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(
+        lambda batches: row_batches(links(each_row(batches)), schema), "a long, b long"
+    )
 
 
 def repeated_passages(
@@ -250,8 +328,8 @@ def repeated_passages(
     least = [f"least{i}" for i in range(hashes)]
     classes = stored(
         spark,
-        parts(documents, hashes, " ".join(["doc_id", "part", *least])).groupBy("part")
-        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), *(F.min(c).alias(c) for c in least)),
+        parts(documents, hashes, " ".join(["doc_id", "part", "sketch", *least])).groupBy("part")
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), *(F.min(c).alias(c) for c in ["sketch", *least])),
         "parts",
     )
     joined_parts = connected_components(spark, near_parts(documents, classes, hashes, similarity)).toDF("part", "cluster")

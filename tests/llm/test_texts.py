@@ -191,13 +191,34 @@ def test_alike_parts_meet_beside_unrelated_ones(spark, words):
         own = [f"w{i}x{random_.choice(words)}" for _ in range(30)]
         pairs += [(2 * i, " ".join(["all", "of", "them", "hold", "this", *own])), (2 * i + 1, " ".join(["all", "of", "them", "hold", "this", *own, "end"]))]
     docs = spark.createDataFrame(pairs, "doc_id long, text string")
-    found = passages.parts(docs, 1, "doc_id part shingles").where(F.size("shingles") > 0)
-    one_line = found.groupBy("part").agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
-    classes = one_line.select("part", F.lit(1).cast("long").alias("least0"))  # as if the phrase were the least of all
+    found = passages.parts(docs, 1, "doc_id part sketch shingles").where(F.size("shingles") > 0)
+    one_line = found.groupBy("part").agg(F.min("doc_id").alias("first_id"), F.min("sketch").alias("sketch"), F.first("shingles").alias("shingles"))
+    classes = one_line.select("part", "first_id", "sketch", F.lit(1).cast("long").alias("least0"))  # as if the phrase were the least of all
     sets = {r.part: set(r.shingles) for r in one_line.collect()}
     near = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
-    links = passages.near_parts(docs, classes, 1, 0.8).collect()
-    assert len(near) > 10 and {(min(r), max(r)) for r in links} == near
+    links = {(min(r), max(r)) for r in passages.near_parts(docs, classes, 1, 0.8).collect()}
+    group = {part: part for part in sets}
+    for a, b in sorted(links) * 3:  # alike parts need not be linked directly, but must be joined
+        group[a] = group[b] = min(group[a], group[b])
+    assert len(near) > 10 and links <= near and all(group[a] == group[b] for a, b in near)
+
+
+def test_many_lines_of_one_template(spark, words, monkeypatch):
+    """Alike lines are found among many that share most of their words but are not alike enough."""
+    random_ = random.Random(15)
+    template = sentence(random_, words, 40).split()
+    rows = []
+    for i in range(1500):
+        line = list(template)
+        for at in (5, 20, 34):
+            line[at] = f"n{i}x{at}"
+        rows.append((i, " ".join(line)))
+    rows += [(5000 + i, f"{text} end") for i, text in rows[:20]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for group in (40_000, 400):
+        monkeypatch.setattr(passages, "GROUP_PARTS", group)
+        found = {r.doc_id for r in passages.repeated_passages(spark, docs, least_words=40).collect()}
+        assert found == {*range(20), *range(5000, 5020)}
 
 
 def test_least_around():
