@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import combinations, groupby
 from math import ceil, log
 
 import numpy as np
@@ -30,6 +30,7 @@ from reckon.llm.components import connected_components, stored
 SHINGLE = 5
 REACH = 8
 SKETCH_BITS = 64
+SKETCH_FACTORS = np.random.default_rng(7).integers(1, 2**63, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # Parts that share a minimal hash are compared in groups of up to so many; more are dealt to pairs of groups.
 GROUP_PARTS = 40_000
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -109,10 +110,13 @@ def spaced(cut: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def sketches(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """One bit of each of SKETCH_BITS minimal hashes of every set, as a number."""
+    """One bit of each of SKETCH_BITS minimal hashes of every set, as a number.
+
+    Shingle hashes are random already, so a factor for each bit orders them anew.
+    """
     found = np.zeros(len(begin), np.uint64)
-    for bit in range(SKETCH_BITS if len(begin) else 0):
-        least = np.minimum.reduceat(mixed(shingles, 1000 + bit), begin)
+    for bit, factor in enumerate(SKETCH_FACTORS if len(begin) else []):
+        least = np.minimum.reduceat(shingles * factor, begin)
         found |= (mixed(least) & np.uint64(1)) << np.uint64(bit)
     return found
 
@@ -266,6 +270,14 @@ def with_partners(classes: DataFrame, hashes: int, similarity: float) -> DataFra
     )
 
 
+def alike_few(sets: dict[int, list[int]], similarity: float) -> Iterator[tuple[int, int]]:
+    """Links of all sets that are alike enough, for a handful of sets."""
+    for (a, one), (b, other) in combinations([(part, set(own)) for part, own in sets.items()], 2):
+        shared = len(one & other)
+        if shared >= similarity * (len(one) + len(other) - shared) - 1e-9:
+            yield a, b
+
+
 def alike(parts_: list[int], sets: list[np.ndarray], similarity: float) -> Iterator[tuple[int, int]]:
     """Links that join all sets that are alike enough; shared shingles are counted by an index."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -302,7 +314,9 @@ def near_parts(documents: DataFrame, classes: DataFrame, hashes: int, similarity
     def links(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, members in groupby(rows, key=lambda row: row[:4]):
             found = dict(row[4:] for row in members)
-            if len(found) > 1:
+            if len(found) <= 8:
+                yield from alike_few(found, similarity)
+            else:
                 yield from alike(list(found), [np.array(own, np.int64) for own in found.values()], similarity)
 
     rows = pairs.join(sets, "part").select(*group, "part", "own")
