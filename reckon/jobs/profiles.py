@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reckon.jobs import read_table
 from reckon.operators import profile, sketches
+from reckon.operators.discovery import discover_references
 
 KEYED_TABLES = [
     ("contact_target", "identifier"),
@@ -14,6 +15,16 @@ KEYED_TABLES = [
     ("staff_source", "empno"),
     ("staff_target", "empno"),
 ]
+# Tables whose columns may refer to each other: orders and what they name, and the loaded tables.
+REFERENCE_TABLES = (
+    "nation", "region", "customer", "supplier", "part", "orders", "lineitem",
+    "contact_target", "staff_target", "location_records", "location_target",
+)
+
+
+def reference_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns hold nearly all values of another, across all tables."""
+    return discover_references({name: read_table(spark, tables_dir, name) for name in REFERENCE_TABLES})
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
