@@ -29,7 +29,7 @@ from reckon.llm.components import stored
 
 # Letters and all bytes beyond ASCII make up terms; A-Z are lower-cased.
 TERM_BYTES = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256)).lower()
-HELD_TERMS = 300_000
+HELD_TERMS = 700_000
 RATE_SCALE = 10**9
 BLOCK_CELLS = 1 << 20
 
