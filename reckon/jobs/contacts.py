@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon.jobs import read_table, sql_text
-from reckon.operators import cells, checks, evidence
+from reckon.operators import cells, checks, evidence, quarantine
 from reckon.operators.prepare import transform_sql
+from reckon.session import run_folder
 
 SOURCE = "contact_raw"
 TARGET = "contact_target"
@@ -111,6 +112,15 @@ def contact_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def quarantine_target_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse contacts set aside with the checks they fail; the fit ones are written beside them."""
+    s, t = _pair(spark, tables_dir)
+    _, set_aside = quarantine.quarantine_target_rows(
+        s, t, KEY, NULL_COLUMNS, UNIQUE_COLUMNS, run_folder(spark, "contact-quarantine")
+    )
+    return set_aside
+
+
 def reconcile_raw(
     spark: SparkSession, raw: DataFrame, target: DataFrame, source_name: str = SOURCE
 ) -> DataFrame:
@@ -325,3 +335,18 @@ SELECT k AS check_type, sn::VARCHAR AS source_name, 'contact_target' AS target_n
        CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM u, n
 """
+
+QUARANTINE_TARGET_ROWS_SQL = f"""
+WITH src AS ({CONTACT_SOURCE_TRANSFORM_SQL}),
+f AS (
+  SELECT *,
+    concat_ws(',',
+      CASE WHEN count(*) OVER (PARTITION BY identifier) > 1 THEN 'duplicate_check' END,
+      CASE WHEN {_NULL_LIKE_TEXT.format(c='surname')} OR {_NULL_LIKE_TEXT.format(c='email')}
+           THEN 'null_value_check' END,
+      CASE WHEN count(*) OVER (PARTITION BY email) > 1 THEN 'uniqueness_check' END,
+      CASE WHEN NOT EXISTS (SELECT 1 FROM src s WHERE s.identifier = t.identifier)
+           THEN 'records_present_only_in_target' END) AS failed_checks
+  FROM contact_target t)
+SELECT * FROM f WHERE failed_checks <> ''
+"""

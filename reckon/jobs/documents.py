@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reckon.jobs import read_table
-from reckon.operators import checks, nested
+from reckon.operators import checks, evidence, nested
+from reckon.session import run_folder
 
 TABLE = "location_nested"
 
@@ -32,6 +34,22 @@ def null_check_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def nested_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many of its places the warehouse table lacks; these are written as a dataset."""
+    documents = read_table(spark, tables_dir, TABLE)
+    missing = evidence.missing_references(
+        documents, "doc_id", "places", "recordnumber", read_table(spark, tables_dir, "location_target")
+    )
+    path = run_folder(spark, "missing-places")
+    missing.write.parquet(path)
+    lost = spark.read.parquet(path).groupBy("doc_id").agg(F.count("*").alias("missing_count"))
+    places = documents.select("doc_id", F.coalesce(F.array_size("places"), F.lit(0)).cast("long").alias("place_count"))
+    return places.join(lost, "doc_id", "left").select(
+        "doc_id", "place_count", F.coalesce("missing_count", F.lit(0)).alias("missing_count"),
+        F.when(F.col("missing_count") > 0, "fail").otherwise("pass").alias("status"),
+    )
+
+
 # DuckDB statements of what the jobs above return, over the table as a view.
 FLATTEN_STRUCT_SQL = """
 SELECT doc_id, zipcode, places, aliases, geo.lat AS geo_lat, geo.long AS geo_long,
@@ -79,3 +97,12 @@ SELECT 'null_value_check' AS check_type, NULL::VARCHAR AS source_name, 'location
        CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM u
 """
+
+NESTED_REFERENCE_CHECK_SQL = """
+WITH p AS (SELECT doc_id, unnest(places).recordnumber AS r FROM location_nested),
+m AS (SELECT doc_id, count(*) AS n FROM p
+      WHERE NOT EXISTS (SELECT 1 FROM location_target t WHERE t.recordnumber = p.r) GROUP BY doc_id)
+SELECT d.doc_id, coalesce(len(d.places), 0)::BIGINT AS place_count, coalesce(m.n, 0)::BIGINT AS missing_count,
+       CASE WHEN m.n > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM location_nested d LEFT JOIN m ON m.doc_id = d.doc_id
+"""

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reckon.jobs import SQL_DIR, contacts, read_table, sql_text
+from reckon.jobs import SQL_DIR, contacts, locations, read_table, sql_text
 from reckon.operators.prepare import transform_sql
 from reckon.plans import history, testplan
 from reckon.session import run_folder, shared_root
@@ -148,6 +148,16 @@ def write_evidence_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def location_evidence_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evidence datasets for every location check, with the run's verdicts beside them."""
+    batch_id, folder = new_batch_id(), run_folder(spark, "location-evidence")
+    locations.location_reconcile(spark, tables_dir).write.parquet(f"{folder}/verdicts_{batch_id}")
+    return history.write_evidence_tables(
+        spark, read_table(spark, tables_dir, locations.SOURCE), read_table(spark, tables_dir, locations.TARGET),
+        locations.KEY, locations.NULL_COLUMNS, locations.UNIQUE_COLUMNS, batch_id, folder,
+    )
+
+
 _UNSET = "({c} IS NULL OR lower(trim({c})) = 'na' OR regexp_replace({c}, '[\\s,]', '', 'g') = '')"
 _CHECK = "lower(trim(validation_type))"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reckon.jobs import read_table
-from reckon.operators import profile, sketches
+from reckon.operators import profile, sketches, unique_sets
 from reckon.operators.discovery import discover_references
 
 KEYED_TABLES = [
@@ -21,6 +21,14 @@ REFERENCE_TABLES = (
     "contact_target", "staff_target", "location_records", "location_target",
 )
 
+# Tables whose keys are sought among all combinations of their columns.
+KEYLESS_TABLES = ("staff_source", "staff_target", "orders", "lineitem")
+
+
+def unique_key_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every smallest combination of columns that identifies the rows of four tables."""
+    return unique_sets.unique_key_discovery({name: read_table(spark, tables_dir, name) for name in KEYLESS_TABLES})
+
 
 def reference_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which columns hold nearly all values of another, across all tables."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reckon.jobs import read_table
-from reckon.operators import cells, checks, prepare, profile
+from reckon.operators import cells, checks, evidence, prepare, profile
 
 SOURCE = "staff_source"
 TARGET = "staff_target"
@@ -46,19 +46,32 @@ def project_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staff_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, duplicate, missing and extra keys, and row comparison raw and trimmed."""
-    s, t = _pair(spark, tables_dir)
+    return reconcile_pair(*_pair(spark, tables_dir))
+
+
+def reconcile_pair(
+    s: DataFrame, t: DataFrame, source_name: str = SOURCE, target_name: str = TARGET
+) -> DataFrame:
+    """The six staff checks of an extract and a table in any form, lined up by position."""
     t = prepare.project_rename(s, t)
     main = checks.validate_pair(
         s, t,
         [checks.COUNT, checks.DUPLICATE, checks.ONLY_SOURCE, checks.ONLY_TARGET, checks.DATA_COMPARE],
-        KEY, source_name=SOURCE, target_name=TARGET,
+        KEY, source_name=source_name, target_name=target_name,
     )
     trimmed = checks.data_compare(
-        s, t, KEY, SOURCE, TARGET, trimmed=True, check_type="data_compare_trimmed"
+        s, t, KEY, source_name, target_name, trimmed=True, check_type="data_compare_trimmed"
     )
     return main.unionByName(trimmed)
 
 
+def rekeyed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees that only seem missing and extra, because their number changed."""
+    s, t = _pair(spark, tables_dir)
+    found = evidence.rekeyed_records(s, t, KEY, align="position")
+    return found.select("source_empno", "target_empno", "source_keys", "target_keys", "ename")
+
+
 def infer_column_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposed source column for each renamed target column."""
     s, t = _pair(spark, tables_dir)
@@ -138,3 +151,18 @@ SELECT k AS check_type, sn::VARCHAR AS source_name, 'staff_target' AS target_nam
        CASE WHEN f = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM u, n
 """
+
+REKEYED_RECORDS_SQL = """
+WITH s AS (SELECT trim(empno, ' ') AS k, trim(ename, ' ') AS ename, trim(job, ' ') AS a, trim(mgr, ' ') AS b,
+                  trim(hiredate, ' ') AS c, trim(sal, ' ') AS d, trim(comm, ' ') AS e, trim(deptno, ' ') AS f
+           FROM staff_source),
+t AS (SELECT CAST(empno AS VARCHAR) AS k, trim(ename, ' ') AS ename, trim(mgr, ' ') AS a,
+             CAST(mgrid AS VARCHAR) AS b, trim(joindate, ' ') AS c, CAST(sal AS VARCHAR) AS d,
+             CAST(bonus AS VARCHAR) AS e, CAST(deptno AS VARCHAR) AS f
+      FROM staff_target),
+u AS (SELECT *, k AS sk, NULL AS tk FROM s WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.k = s.k)
+      UNION ALL SELECT *, NULL, k FROM t WHERE NOT EXISTS (SELECT 1 FROM s WHERE t.k = s.k))
+SELECT min(sk) AS source_empno, min(tk) AS target_empno, count(DISTINCT sk)::BIGINT AS source_keys,
+       count(DISTINCT tk)::BIGINT AS target_keys, ename
+FROM u GROUP BY ename, a, b, c, d, e, f HAVING count(sk) > 0 AND count(tk) > 0
+"""

@@ -103,7 +103,10 @@ def hot_keys(
         limits = {"_sc": F.lit(skew_rows), "_tc": F.lit(skew_rows)}
     else:
         tasks = int(sd.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        limits = {c: F.greatest(F.ceil(counts.agg(F.sum(c)).scalar() / tasks), F.lit(1)) for c in ("_sc", "_tc")}
+        # Both totals come from one subquery over the same columns, so that Spark
+        # sees the same key counts here and below, and makes them once.
+        totals = counts.agg(F.struct(F.sum("_sc").alias("_sc"), F.sum("_tc").alias("_tc"))).scalar()
+        limits = {c: F.greatest(F.ceil(totals[c] / tasks), F.lit(1)) for c in ("_sc", "_tc")}
     hot = counts.withColumns({"_sl": limits["_sc"], "_tl": limits["_tc"]}).filter("_sc > _sl OR _tc > _tl")
     return hot.select(
         *hk,

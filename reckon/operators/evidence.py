@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from reckon.functions.columns import parse_column_list, quote, resolve
 from reckon.functions.nulls import null_like
-from reckon.functions.values import as_text, has_map
+from reckon.functions.values import as_text, comparable, has_map
 from reckon.operators.checks import joined_key_counts, repeated_value_counts, signed_row_counts
-from reckon.operators.prepare import align_pair
+from reckon.operators.prepare import align_pair, trim_columns
 
 # Rows are replicated in chunks of this many copies, so a row repeated
 # millions of times never becomes one huge in-memory array.
@@ -144,6 +144,56 @@ def row_diff(source: DataFrame, target: DataFrame, align: str = "name") -> DataF
     return kept.select("side", *[F.col(f"_c{i}").alias(n) for i, n in enumerate(names)])
 
 
+def rekeyed_records(
+    source: DataFrame, target: DataFrame, key: str, align: str = "name"
+) -> DataFrame:
+    """Records missing on one side and extra on the other only because their key changed.
+
+    Outer spaces are removed from all text first. Of the rows whose key the
+    other side lacks, those with equal content (all columns but the key) on
+    both sides are matched. Output: source_{key} and target_{key}, the smallest
+    key of that content on each side as text; source_keys and target_keys, the
+    number of its keys; then the content. Both counts are 1 when the match is
+    unambiguous. NULL equals NULL in the content; repeated rows change nothing.
+    """
+    s, t = align_pair(trim_columns(source), trim_columns(target), align)
+    key = resolve(s, key)
+    content = [c for c in s.columns if c != key]
+
+    def unmatched(df: DataFrame, other: DataFrame, side: str) -> DataFrame:
+        values = [comparable(F.col(quote(f.name)), f.dataType).alias(f.name) for f in df.schema]
+        lone = df.select(*values).distinct().join(other.select(quote(key)).distinct(), key, "left_anti")
+        text = as_text(F.col(quote(key)), df.schema[key].dataType)
+        none = F.lit(None).cast("string")
+        return lone.select(
+            *[F.col(quote(c)).alias(f"_c{i}") for i, c in enumerate(content)],
+            (text if side == "source" else none).alias("_sk"), (text if side == "target" else none).alias("_tk"),
+        )
+
+    both = unmatched(s, t, "source").unionByName(unmatched(t, s, "target"))
+    groups = both.groupBy(*[f"_c{i}" for i in range(len(content))]).agg(
+        F.min("_sk").alias(f"source_{key}"), F.min("_tk").alias(f"target_{key}"),
+        F.count("_sk").alias("source_keys"), F.count("_tk").alias("target_keys"),
+    )
+    return groups.filter("source_keys > 0 AND target_keys > 0").select(
+        f"source_{key}", f"target_{key}", "source_keys", "target_keys",
+        *[F.col(f"_c{i}").alias(c) for i, c in enumerate(content)],
+    )
+
+
+def missing_references(
+    documents: DataFrame, id_column: str, array_column: str, field: str, target: DataFrame
+) -> DataFrame:
+    """Elements of a nested array whose `field` is on no target row: the id and the field.
+
+    One row per element, so repeated ones count each time. A NULL element or
+    a NULL field is always missing.
+    """
+    elements = documents.select(quote(id_column), F.explode(quote(array_column)).alias("_element"))
+    references = elements.select(quote(id_column), F.col("_element").getField(field).alias(field))
+    return references.join(target.select(quote(field)).distinct(), field, "left_anti").select(id_column, field)
+
+
 def evidence_sample(
     target: DataFrame,
     columns: str | Sequence[str],

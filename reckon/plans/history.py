@@ -35,6 +35,38 @@ def merge_result_history(spark: SparkSession, history_root: str, new: DataFrame)
     return spark.read.parquet(path)
 
 
+def compare_runs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """What became of each check between two runs of a test plan.
+
+    One row per test case and checked column of either run: earlier_failed and
+    later_failed (NULL where the run lacks it), and change: added, removed,
+    broken, fixed, worse, better or same.
+    """
+    def run(df: DataFrame, name: str) -> DataFrame:
+        return df.select(
+            *[F.col(k).alias(f"_{name}_{k}") for k in HISTORY_KEY],
+            F.col("failed_count").alias(f"{name}_failed"), F.col("status").alias(f"{name}_status"),
+        )
+
+    same = [F.col(f"_earlier_{k}").eqNullSafe(F.col(f"_later_{k}")) for k in HISTORY_KEY]
+    both = run(earlier, "earlier").join(run(later, "later"), reduce(lambda a, b: a & b, same), "full_outer")
+    before, after = F.col("earlier_status"), F.col("later_status")
+    grown = F.col("later_failed") - F.col("earlier_failed")
+    change = (
+        F.when(before.isNull(), "added")
+        .when(after.isNull(), "removed")
+        .when((before == "pass") & (after == "fail"), "broken")
+        .when((before == "fail") & (after == "pass"), "fixed")
+        .when((after == "fail") & (grown > 0), "worse")
+        .when((after == "fail") & (grown < 0), "better")
+        .otherwise("same")
+    )
+    return both.select(
+        *[F.coalesce(f"_earlier_{k}", f"_later_{k}").alias(k) for k in HISTORY_KEY],
+        "earlier_failed", "later_failed", change.alias("change"),
+    )
+
+
 def evidence_for_checks(
     source: DataFrame,
     target: DataFrame,

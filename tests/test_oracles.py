@@ -50,6 +50,9 @@ CASES = [
     (documents.flatten_array, documents.FLATTEN_ARRAY_SQL),
     (documents.flatten_nested, documents.FLATTEN_NESTED_SQL),
     (documents.null_check_typed, documents.NULL_CHECK_TYPED_SQL),
+    (contacts.quarantine_target_rows, contacts.QUARANTINE_TARGET_ROWS_SQL),
+    (staff.rekeyed_records, staff.REKEYED_RECORDS_SQL),
+    (documents.nested_reference_check, documents.NESTED_REFERENCE_CHECK_SQL),
     (profiles.key_integrity_report, profiles.KEY_INTEGRITY_REPORT_SQL),
 ]
 
