@@ -45,6 +45,37 @@ def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // q
 
 
+def merged_stripes(batch: pa.RecordBatch, least_documents: int) -> pa.RecordBatch:
+    """The stripes of a batch sorted by lang and term, merged by these.
+
+    Terms in fewer than `least_documents` documents are left out, but for the
+    last one, which may go on in another batch.
+    """
+    def starts() -> np.ndarray:
+        changes = [pc.not_equal(c.slice(1), c.slice(0, len(batch) - 1)).to_numpy(zero_copy_only=False) for c in batch.columns[:2]]
+        return np.flatnonzero(np.append(True, changes[0] | changes[1]))
+
+    first = starts()
+    kept = np.add.reduceat(batch.column(2).to_numpy(), first) >= least_documents
+    kept[-1] = True
+    batch = batch.filter(pa.array(np.repeat(kept, np.diff(np.append(first, len(batch))))))
+    first = starts()
+    term = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(batch))))
+    names = batch.column(3).flatten().dictionary_encode()
+    cells = term[pc.list_parent_indices(batch.column(3)).to_numpy()] * len(names.dictionary) + names.indices.to_numpy()
+    order = np.argsort(cells, kind="stable")
+    cells, at = np.unique(cells[order], return_index=True)
+    counts = np.add.reduceat(batch.column(4).flatten().to_numpy()[order], at)
+    ends = pa.array(np.searchsorted(cells // len(names.dictionary), np.arange(len(first) + 1)), pa.int32())
+    sources = names.dictionary.take(pa.array(cells % len(names.dictionary)))
+    return pa.RecordBatch.from_arrays([
+        *(c.take(pa.array(first)) for c in batch.columns[:2]),
+        pa.array(np.add.reduceat(batch.column(2).to_numpy(), first)),
+        pa.ListArray.from_arrays(ends, sources, type=batch.column(3).type),
+        pa.ListArray.from_arrays(ends, pa.array(counts), type=batch.column(4).type),
+    ], schema=batch.schema)
+
+
 def stripes(documents: DataFrame, least_documents: int) -> DataFrame:
     """lang, term, documents, sources, counts: a row for each term that enough documents hold."""
     types = "lang string, term string, documents long, sources array<string>, counts array<long>"
@@ -83,32 +114,21 @@ def stripes(documents: DataFrame, least_documents: int) -> DataFrame:
                     held.clear()
         yield from spilled(held)
 
-    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Without the terms that are too rare; those that may go on in another batch stay."""
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One stripe for each term; the last of a batch waits for the next batch, merged so far."""
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            if not len(batch):
-                continue
-            changes = [pc.not_equal(c.slice(1), c.slice(0, len(batch) - 1)).to_numpy(zero_copy_only=False) for c in batch.columns[:2]]
-            starts = np.flatnonzero(np.append(True, changes[0] | changes[1]))
-            kept = np.add.reduceat(batch.column(2).to_numpy(), starts) >= least_documents
-            kept[[0, -1]] = True
-            yield batch.filter(pa.array(np.repeat(kept, np.diff(np.append(starts, len(batch))))))
-
-    def merged(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (lang, term), group in groupby(rows, key=lambda row: row[:2]):
-            documents, counts = 0, Counter()
-            for _, _, more, sources, numbers in group:
-                documents += more
-                for source, number in zip(sources, numbers):
-                    counts[source] += number
-            if documents >= least_documents:
-                yield lang, term, documents, list(counts), list(counts.values())
+            if len(batch):
+                done = merged_stripes(pa.concat_batches([*waiting, batch]), least_documents)
+                waiting = [done.slice(len(done) - 1)]
+                yield done.slice(0, len(done) - 1)
+        yield from (last.filter(pc.greater_equal(last.column(2), least_documents)) for last in waiting)
 
     texts = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
     return (
         texts.mapInArrow(folded, types)
         .repartition("lang", "term").sortWithinPartitions("lang", "term")
-        .mapInArrow(lambda batches: row_batches(merged(each_row(common(batches))), schema), types)
+        .mapInArrow(merged, types)
     )
 
 

@@ -70,3 +70,15 @@ def test_small_stripes_and_blocks_change_nothing(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert found(spark, []) == set()
+
+
+def test_terms_that_go_on_over_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(sources, "HELD_TERMS", 5)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 3)
+    try:
+        rows = documents(4)
+        assert found(spark, rows) == counted(rows, 3, 200)
+    finally:
+        spark.conf.set(size, before)
