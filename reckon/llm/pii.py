@@ -9,9 +9,11 @@ EXAMPLES and decoded with the Viterbi algorithm, many runs of words at once.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +92,7 @@ RUNS = re.compile(r"[0-9]+|[^\W\d_]+")
 MARKED = re.compile(r"<(\w+)>(.*?)</>|(\S+)")
 
 Span = tuple[int, int, int, bool]
+SPANS = "array<struct<start: long, end: long, kind: string, by_pattern: boolean>>"
 
 
 def passes_luhn(digits: str) -> bool:
@@ -137,7 +140,7 @@ def plausible(text: str, kind: int) -> bool:
 
 def shape(word: str) -> str:
     """Runs of digits as their length, runs of letters as 'a', the rest as it is."""
-    return RUNS.sub(lambda m: str(len(m[0])) if m[0][0].isdigit() else "a", word[:64].strip(",;:!?\"'"))
+    return RUNS.sub(lambda m: str(len(m[0])) if m[0][0].isdigit() else "a", word.strip(",;:!?\"'"))
 
 
 def features(words: list[str], i: int) -> list[str]:
@@ -145,9 +148,9 @@ def features(words: list[str], i: int) -> list[str]:
     before = words[i - 1].lower().strip(".:,") if i else ""
     after = words[i + 1] if i + 1 < len(words) else ""
     own = shape(words[i])
-    digits = min(20, sum(c.isdigit() for c in words[i][:64]))
+    digits = min(20, sum(c.isdigit() for c in words[i]))
     return [
-        f"shape {own}", f"digits {digits}", f"marks {re.sub('[a0-9]', '', own)}", f"before {before[:32] if before.isalpha() else shape(before)}",
+        f"shape {own}", f"digits {digits}", f"marks {re.sub('[a0-9]', '', own)}", f"before {before if before.isalpha() else shape(before)}",
         f"after {shape(after) if DIGIT.search(after) else ''}", "any",
     ]
 
@@ -264,6 +267,7 @@ def find_spans(texts: list[str], field: ShapeField) -> list[list[Span]]:
     labels of a run do not depend on the rest of the text.
     """
     found = [pattern_spans(t) for t in texts]
+    fixed = [(spans[:], [s[0] for s in spans], list(accumulate((s[1] for s in spans), max))) for spans in found]
     places, runs = [], []
     for number, text in enumerate(texts):
         tokens = list(TOKEN.finditer(text))
@@ -278,7 +282,9 @@ def find_spans(texts: list[str], field: ShapeField) -> list[list[Span]]:
                 runs.append(field.scores(words, at, end))
             at = end + 1
     for (number, tokens), labels in zip(places, field.decode(runs)):
-        taken = [(s[0], s[1]) for s in found[number] if s[3] and s[0] < tokens[-1].end() and s[1] > tokens[0].start()]
+        spans, starts, ends = fixed[number]
+        near = spans[bisect_right(ends, tokens[0].start()) : bisect_left(starts, tokens[-1].end())]
+        taken = [(s[0], s[1]) for s in near if s[1] > tokens[0].start()]
         begins = (labels[1:] % 2 == 1) | ((labels[1:] + 1) // 2 != (labels[:-1] + 1) // 2)
         cuts = [0, *(np.flatnonzero(begins) + 1).tolist(), len(labels)]
         for a, b in zip(cuts, cuts[1:]):
@@ -303,7 +309,7 @@ def personal_spans(text: Column) -> Column:
     field = trained_field()
     kind = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("by_pattern", pa.bool_())])
 
-    @F.arrow_udf("array<struct<start: long, end: long, kind: string, by_pattern: boolean>>")
+    @F.arrow_udf(SPANS)
     def found(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             rows: list[list[dict]] = []
@@ -319,22 +325,29 @@ def personal_spans(text: Column) -> Column:
     return found(text)
 
 
+def masked_text(text: str, spans: list[dict]) -> str:
+    """The text with each span replaced by its kind, in one pass."""
+    parts, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            parts += [text[at : span["start"]], f"<{span['kind']}>"]
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]])
+
+
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets.
 
-    Where spans overlap, the first one's kind stands for all they cover.
+    Where spans overlap, the first one's kind stands for all they cover. A
+    NULL text stays NULL.
     """
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-
-    def step(done: Column, span: Column) -> Column:
-        new = span["start"] >= done["at"]
-        between = text.substr(done["at"].cast("int") + 1, (span["start"] - done["at"]).cast("int"))
-        return F.struct(
-            F.when(new, F.concat(done["text"], between, F.lit("<"), span["kind"], F.lit(">"))).otherwise(done["text"]).alias("text"),
-            F.greatest(done["at"], span["end"]).alias("at"),
-        )
-
-    whole = F.aggregate(
-        spans, start, step, lambda done: F.concat(done["text"], text.substr(done["at"].cast("int") + 1, F.length(text)))
-    )
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    @F.arrow_udf("string")
+    def replaced(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        found, parts = iter(spans), []
+        for part in text_slices(texts):
+            parts.append(pa.array([masked_text(t, next(found).as_py()) for t in part.to_pylist()], pa.string()))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+    some = F.size(spans) > 0
+    whole = replaced(F.when(some, F.coalesce(text, F.lit(""))).otherwise(""), F.coalesce(spans, F.array().cast(SPANS)))
+    return F.when(some, whole).otherwise(text)

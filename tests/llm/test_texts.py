@@ -315,6 +315,24 @@ def test_the_field_adds_what_patterns_miss(spark):
     assert masked == "call <phone> or <phone> in 2020, version 5.6"
 
 
+def test_many_spans_are_masked_in_one_pass(spark):
+    line = "write to someone@example.org or\n"  # invented address
+    rows = [(1, line * 20_000), (2, None), (3, ""), (4, "nothing here")]
+    found = spark.createDataFrame(rows, "id int, text string").withColumn("s", pii.personal_spans(F.col("text")))
+    texts = dict(found.select("id", pii.masked(F.col("text"), F.col("s"))).collect())
+    assert texts == {1: "write to <email> or\n" * 20_000, 2: None, 3: "", 4: "nothing here"}
+
+
+def test_overlapping_spans_are_covered_by_the_first():
+    spans = [{"start": 2, "end": 6, "kind": "card"}, {"start": 3, "end": 8, "kind": "phone"}, {"start": 8, "end": 9, "kind": "ip"}]
+    assert pii.masked_text("a 123456 b", spans) == "a <card><ip>b"
+
+
+def test_words_are_seen_to_their_end():
+    start = "x-" * 40
+    assert pii.shape(start + "12") != pii.shape(start + "123")
+
+
 @pytest.mark.parametrize("text", [  # invented numbers
     "212-555-0119\n646-555-0100", "(212) 555-0142\n(415) 555-0126\n(646) 555-0100", "+1 212-555-0119\n646-555-0100", "555-0187\n555-0102\n555-0133",
 ])
