@@ -75,28 +75,29 @@ class PieceLattice:
         best, second = [float("-inf")] * (size + 1), [float("-inf")] * (size + 1)
         last: list[tuple[int, tuple[int, ...]]] = [(0, ())] * (size + 1)
         best[0] = 0.0
-        for start in range(size):
+        tree = self.tree
+        for start, character in enumerate(word):
             before = best[start]
-            node = self.tree
-            for end, character in enumerate(word[start:], start + 1):
-                found = node.get(character)
-                if found is None:
-                    break
-                score, ids, node = found
-                if not ids:
-                    continue
-                score += before
-                if score > best[end]:
-                    best[end], second[end], last[end] = score, best[end], (start, ids)
-                elif score > second[end]:
-                    second[end] = score
-            if word[start] not in self.pieces:
+            found = tree.get(character)
+            end = start + 1
+            if not (found and found[1]):
                 score = before + self.unknown
-                end = start + 1
                 if score > best[end]:
-                    best[end], second[end], last[end] = score, best[end], (start, self.spelt(word[start]))
+                    best[end], second[end], last[end] = score, best[end], (start, self.spelt(character))
                 elif score > second[end]:
                     second[end] = score
+            while found:
+                score, ids, children = found
+                if ids:
+                    score += before
+                    if score > best[end]:
+                        best[end], second[end], last[end] = score, best[end], (start, ids)
+                    elif score > second[end]:
+                        second[end] = score
+                if end == size or not children:
+                    break
+                found = children.get(word[end])
+                end += 1
         return best, [a - b for a, b in zip(best, second)], last
 
     def best(self, word: str) -> tuple[bytes, float, float]:
@@ -138,17 +139,15 @@ class PieceLattice:
             self.known = {}
         words = WORD.findall(SPACE + text.replace(" ", SPACE))
         known = self.known
-        for word in words:
-            if word not in known:
-                known[word] = self.best(word)
-        chosen = [known[word] for word in words]
-        total = sum(c[1] for c in chosen)
+        for word in set(words).difference(known):
+            known[word] = self.best(word)
+        parts, scores, leads = zip(*map(known.__getitem__, words))
+        total = sum(scores)
         ways: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
-        for i in heapq.nsmallest(count - 1, range(len(words)), key=lambda i: chosen[i][2]):
-            others = [(score - chosen[i][1], {i: ids}) for score, ids in self.n_best(words[i], count)[1:]]
+        for i in heapq.nsmallest(count - 1, range(len(words)), key=leads.__getitem__):
+            others = [(score - scores[i], {i: ids}) for score, ids in self.n_best(words[i], count)[1:]]
             both = [(a + b, x | y) for a, x in ways for b, y in [(0.0, {}), *others]]
             ways = heapq.nlargest(count, both, key=lambda way: way[0])
-        parts = [c[0] for c in chosen]
         return [
             (total + change, b"".join([new.get(i, p) for i, p in enumerate(parts)] if new else parts))
             for change, new in ways
