@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon.jobs import read_table, sql_text
-from reckon.operators import cells, checks, evidence, quarantine
+from reckon.operators import cells, checks, evidence, near_texts, quarantine
 from reckon.operators.prepare import transform_sql
 from reckon.session import run_folder
 
@@ -21,6 +21,7 @@ TARGET = "contact_target"
 KEY = "identifier"
 NULL_COLUMNS = "surname,email"
 UNIQUE_COLUMNS = "email"
+CONTENT_COLUMNS = "surname,given_name,primary_street_number,primary_street_name,city"
 TRANSFORM = "sql/contact_source.sql"
 
 
@@ -121,6 +122,12 @@ def quarantine_target_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return set_aside
 
 
+def trace_extra(spark: SparkSession, raw: DataFrame, target: DataFrame) -> DataFrame:
+    """Raw contacts within three edits of warehouse contacts whose identifier the raw table lacks."""
+    found = near_texts.trace_extra_records(contact_source(spark, raw), target, KEY, CONTENT_COLUMNS)
+    return found.withColumns({name: F.col(name).cast("bigint") for name in (KEY, f"source_{KEY}")})
+
+
 def reconcile_raw(
     spark: SparkSession, raw: DataFrame, target: DataFrame, source_name: str = SOURCE
 ) -> DataFrame:

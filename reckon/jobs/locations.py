@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reckon.jobs import read_table
-from reckon.operators import cells, checks, evidence, ordered, profile, sketches, summaries
+from reckon.operators import cells, checks, evidence, ordered, profile, repair, sketches, summaries
 from reckon.operators.prepare import transform_sql as apply_sql
-from reckon.session import table_path
+from reckon.session import run_folder, table_path
 from reckon.sources import readers
 
 SOURCE = "location_records"
@@ -125,6 +125,12 @@ def rows_except_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evidence.rows_except_all(s, t)
 
 
+def repair_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each record number needs so that the warehouse equals the records; a repaired copy is written."""
+    s, t = _pair(spark, tables_dir)
+    return repair.repair_target(s, t, KEY, run_folder(spark, "location-repair"))
+
+
 def evidence_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five null-like rows per checked column, in record number order."""
     t = read_table(spark, tables_dir, TARGET)
@@ -286,6 +292,21 @@ FULL OUTER JOIN (SELECT recordnumber, count(*)::BIGINT AS n FROM location_target
   ON s.recordnumber = t.recordnumber
 """
 
+REPAIR_TARGET_SQL = """
+WITH changes AS (
+  SELECT recordnumber, 1 AS removed, 0 AS added
+  FROM (SELECT * FROM location_target EXCEPT ALL SELECT * FROM location_records)
+  UNION ALL
+  SELECT recordnumber, 0, 1
+  FROM (SELECT * FROM location_records EXCEPT ALL SELECT * FROM location_target))
+SELECT recordnumber,
+       CASE WHEN recordnumber NOT IN (SELECT recordnumber FROM location_target) THEN 'insert'
+            WHEN recordnumber NOT IN (SELECT recordnumber FROM location_records) THEN 'delete'
+            ELSE 'replace' END AS action,
+       sum(removed)::BIGINT AS rows_removed, sum(added)::BIGINT AS rows_added
+FROM changes GROUP BY recordnumber
+"""
+
 ROWS_EXCEPT_ALL_SQL = """
 WITH g AS (
   SELECT * EXCLUDE (w), sum(w) AS d FROM (

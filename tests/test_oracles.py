@@ -51,6 +51,7 @@ CASES = [
     (documents.flatten_nested, documents.FLATTEN_NESTED_SQL),
     (documents.null_check_typed, documents.NULL_CHECK_TYPED_SQL),
     (contacts.quarantine_target_rows, contacts.QUARANTINE_TARGET_ROWS_SQL),
+    (locations.repair_target, locations.REPAIR_TARGET_SQL),
     (staff.rekeyed_records, staff.REKEYED_RECORDS_SQL),
     (documents.nested_reference_check, documents.NESTED_REFERENCE_CHECK_SQL),
     (profiles.key_integrity_report, profiles.KEY_INTEGRITY_REPORT_SQL),
