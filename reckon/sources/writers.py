@@ -49,13 +49,16 @@ class VersionedTable:
 
     Nothing is deleted: each replace writes a new version folder under
     root/data, then appends a commit record under root/commits. Readers use
-    the newest committed version.
+    the newest committed version. What was read through this object is the
+    base of what it writes: if another writer has committed since, replace
+    refuses. Two commits in the same moment are not told apart.
     """
 
     def __init__(self, spark: SparkSession, root: str, format_name: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.format = normalize_format(format_name)
+        self.bases: list[str | None] = []
 
     def current_path(self) -> str | None:
         try:
@@ -71,6 +74,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame | None:
         path = self.current_path()
+        self.bases = [path]
         if path is None:
             return None
         if self.format == "csv":
@@ -82,8 +86,11 @@ class VersionedTable:
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/data/{version}"
         write_dataset(df, self.format, path)
+        if self.bases and self.current_path() not in self.bases:
+            raise RuntimeError(f"{self.root} has a newer version than the one read; read it again and repeat the change")
         record = self.spark.createDataFrame([(version,)], "version string")
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{version}")
+        self.bases = self.bases and [path]
         return path
 
 

@@ -177,3 +177,16 @@ def test_table_names_resolve_case_insensitively(spark, smoke_dir):
     out = testplan.run_test_plan(spark, plan_df(spark, rows), load, None, ["contact_target"], "b", work(spark))
     assert out.collect()[0].failed_count == 0
     assert set(seen) == {"contact_target"}
+
+
+def test_a_change_to_an_old_version_is_refused(spark):
+    folder = work(spark)
+    one, two = VersionedTable(spark, folder), VersionedTable(spark, folder)
+    assert one.read() is None and two.read() is None
+    one.replace(spark.range(1))
+    with pytest.raises(RuntimeError, match="newer version"):
+        two.replace(spark.range(2))
+    assert two.read().count() == 1
+    two.replace(spark.range(2))
+    two.replace(spark.range(3))
+    assert VersionedTable(spark, folder).read().count() == 3
