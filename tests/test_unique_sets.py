@@ -2,9 +2,11 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
+from reckon.operators import unique_sets
 from reckon.operators.unique_sets import unique_column_sets, unique_key_discovery
 
 
@@ -33,6 +35,25 @@ def test_equals_a_trial_of_every_combination(spark, seed):
     assert sorted(unique_column_sets(df)) == brute_force(columns, rows)
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_a_table_tried_in_parts_equals_a_trial_of_every_combination(spark, seed, monkeypatch):
+    monkeypatch.setattr(unique_sets, "PART_ROWS", 50)
+    monkeypatch.setattr(unique_sets, "PAIRS_PER_SET", 20)
+    rng = random.Random(seed)
+    rows = [tuple(rng.randrange(n) for n in (200, 90, 30, 6, 2)) for _ in range(400)]
+    df = spark.createDataFrame(rows + rows[:9], "a int, b int, c int, d int, e int")
+    assert sorted(unique_column_sets(df)) == brute_force("abcde", rows)
+
+
+def test_a_large_table_is_not_copied(spark, monkeypatch):
+    monkeypatch.setattr(unique_sets, "PART_ROWS", 1000, raising=False)
+    folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
+    rows = spark.range(40_000).selectExpr("id", "hash(id) % 3000 AS a", "hash(id, 1) % 3000 AS b", "hash(id, 2) % 9 AS c")
+    assert ["id"] in unique_column_sets(rows)
+    assert sum(f.stat().st_size for f in set(folder.rglob("*.parquet")) - before) < 40_000 * 8 * 4
+
+
 def test_nulls_are_values_and_change_places(spark):
     df = spark.createDataFrame([(None, "x"), ("x", None), (None, None)], "a string, b string")
     assert unique_column_sets(df) == [["a", "b"]]
