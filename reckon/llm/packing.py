@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from reckon.llm.blocks import record_batch, text_slices
 
 ID_BYTES = 4
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 PACKED = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 )
@@ -254,5 +254,7 @@ def pack_documents(
                 yield record_batch(rows, schema)
                 rows = []
         yield record_batch(rows, schema)
+        # The worker lives on, and later steps need the memory.
+        pa.default_memory_pool().release_unused()
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(packed, PACKED)
