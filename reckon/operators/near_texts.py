@@ -1,16 +1,17 @@
 """Texts a few edits apart, and records that such texts show to be the same.
 
-Not all pairs are compared. An edit changes at most four of a text's
-four-character grams, so of two texts within k edits each keeps all but 4k
-grams. Both therefore hold their rarest shared gram among their 4k + 1 rarest
-ones, and only texts that meet there are compared. Texts under 4(k + 1)
-characters may share no gram; they meet on what is left after up to k
-deletions.
+Not all pairs are compared. A text is cut into k + 3 parts of equal length. Each
+of k edits changes one part at most, so three parts stand unchanged in the other
+text, moved by no more characters than parts were left out before them. Texts
+meet where they share the length and three parts. Half a text is seldom shared
+by chance, so the groups that meet stay small. Texts of few characters have
+parts too short for that; they meet on what is left after up to k deletions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,32 +20,10 @@ from reckon.functions.columns import parse_column_list, quote, resolve
 from reckon.functions.values import as_text
 from reckon.operators.prepare import harmonize
 
-GRAM = 4
-COUNTERS = 1 << 16
+KEPT = 3
 MOST_EDITS = 3
 
 
-def _grams(text: Column) -> Column:
-    """Hashes of the grams of a text, sorted, as often as they occur."""
-    starts = F.sequence(F.lit(1), F.length(text) - (GRAM - 1))
-    gram = lambda i: F.xxhash64(F.substring(text, i, F.lit(GRAM)))
-    return F.when(F.length(text) >= GRAM, F.array_sort(F.transform(starts, gram))).otherwise(F.array().cast("array<bigint>"))
-
-
-def _counter(gram: Column) -> Column:
-    return F.pmod(gram, F.lit(COUNTERS)).cast("int")
-
-
-def _gram_levels(texts: DataFrame) -> bytes:
-    """How common grams are: COUNTERS bytes on a logarithmic scale, each shared by the grams of one remainder."""
-    grams = texts.select(F.explode(_grams(F.col("text"))).alias("gram"))
-    counts = grams.groupBy(_counter(F.col("gram")).alias("counter")).count()
-    levels = bytearray(COUNTERS)
-    for counter, level in counts.select("counter", F.least(F.floor(6 * F.log2("count")), F.lit(254)) + 1).collect():
-        levels[counter] = level
-    return bytes(levels)
-
-
 def _left_after_deletions(text: Column, most: int) -> Column:
     """Every text that up to `most` deletions leave."""
     without_one = lambda t: F.transform(
@@ -57,42 +36,72 @@ def _left_after_deletions(text: Column, most: int) -> Column:
     return left
 
 
-def _meeting_points(texts: DataFrame, levels: bytes, edits: int) -> DataFrame:
-    """(text, point): two texts within `edits` edits share at least one point."""
-    grams = texts.select("text", _grams(F.col("text")).alias("grams"))
-    # A repeated gram is told apart by its number, so that repeats count as grams of their own.
-    numbered = F.transform("grams", lambda gram, i: F.struct(
-        F.substring(F.lit(levels), _counter(gram) + 1, F.lit(1)).alias("level"), gram.alias("gram"),
-        (i - F.array_position("grams", gram)).alias("number"),
-    ))
-    rarest = F.slice(F.array_sort(numbered), 1, GRAM * edits + 1)
-    points = F.transform(rarest, lambda g: F.xxhash64(g["gram"], g["number"]))
-    short = F.length("text") < GRAM * (edits + 1)
-    remains = F.when(short, F.transform(_left_after_deletions(F.col("text"), edits), lambda t: F.xxhash64(t)))
-    both = F.concat(points, F.coalesce(remains, F.array().cast("array<bigint>")))
-    return grams.select("text", F.explode(F.array_distinct(both)).alias("point"))
+def _layouts(edits: int, moved: bool) -> list[list[int]]:
+    """Where three unchanged parts may stand: how much longer the text is, then each part's number and shift.
+
+    Edits that fall into one part count for its neighbours, so a gap of n parts
+    left out moves what follows by n characters at most.
+    """
+    found = []
+    for parts in combinations(range(edits + KEPT), KEPT):
+        gaps = [b - a - 1 for a, b in zip((-1, *parts), (*parts, edits + KEPT))]
+        for moves in product(*(range(-gap, gap + 1) if moved else [0] for gap in gaps)):
+            shifts = [sum(moves[: i + 1]) for i in range(KEPT)]
+            found.append([sum(moves), *(n for pair in zip(parts, shifts) for n in pair)])
+    return found
+
+
+def _sketch(text: Column) -> Column:
+    """64 bits, of which an edit changes four at most: whether an odd number of letter pairs fell on each."""
+    bit = lambda i: F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(F.substring(text, i, F.lit(2))), F.lit(64)).cast("int")
+    )
+    bits = F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0).cast("long"), lambda bits, i: bits.bitwiseXOR(bit(i)))
+    # Never NULL, or Spark would build it once more for every row it reads, only to test for NULL.
+    return F.coalesce(bits, F.lit(0).cast("long"))
+
+
+def _meeting_points(texts: DataFrame, edits: int, moved: bool) -> DataFrame:
+    """(point, id, sketch): texts within `edits` edits share a point if one side is `moved` and the other is not."""
+    shortest = 4 * (edits + 1)
+    rows = texts.select("text", F.xxhash64("text").alias("id"), _sketch(F.col("text")).alias("sketch"))
+    layouts = F.lit(_layouts(edits, moved)).cast("array<array<int>>")
+    laid = rows.withColumn("at", F.explode(layouts)).withColumn("size", F.length("text") - F.col("at")[0])
+    start = lambda part: F.floor(F.col("size") * part / (edits + KEPT)).cast("int")
+    hashed = [F.col("size")]
+    for i in range(1, 2 * KEPT, 2):
+        part, shift = F.col("at")[i], F.col("at")[i + 1]
+        hashed += [part, F.substring("text", start(part) + shift + 1, start(part + 1) - start(part))]
+    long = laid.where(F.col("size") >= shortest).select(F.xxhash64(*hashed).alias("point"), "id", "sketch")
+    short = rows.where(F.length("text") < shortest + (edits if moved else 0))
+    left = F.transform(_left_after_deletions(F.col("text"), edits), lambda t: F.xxhash64(t))
+    return long.unionAll(short.select(F.explode(F.array_distinct(left)).alias("point"), "id", "sketch"))
 
 
 def near_texts(left: DataFrame, right: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
     """left, right and distance: all pairs of distinct texts at most `edits` edits apart.
 
     Both tables need a column text; NULL texts take no part. An edit inserts,
-    deletes or replaces one character (code point). Rare grams keep the
-    groups that meet small; a group that is large all the same is split by
-    Spark's skew join, since neither side is collected. How common grams are is
-    counted when this is called; the driver receives at most COUNTERS numbers.
+    deletes or replaces one character (code point). For three edits, a text has
+    20 meeting points on the right and 316 on the left, so the smaller table
+    belongs on the left. Only hashes meet; the texts are looked up for pairs whose
+    sketches agree. A group that is large all the same is split by Spark's skew
+    join, since neither side is collected.
     """
     if not 0 <= edits <= MOST_EDITS:
         raise ValueError(f"edits must be from 0 to {MOST_EDITS}")
-    sides = [side.select("text").where("text IS NOT NULL").distinct() for side in (left, right)]
-    levels = _gram_levels(sides[0].unionAll(sides[1]))
+    sides = {
+        name: side.select("text").where("text IS NOT NULL").distinct() for name, side in (("left", left), ("right", right))
+    }
     a, b = (
-        _meeting_points(side, levels, edits).withColumnRenamed("text", name)
-        for side, name in zip(sides, ("left", "right"))
+        _meeting_points(side, edits, name == "left").withColumnsRenamed({"id": f"{name}_id", "sketch": f"{name}_sketch"})
+        for name, side in sides.items()
     )
-    met = a.join(b, "point").where(F.abs(F.length("left") - F.length("right")) <= edits)
-    compared = met.select("left", "right", F.levenshtein("left", "right", edits).alias("distance"))
-    return compared.where("distance >= 0").distinct()
+    alike = F.bit_count(F.col("left_sketch").bitwiseXOR(F.col("right_sketch"))) <= 4 * edits
+    met = a.join(b.hint("merge"), "point").where(alike).select("left_id", "right_id").distinct()
+    for name, side in sides.items():
+        met = met.join(side.select(F.xxhash64("text").alias(f"{name}_id"), F.col("text").alias(name)), f"{name}_id")
+    return met.select("left", "right", F.levenshtein("left", "right", edits).alias("distance")).where("distance >= 0")
 
 
 def trace_extra_records(

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from reckon.operators.near_texts import near_texts, trace_extra_records
+from reckon.operators.near_texts import _meeting_points, near_texts, trace_extra_records
 
 
 def distance(a: str, b: str) -> int:
@@ -38,6 +38,14 @@ def test_all_near_pairs_are_found(spark, edits):
     assert sorted(found) == sorted((a, b, distance(a, b)) for a, b in pairs if distance(a, b) <= edits)
 
 
+def test_few_texts_meet_by_chance_even_if_made_of_the_same_syllables(spark):
+    rng = random.Random(1)
+    word = lambda: "".join(rng.choices(["ard", "bé", "sø", "nex"], k=3))
+    left, right = ([" ".join(word() for _ in range(5)) for _ in range(1000)] for _ in range(2))
+    points = [_meeting_points(texts(spark, side).distinct(), 3, moved) for side, moved in ((left, True), (right, False))]
+    assert points[0].join(points[1].select("point"), "point").count() < 2000
+
+
 def test_long_texts_and_no_texts(spark):
     long = "x" * 5000
     found = near_texts(texts(spark, [long]), texts(spark, [long + "yz", long + "wxyz"]))
