@@ -24,7 +24,8 @@ from reckon.streaming import checks
 
 COLUMNS = ["side", "key", "time", "rows"]
 TIME = "timestamp_ntz"
-
+# Matching sorts its rows several times in one task, which takes about 25 times what was shuffled to it.
+TASK_SIZE = "16m"
 
 
 def _passed(clocks: dict[str, datetime.datetime]) -> Column:
@@ -65,7 +66,8 @@ def reconcile_streams(
     ]
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        session = batch.sparkSession
+        session = batch.sparkSession  # the stream's own copy, so the caller's settings stay
+        session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_SIZE)
         state = last_epoch(session, output_dir, epoch) if epoch else None
         clocks = _clocks(state) if epoch else {}
         before = _passed(clocks)

@@ -52,3 +52,16 @@ def test_batches_and_restarts_change_nothing(spark, disorder):
     log = checks.committed_log(spark, f"{base}/output").where("kind = 'unmatched' AND time IS NOT NULL")
     clocks = {r.side: r.time for r in pairs.last_epoch(spark, f"{base}/output").where("kind = 'clock'").collect()}
     assert all(r.time + HOUR <= min(clocks.values()) for r in log.collect())
+
+
+def test_tasks_of_a_batch_stay_small_and_the_session_keeps_its_setting(spark, monkeypatch):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before, seen = spark.conf.get(setting), []
+    match = pairs.unmatched_within
+    monkeypatch.setattr(pairs, "unmatched_within", lambda rows, *more: seen.append(rows.sparkSession.conf.get(setting)) or match(rows, *more))
+    base = run_folder(spark, "stream-pairs")
+    spark.createDataFrame([(1, START)], SCHEMA).write.parquet(f"{base}/in")
+    streams = [checks.read_target_stream(spark, f"{base}/in", SCHEMA, files_per_batch=9) for _ in range(2)]
+    found = pairs.reconcile_streams(*streams, "id", "time", "time", HOUR, f"{base}/checkpoint", f"{base}/output")
+    assert found.count() == 0
+    assert seen[0] == pairs.TASK_SIZE and spark.conf.get(setting) == before
