@@ -42,7 +42,8 @@ class WordTokenizer:
     Made for tokenizers that lower-case, drop white space and take a run of
     punctuation after a letter as a token sequence of its own. The ids of a
     text are then those of its words in a row, and a word that ends in
-    punctuation has the ids of both parts. About `kept` words are remembered.
+    punctuation has the ids of both parts. About `kept` words are remembered:
+    those that came up last, so common ones stay.
     """
 
     PUNCTUATION = ".,;:!?%&*$#"
@@ -54,6 +55,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.kept = kept
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
@@ -74,9 +76,11 @@ class WordTokenizer:
         return [flat[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > self.kept:
-            self.known = {}
-        known = self.known
+        if len(self.known) > self.kept // 2:
+            self.known, self.earlier = {}, self.known
+        known, earlier = self.known, self.earlier
+        if earlier:
+            known.update((word, earlier[word]) for word in words if word in earlier and word not in known)
         new = {word: word.rstrip(self.PUNCTUATION) for word in words if word not in known}
         whole = {word for word, stem in new.items() if len(stem) in (0, len(word)) or not stem.lower()[-1].isalpha()}
         ended = [(word, stem, word[len(stem) :]) for word, stem in new.items() if word not in whole]
@@ -99,9 +103,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str, kept: int) -> WordTokenizer:
     """The tokenizer of this Python worker, kept between its tasks."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, kept)
 
 
 class OpenSequences:
@@ -213,7 +217,7 @@ def pack(
 
 def pack_documents(
     documents: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 2, pool: int = 8192,
-    loose: int = 64,
+    loose: int = 64, kept_words: int = 1_000_000,
 ) -> DataFrame:
     """One row for each piece of a document in a packed sequence.
 
@@ -222,13 +226,14 @@ def pack_documents(
     own. `ids` holds the piece's token ids as little-endian unsigned 32-bit
     numbers; `start` counts the document's ids before it, `offset` the ids
     before it in its sequence. Only sequences that lack `loose` tokens or
-    fewer are left to be padded.
+    fewer are left to be padded. Each Python worker remembers the ids of about
+    `kept_words` words, also after its task; fewer take less memory and more time.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(definition)
+        tokenizer = word_tokenizer(definition, kept_words)
 
         def tokenised() -> Iterator[tuple[int, bytes]]:
             for batch in batches:

@@ -73,7 +73,7 @@ def mixed(values: np.ndarray, salt: int = 0) -> np.ndarray:
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each range of values, wherever the range lies."""
-    ahead, back = powers(1 << max(22, len(values).bit_length()))
+    ahead, back = powers(1 << max(21, len(values).bit_length()))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(values * ahead[: len(values)], dtype=np.uint64)])
     return mixed((sums[ends] - sums[starts]) * back[starts])
 

@@ -6,6 +6,7 @@ import random
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 from reckon.llm import neighbours, warc
 from reckon.llm.components import connected_components
 
@@ -65,6 +66,22 @@ def test_pipeline_stages_keep_the_columns(spark, odd_dir):
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+def test_pipeline_gives_workers_small_batches(spark):
+    texts = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('some text ', 1000) AS text")
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches)
+    before = spark.conf.get(corpus_pipeline.BATCH_BYTES)
+    spark.conf.unset(corpus_pipeline.BATCH_BYTES)
+    try:
+        for _, stage in corpus_pipeline.STAGES[-2:]:
+            stage(spark, texts, "")
+        assert max(r.size for r in texts.mapInArrow(sizes, "size long").collect()) <= 5 << 20
+        spark.conf.set(corpus_pipeline.BATCH_BYTES, 1 << 20)
+        corpus_pipeline.pack_sequences(spark, texts, "")
+        assert spark.conf.get(corpus_pipeline.BATCH_BYTES) == str(1 << 20)
+    finally:
+        spark.conf.set(corpus_pipeline.BATCH_BYTES, before)
+
+
 def test_near_duplicates_go_by_text_not_by_id(spark):
     random_ = random.Random(3)
     texts = [" ".join(str(random_.randrange(10**6)) for _ in range(40)) for _ in range(30)]

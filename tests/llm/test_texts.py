@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,27 @@ def test_word_tokenizer_equals_the_whole_tokenizer():
     assert [ids.tolist() for ids in found] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_word_tokenizer_forgets_rare_words_first():
+    from pathlib import Path
+
+    tokenizer = packing.WordTokenizer(Path(jobs.tokenizer_file(jobs.WORD_TOKENIZER)).read_text(encoding="utf-8"), kept=400)
+    for i in range(20):
+        tokenizer.encode(pa.array(["common " + " ".join(f"rare{i}x{j}" for j in range(100))]))
+        assert "common" in tokenizer.known
+        assert len(tokenizer.known) + len(tokenizer.earlier) <= 400 + 2 * 101
+    assert "rare0x0" not in tokenizer.known | tokenizer.earlier
+
+
+def test_cutting_a_short_text_takes_little_memory():
+    passages.powers.cache_clear()
+    tracemalloc.start()
+    try:
+        passages.parts_of([b"one two three four five six seven"], 2)
+        assert tracemalloc.get_traced_memory()[0] < 40 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_best_fit_decreasing_takes_the_tightest():
     random_ = random.Random(2)
     lengths = [random_.randrange(1, 100) for _ in range(500)]
